@@ -42,8 +42,9 @@ _ANY_TAG = r"</?[A-Za-z][^\s/>\"']*" + _ATTRS + _TAG_END
 
 # A character reference: decimal, hexadecimal or named, always closed by ';'.
 _REFERENCE = r"&(?:#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,8}|[A-Za-z][A-Za-z0-9]{0,40});"
-# Split points before and after every reference, so each becomes its own token.
-_AROUND_REFERENCE = "(?=" + _REFERENCE + ")|(?<=" + _REFERENCE + ")"
+# Tokens that rebuild the text when joined: a whole reference, a run without '&',
+# or a lone '&'.  Each reference thus becomes a token of its own.
+_TOKEN = _REFERENCE + "|[^&]+|&"
 
 _WHITESPACE = r"[ \t\r\n\f\u00a0]+"
 
@@ -68,21 +69,26 @@ def _code_point_text(code: Column) -> Column:
 
 
 def _decode_token(token: Column) -> Column:
-    decimal = token.rlike(r"^&#[0-9]+;$")
-    hexadecimal = token.rlike(r"^&#[xX][0-9a-fA-F]+;$")
+    """A token that is a whole character reference becomes its text; others stay."""
     digits = F.regexp_extract(token, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
     return (
-        F.when(decimal, _code_point_text(digits.try_cast("bigint")))
-        .when(hexadecimal, _code_point_text(F.conv(digits, 16, 10).try_cast("bigint")))
+        F.when(~token.startswith("&"), token)
+        .when(token.rlike(r"^&#[0-9]+;$"), _code_point_text(digits.try_cast("bigint")))
+        .when(token.rlike(r"^&#[xX][0-9a-fA-F]+;$"),
+              _code_point_text(F.conv(digits, 16, 10).try_cast("bigint")))
         .otherwise(F.coalesce(F.try_element_at(_named_reference_map(), token), token))
     )
 
 
 def decode_references(text: Column) -> Column:
-    """Decode named and numeric character references exactly once."""
-    tokens = F.split(text, _AROUND_REFERENCE)
-    decoded = F.array_join(F.transform(tokens, _decode_token), "")
-    return F.when(text.contains("&"), decoded).otherwise(text)
+    """Decode named and numeric character references exactly once.
+
+    The text is cut into tokens, every reference a token of its own; each token is
+    looked up on its own and the tokens are joined again.  ``text`` is referenced once, so the
+    expression that produced it is evaluated once.
+    """
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.array_join(F.transform(tokens, _decode_token), "")
 
 
 def strip_markup(text: Column) -> Column:

@@ -27,10 +27,11 @@ REJECT_REASONS = ("bad_json", "bad_id", "no_account", "bad_account_id", "no_cont
 def parse_status_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the parsed status ``_s``, the object test and the strict scalar fields."""
     line = F.col(line_col)
-    parsed = lines.withColumns({
-        "_is_object": F.json_object_keys(line).isNotNull(),
-        "_s": F.from_json(line, STATUS_SCHEMA),
-    })
+    # The parsed status comes out of a one-element generator: filters on its fields
+    # are then not pushed below it, so each line is parsed once, not once per check.
+    parsed = lines.select(
+        "*", F.json_object_keys(line).isNotNull().alias("_is_object"),
+        F.explode(F.array(F.from_json(line, STATUS_SCHEMA))).alias("_s"))
     s = F.col("_s")
     return parsed.withColumns({
         "_post_id": F.when(F.col("_is_object"), json_string_long(s["id"])),
