@@ -30,12 +30,13 @@ def pane_counts(rows: DataFrame, keys: Sequence[str], pane: int, time_col: str =
 
 def panes_to_windows(panes: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int
                      ) -> DataFrame:
-    """Sum per-pane counts ``n`` into every covering window as ``n_posts``."""
+    """Sum per-pane counts ``n`` into every covering window as ``n_posts``.
+
+    Rows may repeat a (pane, keys) pair, as after a lookup join where two codes
+    share a name; the window aggregation merges them.
+    """
     expanded = expand_to_windows(panes, "_pane", size_ms, slide_ms)
-    if size_ms == slide_ms:
-        counted = expanded.withColumnRenamed("n", "n_posts")
-    else:
-        counted = expanded.groupBy("window_start_ms", *keys).agg(F.sum("n").alias("n_posts"))
+    counted = expanded.groupBy("window_start_ms", *keys).agg(F.sum("n").alias("n_posts"))
     return with_window_end(counted, size_ms)
 
 
@@ -57,8 +58,8 @@ def language_counts(posts: DataFrame, pairs: DataFrame, size_ms: int, slide_ms:
     pane = pane_ms(size_ms, slide_ms)
     per_code = pane_counts(posts.where(F.col("lang").isNotNull()), ["lang"], pane, time_col)
     named = join_small(per_code, pairs, "lang", "inner", what="language lookup")
-    per_name = named.groupBy("_pane", "language_name").agg(F.sum("n").alias("n"))
-    return panes_to_windows(per_name, ["language_name"], size_ms, slide_ms)
+    return panes_to_windows(named.select("_pane", "language_name", "n"), ["language_name"],
+                            size_ms, slide_ms)
 
 
 def top_languages(counts: DataFrame, k: int | None) -> DataFrame:
@@ -84,8 +85,8 @@ def user_counts(posts: DataFrame, pairs: DataFrame, code: str, size_ms: int, sli
     in_lang = _named_posts(posts.where(F.col("lang") == F.lit(code)))
     per_user = pane_counts(in_lang, ["lang", "user_name"], pane, time_col)
     matched = join_small(per_user, lookup, "lang", "inner", what="language lookup")
-    per_name = matched.groupBy("_pane", "user_name").agg(F.sum("n").alias("n"))
-    return panes_to_windows(per_name, ["user_name"], size_ms, slide_ms)
+    return panes_to_windows(matched.select("_pane", "user_name", "n"), ["user_name"],
+                            size_ms, slide_ms)
 
 
 def top_users(counts: DataFrame, k: int | None, by_lang: bool = False) -> DataFrame:
@@ -103,5 +104,4 @@ def user_counts_all_languages(posts: DataFrame, pairs: DataFrame, size_ms: int,
     per_user = pane_counts(_named_posts(posts.where(F.col("lang").isNotNull())),
                            ["lang", "user_name"], pane, time_col)
     matched = join_small(per_user, pairs.select("lang"), "lang", "inner", what="language lookup")
-    per_name = matched.groupBy("_pane", "lang", "user_name").agg(F.sum("n").alias("n"))
-    return panes_to_windows(per_name, ["lang", "user_name"], size_ms, slide_ms)
+    return panes_to_windows(matched, ["lang", "user_name"], size_ms, slide_ms)
