@@ -76,8 +76,11 @@ class WindowStore:
         row = progress.agg(
             F.max(F.when(F.col("version") < version, F.col("max_pane"))).alias("prev"),
             F.max(F.when(F.col("version") <= version, F.col("max_pane"))).alias("cur")).first()
-        mark = (lambda p: _NEVER if p is None else p + self.pane - self.delay_ms)
-        return mark(row["prev"]), mark(row["cur"])
+        return self._mark(row["prev"]), self._mark(row["cur"])
+
+    def _mark(self, max_pane: int | None) -> int:
+        """Event-time watermark: end of the largest pane seen, less the allowed delay."""
+        return _NEVER if max_pane is None else max_pane + self.pane - self.delay_ms
 
     # -- windows -----------------------------------------------------------------
     def _expand(self, partials: DataFrame) -> DataFrame:
@@ -113,9 +116,10 @@ class WindowStore:
                   progress.where(F.col("version") < version).agg(F.max("max_pane")).first()[0])
         batch_max = stored.agg(F.max("_pane")).first()[0]
         seen = [p for p in (before, batch_max) if p is not None]
-        self.spark.createDataFrame([(max(seen) if seen else None,)], "max_pane bigint") \
+        current = max(seen) if seen else None
+        self.spark.createDataFrame([(current,)], "max_pane bigint") \
             .write.mode("overwrite").parquet(f"{self.path}/progress/version={version}")
-        prev_mark, mark = self._watermarks(version)
+        prev_mark, mark = self._mark(before), self._mark(current)
         return self._write_results(self._emit(version, stored, prev_mark, mark), version)
 
     def drain(self) -> DataFrame | None:
