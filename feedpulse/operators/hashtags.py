@@ -29,16 +29,27 @@ def hashtag_occurrences(posts: DataFrame) -> DataFrame:
     return uses.where(F.col("hashtag").isNotNull() & (F.col("hashtag") != ""))
 
 
+# Post ids are time-ordered; ids sharing their bits above this shift form one range
+# bucket (about 17 minutes of posts), and buckets order ids exactly.
+ID_BUCKET_SHIFT = 36
+
+
 def hashtag_totals(occurrences: DataFrame) -> DataFrame:
     """Counter and ascending post id list (repeats kept) per (hashtag, lang).
 
-    Counting is a partial aggregate combined map-side.  The id list of a key is by
-    definition one value, so it is collected per key; jobs that only rank read the
-    counter and never the list.
+    The id list of a key is by definition one value, but it is not sorted in one
+    task: ids are first collected and sorted per (key, id range bucket), in parallel
+    even for the hottest key, and the sorted pieces are then only concatenated in
+    bucket order.  Jobs that only rank read the counter and never the list.
     """
-    return (occurrences.groupBy("hashtag", "lang")
-            .agg(F.count(F.lit(1)).alias("counter"),
-                 F.sort_array(F.collect_list("post_id")).alias("post_ids")))
+    bucket = F.shiftright(F.col("post_id"), ID_BUCKET_SHIFT)
+    pieces = (occurrences.groupBy("hashtag", "lang", bucket.alias("_bucket"))
+              .agg(F.count(F.lit(1)).alias("counter"),
+                   F.sort_array(F.collect_list("post_id")).alias("_ids")))
+    ordered = F.array_sort(F.collect_list(F.struct("_bucket", "_ids")))
+    return (pieces.groupBy("hashtag", "lang")
+            .agg(F.sum("counter").cast("bigint").alias("counter"),
+                 F.flatten(F.transform(ordered, lambda piece: piece["_ids"])).alias("post_ids")))
 
 
 def scan_language(store: DataFrame, lang: str) -> DataFrame:
