@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.operators.hashtags import hashtag_occurrences, hashtag_totals
+from feedpulse.operators.hashtags import hashtag_occurrences, hashtag_totals, sorted_id_lists
 from feedpulse.schemas import HASHTAG_TOTALS_SCHEMA
 
 _DELTA_SCHEMA = HASHTAG_TOTALS_SCHEMA + ", delta string"
@@ -80,16 +80,22 @@ class HashtagStore:
         return parts.groupBy("hashtag", "lang").agg(F.sum("counter").cast("bigint").alias("counter"))
 
     def read(self) -> DataFrame:
-        """The full store: ``hashtag, lang, counter, post_ids``."""
+        """The full store: ``hashtag, lang, counter, post_ids``.
+
+        New ids of all applied batches are merged per id range bucket (see
+        :func:`sorted_id_lists`), then appended to the stored list.
+        """
+        new_ids = self._deltas().select("hashtag", "lang", F.explode("post_ids").alias("post_id"))
+        new = sorted_id_lists(new_ids, ["hashtag", "lang"])
         no_ids = F.lit(None).cast("array<bigint>")
         parts = self._base().select("hashtag", "lang", "counter", F.col("post_ids").alias("_old"),
                                     no_ids.alias("_new")).unionByName(
-            self._deltas().select("hashtag", "lang", "counter", no_ids.alias("_old"),
-                                  F.col("post_ids").alias("_new")))
+            new.select("hashtag", "lang", "counter", no_ids.alias("_old"),
+                       F.col("post_ids").alias("_new")))
         merged = parts.groupBy("hashtag", "lang").agg(
             F.sum("counter").cast("bigint").alias("counter"),
             F.flatten(F.collect_list("_old")).alias("_old"),
-            F.sort_array(F.flatten(F.collect_list("_new"))).alias("_new"))
+            F.flatten(F.collect_list("_new")).alias("_new"))
         return merged.select("hashtag", "lang", "counter",
                              F.concat("_old", "_new").alias("post_ids"))
 

@@ -34,24 +34,31 @@ def hashtag_occurrences(posts: DataFrame) -> DataFrame:
 ID_BUCKET_SHIFT = 36
 
 
-def hashtag_totals(occurrences: DataFrame) -> DataFrame:
-    """Counter and ascending post id list (repeats kept) per (hashtag, lang).
+def sorted_id_lists(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys..., counter, post_ids`` with each key's ``post_id`` values in ascending order.
 
-    The id list of a key is by definition one value, but it is not sorted in one
-    task: ids are first collected and sorted per (key, id range bucket), in parallel
-    even for the hottest key, and the sorted pieces are then only concatenated in
-    bucket order.  Jobs that only rank read the counter and never the list.
+    A key's list is one value, but it is not sorted in one task: ids are first
+    collected and sorted per (key, id range bucket), in parallel even for the hottest
+    key, and the sorted pieces are then only concatenated in bucket order.
     """
     bucket = F.shiftright(F.col("post_id"), ID_BUCKET_SHIFT)
-    pieces = (occurrences.groupBy("hashtag", "lang", bucket.alias("_bucket"))
+    pieces = (rows.groupBy(*keys, bucket.alias("_bucket"))
               .agg(F.count(F.lit(1)).alias("counter"),
                    F.sort_array(F.collect_list("post_id")).alias("_ids")))
     ordered = F.array_sort(F.collect_list(F.struct("_bucket", "_ids")))
-    return (pieces.groupBy("hashtag", "lang")
+    return (pieces.groupBy(*keys)
             .agg(F.sum("counter").cast("bigint").alias("counter"),
                  F.flatten(F.transform(ordered, lambda piece: piece["_ids"])).alias("post_ids")))
 
 
+def hashtag_totals(occurrences: DataFrame) -> DataFrame:
+    """Counter and ascending post id list (repeats kept) per (hashtag, lang).
+
+    Jobs that only rank read the counter and never the list.
+    """
+    return sorted_id_lists(occurrences, ["hashtag", "lang"])
+
+
 def scan_language(store: DataFrame, lang: str) -> DataFrame:
     """Every stored total of one language (exact, case-sensitive match)."""
     return store.where(F.col("lang") == F.lit(lang))
