@@ -2,14 +2,18 @@
 
 Layout under the store folder::
 
-    base/                 totals as they stood when the store was created
-    deltas/delta=<id>/    totals of one applied batch of posts
-    _owner/               the streaming checkpoint the store belongs to, if any
+    base/                         totals as they stood when the store was created
+    deltas/delta=<id>/            totals of one applied batch of posts
+    snapshots/generation=<n>/     base and deltas folded together by a compaction
+    folded/generation=<n>/        the delta ids that snapshot ``n`` holds
+    _owner/                       the streaming checkpoint the store belongs to, if any
 
 Applying a batch overwrites its own ``delta=<id>`` folder, so a retried or replayed
-batch is counted once.  Reading sums counters across base and deltas; ``post_ids``
-is the stored list followed by all new ids in ascending order.  Readers that rank
-read only counters, never the id lists.
+batch is counted once.  Reading takes the newest snapshot (or the base) and the deltas
+it has not folded; counters add up, and ``post_ids`` is the stored list followed by
+all new ids in ascending order.  Readers that rank read only counters, never the id
+lists.  :meth:`HashtagStore.compact` folds the applied deltas into a new snapshot so
+reads stay proportional to the keys rather than to the number of applied batches.
 """
 
 from __future__ import annotations
@@ -67,29 +71,78 @@ class HashtagStore:
         self.apply_totals(hashtag_totals(hashtag_occurrences(posts)), delta_id)
         return delta_id
 
-    def _base(self) -> DataFrame:
-        return self.spark.read.schema(HASHTAG_TOTALS_SCHEMA).parquet(self.base_path)
-
-    def _deltas(self) -> DataFrame:
-        return self.spark.read.schema(_DELTA_SCHEMA).parquet(self.deltas_path)
+    def _generation(self) -> int | None:
+        """The newest compaction generation, or None before the first compaction."""
+        try:
+            folded = self.spark.read.schema("delta string, generation bigint") \
+                .parquet(f"{self.path}/folded")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+        return folded.agg(F.max("generation")).first()[0]
+
+    def _base(self, generation: int | None = None) -> DataFrame:
+        path = (self.base_path if generation is None
+                else f"{self.path}/snapshots/generation={generation}")
+        return self.spark.read.schema(HASHTAG_TOTALS_SCHEMA).parquet(path)
+
+    def _deltas(self, generation: int | None = None) -> DataFrame:
+        deltas = self.spark.read.schema(_DELTA_SCHEMA).parquet(self.deltas_path)
+        if generation is None:
+            return deltas
+        return deltas.join(self._folded(generation), "delta", "left_anti")
+
+    def _current(self) -> tuple[DataFrame, DataFrame]:
+        generation = self._generation()
+        return self._base(generation), self._deltas(generation)
+
+    def _folded(self, generation: int | None) -> DataFrame:
+        if generation is None:
+            return self.spark.createDataFrame([], "delta string")
+        return (self.spark.read.schema("delta string, generation bigint")
+                .parquet(f"{self.path}/folded").where(F.col("generation") == generation)
+                .select("delta"))
+
+    def compact(self) -> int:
+        """Fold every applied delta into a new snapshot; returns its generation.
+
+        The set of deltas to fold is frozen first, the snapshot is written next, and
+        the list of folded deltas last.  Readers use a generation only once its list
+        exists, so no reader counts a delta twice.  Deltas applied later, or applied
+        again after being folded, stay apart from the snapshot.
+        """
+        previous = self._generation()
+        generation = (previous or 0) + 1
+        base, deltas = self._current()
+        frozen = f"{self.path}/folding/generation={generation}"
+        deltas.select("delta").distinct().write.mode("overwrite").parquet(frozen)
+        fold = self.spark.read.parquet(frozen)
+        self._merge(base, deltas.join(fold, "delta", "left_semi")).write.mode("overwrite") \
+            .parquet(f"{self.path}/snapshots/generation={generation}")
+        self._folded(previous).unionByName(fold).distinct().write.mode("overwrite") \
+            .parquet(f"{self.path}/folded/generation={generation}")
+        return generation
 
     def counters(self) -> DataFrame:
         """``hashtag, lang, counter``: the cheap read used by rankings."""
-        parts = self._base().select("hashtag", "lang", "counter").unionByName(
-            self._deltas().select("hashtag", "lang", "counter"))
+        base, deltas = self._current()
+        parts = base.select("hashtag", "lang", "counter").unionByName(
+            deltas.select("hashtag", "lang", "counter"))
         return parts.groupBy("hashtag", "lang").agg(F.sum("counter").cast("bigint").alias("counter"))
 
     def read(self) -> DataFrame:
-        """The full store: ``hashtag, lang, counter, post_ids``.
+        """The full store: ``hashtag, lang, counter, post_ids``."""
+        return self._merge(*self._current())
 
-        New ids of all applied batches are merged per id range bucket (see
-        :func:`sorted_id_lists`), then appended to the stored list.
-        """
-        new_ids = self._deltas().select("hashtag", "lang", F.explode("post_ids").alias("post_id"))
+    @staticmethod
+    def _merge(base: DataFrame, deltas: DataFrame) -> DataFrame:
+        """Stored totals plus deltas; new ids are merged per id range bucket and appended."""
+        new_ids = deltas.select("hashtag", "lang", F.explode("post_ids").alias("post_id"))
         new = sorted_id_lists(new_ids, ["hashtag", "lang"])
         no_ids = F.lit(None).cast("array<bigint>")
-        parts = self._base().select("hashtag", "lang", "counter", F.col("post_ids").alias("_old"),
-                                    no_ids.alias("_new")).unionByName(
+        parts = base.select("hashtag", "lang", "counter", F.col("post_ids").alias("_old"),
+                            no_ids.alias("_new")).unionByName(
             new.select("hashtag", "lang", "counter", no_ids.alias("_old"),
                        F.col("post_ids").alias("_new")))
         merged = parts.groupBy("hashtag", "lang").agg(

@@ -81,3 +81,20 @@ def test_validation_flags_problems(spark):
 def test_tag_totals_clean(spark, sf_dir):
     from feedpulse.operators.hashtags import store_problems
     assert store_problems(read_tag_totals(spark, sf_dir)).count() == 0
+
+
+def test_compaction_keeps_totals(spark):
+    store = HashtagStore(spark, new_work_dir(spark, "test-store")).create()
+    posts = posts_df(spark)
+    store.apply_posts(posts.where("post_id <= 3"), "a")
+    store.apply_posts(posts.where("post_id between 4 and 6"), "b")
+    before = _as_dict(store.read())
+    assert store.compact() == 1
+    assert _as_dict(store.read()) == before
+    store.apply_posts(posts.where("post_id between 4 and 6"), "b")  # a folded batch replayed
+    store.apply_posts(posts.where("post_id > 6"), "c")
+    assert store.compact() == 2
+    got = _as_dict(store.read())
+    assert got == _as_dict(hashtag_totals(hashtag_occurrences(posts)))
+    counters = {(r.hashtag, r.lang): r.counter for r in store.counters().collect()}
+    assert counters == {k: v[0] for k, v in got.items()}
