@@ -26,7 +26,7 @@ from feedpulse.operators.ranking import (LANGUAGE_COLUMNS, USER_COLUMNS, pane_co
 from feedpulse.operators.volume import zero_filled
 from feedpulse.schemas import POST_SCHEMA, STATUS_LINES_SCHEMA
 from feedpulse.sources.files import stream_feed_lines
-from feedpulse.streaming.window_store import WindowStore
+from feedpulse.streaming.window_store import WindowStore, batch_version
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -44,6 +44,7 @@ class StreamRun:
     continuous: bool = False
     trigger_interval: str = "20 seconds"
     print_rows: int = 0
+    compact_every: int = 50
 
 
 # -- sources ---------------------------------------------------------------------
@@ -98,6 +99,12 @@ def _finish_counts(keys: Sequence[str], size_ms: int, rank: Callable[[DataFrame]
     return finish
 
 
+def _sum_panes(keys: Sequence[str]):
+    def combine(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("_pane", *keys).agg(F.sum("n").cast("bigint").alias("n"))
+    return combine
+
+
 def language_store(spark: SparkSession, path: str, size_ms: int, slide_ms: int, k: int | None,
                    delay_ms: int) -> WindowStore:
     def rank(counts: DataFrame) -> DataFrame:
@@ -105,7 +112,8 @@ def language_store(spark: SparkSession, path: str, size_ms: int, slide_ms: int,
         return rank_within(counts, ["window_start_ms"], order, k).select(*LANGUAGE_COLUMNS)
     return WindowStore(spark, path, size_ms, slide_ms, delay_ms,
                        "_pane bigint, language_name string, n bigint",
-                       _finish_counts(["language_name"], size_ms, rank))
+                       _finish_counts(["language_name"], size_ms, rank),
+                       combine=_sum_panes(["language_name"]))
 
 
 def language_partials(batch: DataFrame, pairs: DataFrame, pane: int, time_col: str) -> DataFrame:
@@ -121,7 +129,8 @@ def user_store(spark: SparkSession, path: str, size_ms: int, slide_ms: int, k: i
         return rank_within(counts, ["window_start_ms"], order, k).select(*USER_COLUMNS)
     return WindowStore(spark, path, size_ms, slide_ms, delay_ms,
                        "_pane bigint, user_name string, n bigint",
-                       _finish_counts(["user_name"], size_ms, rank))
+                       _finish_counts(["user_name"], size_ms, rank),
+                       combine=_sum_panes(["user_name"]))
 
 
 def user_partials(batch: DataFrame, pairs: DataFrame, code: str, pane: int, time_col: str
@@ -139,7 +148,8 @@ def volume_store(spark: SparkSession, path: str, size_ms: int, slide_ms: int, de
     def finish(expanded: DataFrame) -> DataFrame:
         counts = expanded.groupBy("window_start_ms").agg(F.sum("n").alias("n_posts"))
         return with_window_end(counts, size_ms).select("window_start_ms", "window_end_ms", "n_posts")
-    return WindowStore(spark, path, size_ms, slide_ms, delay_ms, "_pane bigint, n bigint", finish)
+    return WindowStore(spark, path, size_ms, slide_ms, delay_ms, "_pane bigint, n bigint", finish,
+                       combine=_sum_panes([]))
 
 
 def preview_store(spark: SparkSession, path: str, size_ms: int, k: int, delay_ms: int) -> WindowStore:
@@ -148,8 +158,13 @@ def preview_store(spark: SparkSession, path: str, size_ms: int, k: int, delay_ms
         ranked = expanded.withColumn("rank", F.row_number().over(order).cast("bigint"))
         return with_window_end(ranked.where(F.col("rank") <= k), size_ms) \
             .select("window_start_ms", "window_end_ms", "rank", "json")
+    def combine(partials: DataFrame) -> DataFrame:
+        keep = F.row_number().over(Window.partitionBy("_pane").orderBy("ts_ms", "post_id", "json"))
+        return partials.withColumn("_keep", keep).where(F.col("_keep") <= k).drop("_keep")
+
     return WindowStore(spark, path, size_ms, size_ms, delay_ms,
-                       "_pane bigint, ts_ms bigint, post_id bigint, json string", finish)
+                       "_pane bigint, ts_ms bigint, post_id bigint, json string", finish,
+                       combine=combine)
 
 
 def preview_partials(batch: DataFrame, size_ms: int, k: int) -> DataFrame:
@@ -182,6 +197,9 @@ def run_windowed(spark: SparkSession, stream: DataFrame, grains: Sequence[Grain]
             for grain in grains:
                 emitted = grain.store.add_batch(grain.partials(batch), batch_id)
                 _show(emitted, grain.order, run, f"{name} {grain.name} batch {batch_id}")
+                # batches before this one are committed, so their versions can be folded
+                if run.compact_every and batch_id and batch_id % run.compact_every == 0:
+                    grain.store.compact(batch_version(batch_id - 1))
         finally:
             if len(grains) > 1:
                 batch.unpersist()

@@ -11,6 +11,11 @@ take the newest version of every window.  No row is dropped for being late.
 
 ``drain`` closes every remaining window at the end of a bounded replay.
 
+``compact`` folds the partials and progress of committed versions into one snapshot
+(``snapshot/upto=v``), so each batch reads one snapshot plus the versions after it
+instead of one folder per batch ever applied.  The per-version folders stay as they
+were; readers simply stop listing into them.
+
 Versions: batch ``b`` writes ``2b + 2``; a drain after batch ``b`` writes ``2b + 3``.
 """
 
@@ -44,7 +49,8 @@ class WindowStore:
 
     def __init__(self, spark: SparkSession, path: str, size_ms: int, slide_ms: int,
                  delay_ms: int, partial_schema: str, finish: Finisher,
-                 unit_cols: Sequence[str] = ("window_start_ms",)):
+                 unit_cols: Sequence[str] = ("window_start_ms",),
+                 combine: Finisher | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.size_ms, self.slide_ms, self.delay_ms = size_ms, slide_ms, delay_ms
@@ -52,21 +58,69 @@ class WindowStore:
         self.partial_schema = partial_schema
         self.finish = finish
         self.unit_cols = list(unit_cols)
+        self.combine = combine
+        self._snapshot: int | None | bool = False  # False: not looked up yet
 
     # -- storage -----------------------------------------------------------------
-    def _partials(self, upto: int) -> DataFrame:
+    def _snapshot_upto(self) -> int | None:
+        """Newest version folded into a snapshot, or None."""
+        if self._snapshot is False:
+            try:
+                marks = self.spark.read.schema("max_pane bigint, upto bigint") \
+                    .parquet(f"{self.path}/snapshot-progress")
+                self._snapshot = marks.agg(F.max("upto")).first()[0]
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                self._snapshot = None
+        return self._snapshot
+
+    def _raw_partials(self) -> DataFrame:
         return (self.spark.read.schema(self.partial_schema + ", version bigint")
-                .parquet(f"{self.path}/partials").where(F.col("version") <= upto))
+                .parquet(f"{self.path}/partials"))
+
+    def _partials(self, upto: int) -> DataFrame:
+        """Partials of every version up to ``upto``, through the snapshot when there is one."""
+        snap = self._snapshot_upto()
+        if snap is None or upto < snap:
+            return self._raw_partials().where(F.col("version") <= upto)
+        folded = self.spark.read.schema(self.partial_schema).parquet(
+            f"{self.path}/snapshot/upto={snap}").withColumn("version", F.lit(snap).cast("bigint"))
+        recent = self._raw_partials().where(F.col("version").between(snap + 1, upto))
+        return folded.unionByName(recent)
 
     def _progress(self) -> DataFrame | None:
         """Largest pane seen, one row per applied version; None before the first batch."""
         try:
-            return self.spark.read.schema("max_pane bigint, version bigint") \
+            rows = self.spark.read.schema("max_pane bigint, version bigint") \
                 .parquet(f"{self.path}/progress")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
+        snap = self._snapshot_upto()
+        if snap is None:
+            return rows
+        folded = self.spark.read.schema("max_pane bigint").parquet(
+            f"{self.path}/snapshot-progress/upto={snap}").withColumn("version", F.lit(snap).cast("bigint"))
+        return folded.unionByName(rows.where(F.col("version") > snap))
+
+    def compact(self, upto: int) -> None:
+        """Fold partials and progress of versions up to ``upto`` into one snapshot.
+
+        Only versions whose batches are committed may be folded: a batch that is
+        retried after its version was folded would otherwise be counted twice.
+        """
+        if self.combine is None:
+            raise ValueError("this store has no way to combine partials")
+        progress = self._progress()
+        if progress is None:
+            return
+        combined = self.combine(self._partials(upto).drop("version"))
+        combined.write.mode("overwrite").parquet(f"{self.path}/snapshot/upto={upto}")
+        progress.where(F.col("version") <= upto).agg(F.max("max_pane").alias("max_pane")) \
+            .write.mode("overwrite").parquet(f"{self.path}/snapshot-progress/upto={upto}")
+        self._snapshot = upto
 
     def _watermarks(self, version: int) -> tuple[int, int]:
         """(previous, current) watermark as of ``version``."""

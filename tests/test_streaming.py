@@ -118,3 +118,20 @@ def test_stream_ingest_exactly_once(spark, tmp_path):
     out = streams.run_ingest(spark, stream_feed_lines(spark, feed, 1), run)
     assert sorted((r.post_id, r.text, r.ts_ms) for r in out.collect()) == [
         (1, "a", T0 + 1250), (2, "b", T0 + 2000)]
+
+
+def test_compacted_stream_equals_batch(spark):
+    base, run = _run(spark, "test-stream-compact")
+    run.compact_every = 2
+    posts = posts_df(spark)
+    _land(posts, f"{base}/in", [f"post_id = {i}" for i in range(1, 12)])
+    pairs = language_pairs(language_lines_df(spark))
+    grains = [streams.language_grain(spark, run, pairs, "60 seconds", "20 seconds", 15,
+                                     delay="0 seconds"),
+              streams.preview_grain(spark, run, "20 seconds", 2, delay="0 seconds")]
+    streams.run_windowed(spark, streams.stream_posts(spark, f"{base}/in", 1), grains, run, "t5")
+    assert grains[0].store._snapshot_upto() is not None
+    expected = top_languages(language_counts(posts, pairs, 60_000, 20_000), 15)
+    assert _rows(grains[0].store.results(), LANG_COLS) == _rows(expected, LANG_COLS)
+    pcols = ["window_start_ms", "rank", "json"]
+    assert _rows(grains[1].store.results(), pcols) == _rows(post_preview(posts, 20_000, 2), pcols)
