@@ -33,6 +33,10 @@ Finisher = Callable[[DataFrame], DataFrame]
 _NEVER = -(1 << 62)
 _FOREVER = 1 << 62
 
+# Partials and snapshots are partitioned by day of their pane, so a batch reads only
+# the days its windows can touch.
+DAY_MS = 86_400_000
+
 
 def batch_version(batch_id: int) -> int:
     return 2 * batch_id + 2
@@ -76,18 +80,26 @@ class WindowStore:
         return self._snapshot
 
     def _raw_partials(self) -> DataFrame:
-        return (self.spark.read.schema(self.partial_schema + ", version bigint")
+        return (self.spark.read.schema(self.partial_schema + ", _day bigint, version bigint")
                 .parquet(f"{self.path}/partials"))
 
-    def _partials(self, upto: int) -> DataFrame:
-        """Partials of every version up to ``upto``, through the snapshot when there is one."""
+    def _partials(self, upto: int, days: list[int] | None = None) -> DataFrame:
+        """Partials of every version up to ``upto`` (only ``days``, if given)."""
         snap = self._snapshot_upto()
         if snap is None or upto < snap:
-            return self._raw_partials().where(F.col("version") <= upto)
-        folded = self.spark.read.schema(self.partial_schema).parquet(
-            f"{self.path}/snapshot/upto={snap}").withColumn("version", F.lit(snap).cast("bigint"))
-        recent = self._raw_partials().where(F.col("version").between(snap + 1, upto))
-        return folded.unionByName(recent)
+            rows = self._raw_partials().where(F.col("version") <= upto)
+        else:
+            folded = (self.spark.read.schema(self.partial_schema + ", _day bigint")
+                      .parquet(f"{self.path}/snapshot/upto={snap}")
+                      .withColumn("version", F.lit(snap).cast("bigint")))
+            rows = folded.unionByName(self._raw_partials().where(F.col("version").between(snap + 1, upto)))
+        if days is not None:
+            rows = rows.where(F.col("_day").isin(days))
+        return rows.drop("_day")
+
+    def _write_partials(self, partials: DataFrame, path: str) -> None:
+        day = F.floor(F.col("_pane") / F.lit(DAY_MS)).cast("bigint")
+        partials.withColumn("_day", day).write.mode("overwrite").partitionBy("_day").parquet(path)
 
     def _progress(self) -> DataFrame | None:
         """Largest pane seen, one row per applied version; None before the first batch."""
@@ -117,7 +129,7 @@ class WindowStore:
         if progress is None:
             return
         combined = self.combine(self._partials(upto).drop("version"))
-        combined.write.mode("overwrite").parquet(f"{self.path}/snapshot/upto={upto}")
+        self._write_partials(combined, f"{self.path}/snapshot/upto={upto}")
         progress.where(F.col("version") <= upto).agg(F.max("max_pane").alias("max_pane")) \
             .write.mode("overwrite").parquet(f"{self.path}/snapshot-progress/upto={upto}")
         self._snapshot = upto
@@ -141,18 +153,40 @@ class WindowStore:
         starts = window_starts_of_pane(F.col("_pane"), self.pane, self.size_ms, self.slide_ms)
         return partials.withColumn("window_start_ms", F.explode(starts))
 
-    def _emit(self, version: int, touched: DataFrame, prev_mark: int, mark: int) -> DataFrame:
-        """Results of windows closed by ``mark`` that closed just now or got new rows."""
+    def _days(self, touched: DataFrame | None, prev_mark: int, mark: int, max_pane: int | None
+              ) -> list[int] | None:
+        """Days holding panes of the windows to report; None means every day."""
+        if prev_mark == _NEVER or max_pane is None:
+            return None
+        reach = self.size_ms + self.pane
+        hi = min(mark, max_pane + self.pane)
+        days = set(range((prev_mark - reach) // DAY_MS, hi // DAY_MS + 1))
+        if touched is not None:
+            spread = reach // DAY_MS + 1
+            for row in touched.select((F.floor(F.col("_pane") / F.lit(DAY_MS))).cast("bigint")
+                                      .alias("d")).distinct().toLocalIterator():
+                days.update(range(row["d"] - spread, row["d"] + spread + 1))
+        return sorted(days)
+
+    def _emit(self, version: int, touched: DataFrame | None, prev_mark: int, mark: int,
+              max_pane: int | None) -> DataFrame:
+        """Results of windows closed by ``mark`` that closed just now or got new rows.
+
+        One pass over the partials: a window is flagged when any of its partials
+        belongs to this version, so choosing the windows, summing them and ranking
+        them all share one shuffle on the window start.
+        """
         end = F.col("window_start_ms") + F.lit(self.size_ms).cast("bigint")
-        lo = prev_mark - self.size_ms - self.pane
-        crossing = (self._expand(self._partials(version)
-                                 .where(F.col("_pane").between(F.lit(lo), F.lit(mark))))
-                    .where((end > F.lit(prev_mark)) & (end <= F.lit(mark))))
-        late = self._expand(touched).where(end <= F.lit(mark))
-        wanted = (crossing.select("window_start_ms")
-                  .unionByName(late.select("window_start_ms")).distinct())
-        partials = self._expand(self._partials(version))
-        return self.finish(partials.join(wanted, "window_start_ms", "left_semi"))
+        days = self._days(touched, prev_mark, mark, max_pane)
+        expanded = self._expand(self._partials(version, days))
+        if touched is None:
+            flagged = expanded.withColumn("_hit", F.lit(0))
+        else:
+            own = (F.col("version") == F.lit(version)).cast("int")
+            flagged = expanded.withColumn(
+                "_hit", F.max(own).over(Window.partitionBy("window_start_ms")))
+        wanted = (end <= F.lit(mark)) & ((end > F.lit(prev_mark)) | (F.col("_hit") == 1))
+        return self.finish(flagged.where(wanted).drop("version", "_hit"))
 
     def _write_results(self, results: DataFrame, version: int) -> DataFrame:
         out = f"{self.path}/results/version={version}"
@@ -163,8 +197,8 @@ class WindowStore:
         """Apply one micro-batch; returns the results it emitted (as written)."""
         version = batch_version(batch_id)
         target = f"{self.path}/partials/version={version}"
-        partials.write.mode("overwrite").parquet(target)
-        stored = self.spark.read.schema(self.partial_schema).parquet(target)
+        self._write_partials(partials, target)
+        stored = self.spark.read.schema(self.partial_schema + ", _day bigint").parquet(target)
         progress = self._progress()
         before = (None if progress is None else
                   progress.where(F.col("version") < version).agg(F.max("max_pane")).first()[0])
@@ -174,17 +208,17 @@ class WindowStore:
         self.spark.createDataFrame([(current,)], "max_pane bigint") \
             .write.mode("overwrite").parquet(f"{self.path}/progress/version={version}")
         prev_mark, mark = self._mark(before), self._mark(current)
-        return self._write_results(self._emit(version, stored, prev_mark, mark), version)
+        return self._write_results(self._emit(version, stored, prev_mark, mark, current), version)
 
     def drain(self) -> DataFrame | None:
         """Close every window still open (end of a bounded replay)."""
         progress = self._progress()
         if progress is None:
             return None
-        last = progress.agg(F.max("version")).first()[0]
-        _, mark = self._watermarks(last)
-        empty = self.spark.createDataFrame([], self.partial_schema)
-        return self._write_results(self._emit(last, empty, mark, _FOREVER), last + 1)
+        row = progress.agg(F.max("version").alias("last"), F.max("max_pane").alias("top")).first()
+        _, mark = self._watermarks(row["last"])
+        emitted = self._emit(row["last"], None, mark, _FOREVER, row["top"])
+        return self._write_results(emitted, row["last"] + 1)
 
     def results(self) -> DataFrame:
         """The newest result of every unit."""
