@@ -46,8 +46,12 @@ def _pairs(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame
     return language_pairs(tables.read_language_lines(spark, data_dir), dedupe)
 
 
+def _lines(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
+    return tables.spread_for_cpu(tables.read_status_lines(spark, data_dir, cols))
+
+
 def _converted(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return convert_statuses(tables.read_status_lines(spark, data_dir, ["line", *keep]), keep=keep)
+    return convert_statuses(_lines(spark, data_dir, ["line", *keep]), keep=keep)
 
 
 # -- ingest ------------------------------------------------------------------------
@@ -60,20 +64,20 @@ def status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = tables.read_status_lines(spark, data_dir, ["line_id", "source_file", "line"])
-    return rejected_statuses(lines)
+    return rejected_statuses(_lines(spark, data_dir, ["line_id", "source_file", "line"]))
 
 
 def status_field_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return status_field_values(tables.read_status_lines(spark, data_dir, ["line_id", "line"]))
+    return status_field_values(_lines(spark, data_dir, ["line_id", "line"]))
 
 
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return content_text(tables.read_status_lines(spark, data_dir, ["line_id", "line"]))
+    return content_text(_lines(spark, data_dir, ["line_id", "line"]))
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_pages(spark, data_dir).select("page_id", html_text(F.col("html")).alias("text"))
+    pages = tables.spread_for_cpu(tables.read_pages(spark, data_dir))
+    return pages.select("page_id", html_text(F.col("html")).alias("text"))
 
 
 def post_json(spark: SparkSession, data_dir: str) -> DataFrame:

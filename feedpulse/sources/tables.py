@@ -10,6 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy per-row work when input splits are few.
+
+    A table stored as a few large row groups scans as a few tasks; parsing JSON and
+    HTML row by row then leaves most cores idle.  With at least as many splits as
+    the cluster has cores (the normal case for large tables) nothing changes and no
+    shuffle is added.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
