@@ -11,6 +11,16 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+def small_side(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` with a broadcast hint if it holds at most ``max_rows`` rows.
+
+    The row count is measured (a cheap job over the lookup); beyond the bound the
+    lookup is returned unhinted and the planner shuffles both sides of the join,
+    with adaptive execution free to switch to a broadcast once it sees real sizes.
+    """
+    return F.broadcast(small) if small.count() <= max_rows else small
+
+
 def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str,
                what: str = "lookup", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``big`` to a lookup, broadcasting the lookup only when it is proven small.
@@ -21,6 +31,4 @@ def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: s
     """
     if small.isStreaming:
         return big.join(small, on, how)
-    rows = small.count()
-    side = F.broadcast(small) if rows <= max_rows else small
-    return big.join(side, on, how)
+    return big.join(small_side(small, max_rows), on, how)

@@ -20,7 +20,7 @@ from feedpulse.functions.json_render import post_json
 from feedpulse.functions.windows import duration_ms, floor_to, pane_ms, with_window_end
 from feedpulse.operators.hashtag_store import HashtagStore
 from feedpulse.operators.ingest import convert_statuses
-from feedpulse.operators.joins import join_small
+from feedpulse.operators.joins import small_side
 from feedpulse.operators.ranking import (LANGUAGE_COLUMNS, USER_COLUMNS, pane_counts,
                                          rank_within)
 from feedpulse.operators.volume import zero_filled
@@ -116,9 +116,10 @@ def language_store(spark: SparkSession, path: str, size_ms: int, slide_ms: int,
                        combine=_sum_panes(["language_name"]))
 
 
-def language_partials(batch: DataFrame, pairs: DataFrame, pane: int, time_col: str) -> DataFrame:
+def language_partials(batch: DataFrame, lookup: DataFrame, pane: int, time_col: str) -> DataFrame:
+    """Per-pane counts by language name; ``lookup`` already carries its join hint."""
     per_code = pane_counts(batch.where(F.col("lang").isNotNull()), ["lang"], pane, time_col)
-    named = join_small(per_code, pairs, "lang", "inner", what="language lookup")
+    named = per_code.join(lookup, "lang", "inner")
     return named.groupBy("_pane", "language_name").agg(F.sum("n").alias("n"))
 
 
@@ -133,13 +134,13 @@ def user_store(spark: SparkSession, path: str, size_ms: int, slide_ms: int, k: i
                        combine=_sum_panes(["user_name"]))
 
 
-def user_partials(batch: DataFrame, pairs: DataFrame, code: str, pane: int, time_col: str
+def user_partials(batch: DataFrame, lookup: DataFrame, code: str, pane: int, time_col: str
                   ) -> DataFrame:
-    lookup = pairs.where(F.col("lang") == F.lit(code)).select("lang")
+    """Per-pane counts by display name in one language; ``lookup`` holds that code's rows."""
     named = batch.where((F.col("lang") == F.lit(code)) & F.col("user_name").isNotNull()
                         & (F.col("user_name") != ""))
     per_user = pane_counts(named, ["lang", "user_name"], pane, time_col)
-    matched = join_small(per_user, lookup, "lang", "inner", what="language lookup")
+    matched = per_user.join(lookup, "lang", "inner")
     return matched.groupBy("_pane", "user_name").agg(F.sum("n").alias("n"))
 
 
@@ -218,7 +219,8 @@ def language_grain(spark: SparkSession, run: StreamRun, pairs: DataFrame, size:
     size_ms, slide_ms = duration_ms(size), duration_ms(slide)
     pane = pane_ms(size_ms, slide_ms)
     store = language_store(spark, f"{run.output}/{label}", size_ms, slide_ms, k, duration_ms(delay))
-    return Grain(label, store, lambda b: language_partials(b, pairs, pane, time_col),
+    lookup = small_side(pairs)
+    return Grain(label, store, lambda b: language_partials(b, lookup, pane, time_col),
                  ["window_start_ms", "rank"])
 
 
@@ -228,7 +230,8 @@ def user_grain(spark: SparkSession, run: StreamRun, pairs: DataFrame, code: str,
     size_ms, slide_ms = duration_ms(size), duration_ms(slide)
     pane = pane_ms(size_ms, slide_ms)
     store = user_store(spark, f"{run.output}/{label}", size_ms, slide_ms, k, duration_ms(delay))
-    return Grain(label, store, lambda b: user_partials(b, pairs, code, pane, "ts_ms"),
+    lookup = small_side(pairs.where(F.col("lang") == F.lit(code)).select("lang"))
+    return Grain(label, store, lambda b: user_partials(b, lookup, code, pane, "ts_ms"),
                  ["window_start_ms", "rank"])
 
 
@@ -301,10 +304,11 @@ def run_processing_time_languages(spark: SparkSession, posts: DataFrame, pairs:
     micro-batch ran, not when the post was written.
     """
     size_ms = duration_ms(size)
+    lookup = small_side(pairs)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn("_arrival_ms", F.unix_millis(F.current_timestamp()))
-        counts = (language_partials(stamped, pairs, size_ms, "_arrival_ms")
+        counts = (language_partials(stamped, lookup, size_ms, "_arrival_ms")
                   .select(F.col("_pane").alias("window_start_ms"), "language_name",
                           F.col("n").alias("n_posts"), F.lit(batch_id).alias("batch_id")))
         counts.write.mode("overwrite").parquet(f"{run.output}/batch={batch_id}")

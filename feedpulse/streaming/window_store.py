@@ -153,7 +153,7 @@ class WindowStore:
         starts = window_starts_of_pane(F.col("_pane"), self.pane, self.size_ms, self.slide_ms)
         return partials.withColumn("window_start_ms", F.explode(starts))
 
-    def _days(self, touched: DataFrame | None, prev_mark: int, mark: int, max_pane: int | None
+    def _days(self, touched: list[int] | None, prev_mark: int, mark: int, max_pane: int | None
               ) -> list[int] | None:
         """Days holding panes of the windows to report; None means every day."""
         if prev_mark == _NEVER or max_pane is None:
@@ -161,17 +161,17 @@ class WindowStore:
         reach = self.size_ms + self.pane
         hi = min(mark, max_pane + self.pane)
         days = set(range((prev_mark - reach) // DAY_MS, hi // DAY_MS + 1))
-        if touched is not None:
-            spread = reach // DAY_MS + 1
-            for row in touched.select((F.floor(F.col("_pane") / F.lit(DAY_MS))).cast("bigint")
-                                      .alias("d")).distinct().toLocalIterator():
-                days.update(range(row["d"] - spread, row["d"] + spread + 1))
+        spread = reach // DAY_MS + 1
+        for day in touched or []:
+            days.update(range(day - spread, day + spread + 1))
         return sorted(days)
 
-    def _emit(self, version: int, touched: DataFrame | None, prev_mark: int, mark: int,
+    def _emit(self, version: int, touched: list[int] | None, prev_mark: int, mark: int,
               max_pane: int | None) -> DataFrame:
         """Results of windows closed by ``mark`` that closed just now or got new rows.
 
+        ``touched`` lists the days of this version's panes (None when draining).
+
         One pass over the partials: a window is flagged when any of its partials
         belongs to this version, so choosing the windows, summing them and ranking
         them all share one shuffle on the window start.
@@ -202,13 +202,16 @@ class WindowStore:
         progress = self._progress()
         before = (None if progress is None else
                   progress.where(F.col("version") < version).agg(F.max("max_pane")).first()[0])
-        batch_max = stored.agg(F.max("_pane")).first()[0]
+        stats = stored.agg(F.max("_pane").alias("top"),
+                           F.collect_set("_day").alias("days")).first()
+        batch_max = stats["top"]
         seen = [p for p in (before, batch_max) if p is not None]
         current = max(seen) if seen else None
         self.spark.createDataFrame([(current,)], "max_pane bigint") \
             .write.mode("overwrite").parquet(f"{self.path}/progress/version={version}")
         prev_mark, mark = self._mark(before), self._mark(current)
-        return self._write_results(self._emit(version, stored, prev_mark, mark, current), version)
+        emitted = self._emit(version, sorted(stats["days"]), prev_mark, mark, current)
+        return self._write_results(emitted, version)
 
     def drain(self) -> DataFrame | None:
         """Close every window still open (end of a bounded replay)."""
