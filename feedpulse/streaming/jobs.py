@@ -117,10 +117,12 @@ def language_store(spark: SparkSession, path: str, size_ms: int, slide_ms: int,
 
 
 def language_partials(batch: DataFrame, lookup: DataFrame, pane: int, time_col: str) -> DataFrame:
-    """Per-pane counts by language name; ``lookup`` already carries its join hint."""
+    """Per-pane counts by language name; ``lookup`` already carries its join hint.
+
+    Two codes sharing a name leave two rows for one (pane, name); windows sum them.
+    """
     per_code = pane_counts(batch.where(F.col("lang").isNotNull()), ["lang"], pane, time_col)
-    named = per_code.join(lookup, "lang", "inner")
-    return named.groupBy("_pane", "language_name").agg(F.sum("n").alias("n"))
+    return per_code.join(lookup, "lang", "inner").select("_pane", "language_name", "n")
 
 
 def user_store(spark: SparkSession, path: str, size_ms: int, slide_ms: int, k: int | None,
@@ -140,8 +142,7 @@ def user_partials(batch: DataFrame, lookup: DataFrame, code: str, pane: int, tim
     named = batch.where((F.col("lang") == F.lit(code)) & F.col("user_name").isNotNull()
                         & (F.col("user_name") != ""))
     per_user = pane_counts(named, ["lang", "user_name"], pane, time_col)
-    matched = per_user.join(lookup, "lang", "inner")
-    return matched.groupBy("_pane", "user_name").agg(F.sum("n").alias("n"))
+    return per_user.join(lookup, "lang", "inner").select("_pane", "user_name", "n")
 
 
 def volume_store(spark: SparkSession, path: str, size_ms: int, slide_ms: int, delay_ms: int
