@@ -253,3 +253,10 @@ def hashtag_store_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_pairs(hashtag_occurrences(spark, data_dir), support=0.01, error=0.001)
+
+
+def hashtag_top10_reader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reader job over the stored totals for ``en``: JSON lines written and printed."""
+    from feedpulse.plans.jobs import hashtag_reader_job
+    return hashtag_reader_job(spark, tables.read_tag_totals(spark, data_dir), TAG_LANGUAGE,
+                              new_work_dir(spark, "hashtag-reader"))
