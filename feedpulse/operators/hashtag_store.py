@@ -2,14 +2,15 @@
 
 Layout under the store folder::
 
-    base/                         totals as they stood when the store was created
-    deltas/delta=<id>/            totals of one applied batch of posts
-    snapshots/generation=<n>/     base and deltas folded together by a compaction
-    folded/generation=<n>/        the delta ids that snapshot ``n`` holds
-    _owner/                       the streaming checkpoint the store belongs to, if any
-
-Applying a batch overwrites its own ``delta=<id>`` folder, so a retried or replayed
-batch is counted once.  Reading takes the newest snapshot (or the base) and the deltas
+    base/                 totals as they stood when the store was created
+    deltas/               totals of each applied batch, keyed by delta id
+    snapshots/            base and deltas folded together, keyed by generation
+    folded/               the delta ids each generation holds
+    _owner/               the streaming checkpoint the store belongs to, if any
+
+The keyed folders are append-only (see :mod:`feedpulse.sources.versioned`): applying
+a batch again writes a new attempt of its delta that supersedes the earlier one, so a
+retried or replayed batch is counted once and no file is ever deleted.  Reading takes the newest snapshot (or the base) and the deltas
 it has not folded; counters add up, and ``post_ids`` is the stored list followed by
 all new ids in ascending order.  Readers that rank read only counters, never the id
 lists.  :meth:`HashtagStore.compact` folds the applied deltas into a new snapshot so
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.operators.hashtags import hashtag_occurrences, hashtag_totals, sorted_id_lists
 from feedpulse.schemas import HASHTAG_TOTALS_SCHEMA
+from feedpulse.sources.versioned import VersionedFolder
 
 _DELTA_SCHEMA = HASHTAG_TOTALS_SCHEMA + ", delta string"
 
@@ -42,28 +44,29 @@ class HashtagStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._deltas_dir = VersionedFolder(spark, f"{self.path}/deltas", HASHTAG_TOTALS_SCHEMA,
+                                           "delta", "string")
+        self._snapshots = VersionedFolder(spark, f"{self.path}/snapshots", HASHTAG_TOTALS_SCHEMA,
+                                          "generation", "bigint")
+        self._folded_dir = VersionedFolder(spark, f"{self.path}/folded", "delta string",
+                                           "generation", "bigint")
+        self._folding = VersionedFolder(spark, f"{self.path}/folding", "delta string",
+                                        "generation", "bigint")
 
     @property
     def base_path(self) -> str:
         return f"{self.path}/base"
 
-    @property
-    def deltas_path(self) -> str:
-        return f"{self.path}/deltas"
-
     def create(self, initial: DataFrame | None = None) -> "HashtagStore":
-        """Write the starting totals; refuses to overwrite an existing store."""
+        """Write the starting totals; refuses to write over an existing store."""
         rows = initial if initial is not None else self.spark.createDataFrame([], HASHTAG_TOTALS_SCHEMA)
         rows.select("hashtag", "lang", "counter", "post_ids").write.mode("errorifexists") \
             .parquet(self.base_path)
-        self.spark.createDataFrame([], _DELTA_SCHEMA).write.mode("errorifexists") \
-            .partitionBy("delta").parquet(self.deltas_path)
         return self
 
     def apply_totals(self, totals: DataFrame, delta_id: str) -> None:
-        """Store one batch's totals under ``delta_id``, replacing a previous attempt."""
-        totals.select("hashtag", "lang", "counter", "post_ids").write.mode("overwrite") \
-            .parquet(f"{self.deltas_path}/delta={delta_id}")
+        """Store one batch's totals under ``delta_id``; a later attempt supersedes an earlier one."""
+        self._deltas_dir.write(totals.select("hashtag", "lang", "counter", "post_ids"), delta_id)
 
     def apply_posts(self, posts: DataFrame, delta_id: str | None = None) -> str:
         """Upsert a batch of posts; the same batch applied twice changes the store once."""
@@ -73,22 +76,23 @@ class HashtagStore:
 
     def _generation(self) -> int | None:
         """The newest compaction generation, or None before the first compaction."""
-        try:
-            folded = self.spark.read.schema("delta string, generation bigint") \
-                .parquet(f"{self.path}/folded")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return folded.agg(F.max("generation")).first()[0]
+        keys = self._folded_dir.keys()
+        return None if keys is None else keys.agg(F.max("generation")).first()[0]
 
     def _base(self, generation: int | None = None) -> DataFrame:
-        path = (self.base_path if generation is None
-                else f"{self.path}/snapshots/generation={generation}")
-        return self.spark.read.schema(HASHTAG_TOTALS_SCHEMA).parquet(path)
+        if generation is None:
+            return self.spark.read.schema(HASHTAG_TOTALS_SCHEMA).parquet(self.base_path)
+        return self._snapshots.read(F.col("generation") == generation).drop("generation")
+
+    def _folded(self, generation: int | None) -> DataFrame:
+        if generation is None:
+            return self.spark.createDataFrame([], "delta string")
+        return self._folded_dir.read(F.col("generation") == generation).select("delta")
 
     def _deltas(self, generation: int | None = None) -> DataFrame:
-        deltas = self.spark.read.schema(_DELTA_SCHEMA).parquet(self.deltas_path)
+        deltas = self._deltas_dir.read()
+        if deltas is None:
+            return self.spark.createDataFrame([], _DELTA_SCHEMA)
         if generation is None:
             return deltas
         return deltas.join(self._folded(generation), "delta", "left_anti")
@@ -97,13 +101,6 @@ class HashtagStore:
         generation = self._generation()
         return self._base(generation), self._deltas(generation)
 
-    def _folded(self, generation: int | None) -> DataFrame:
-        if generation is None:
-            return self.spark.createDataFrame([], "delta string")
-        return (self.spark.read.schema("delta string, generation bigint")
-                .parquet(f"{self.path}/folded").where(F.col("generation") == generation)
-                .select("delta"))
-
     def compact(self) -> int:
         """Fold every applied delta into a new snapshot; returns its generation.
 
@@ -115,13 +112,10 @@ class HashtagStore:
         previous = self._generation()
         generation = (previous or 0) + 1
         base, deltas = self._current()
-        frozen = f"{self.path}/folding/generation={generation}"
-        deltas.select("delta").distinct().write.mode("overwrite").parquet(frozen)
-        fold = self.spark.read.parquet(frozen)
-        self._merge(base, deltas.join(fold, "delta", "left_semi")).write.mode("overwrite") \
-            .parquet(f"{self.path}/snapshots/generation={generation}")
-        self._folded(previous).unionByName(fold).distinct().write.mode("overwrite") \
-            .parquet(f"{self.path}/folded/generation={generation}")
+        self._folding.write(deltas.select("delta").distinct(), generation)
+        fold = self._folding.read(F.col("generation") == generation).select("delta")
+        self._snapshots.write(self._merge(base, deltas.join(fold, "delta", "left_semi")), generation)
+        self._folded_dir.write(self._folded(previous).unionByName(fold).distinct(), generation)
         return generation
 
     def counters(self) -> DataFrame:
@@ -153,7 +147,10 @@ class HashtagStore:
                              F.concat("_old", "_new").alias("post_ids"))
 
     def stream_delta_ids(self) -> DataFrame:
-        return self._deltas().where(F.col("delta").startswith("stream-")).select("delta").distinct()
+        keys = self._deltas_dir.keys()
+        if keys is None:
+            return self.spark.createDataFrame([], "delta string")
+        return keys.where(F.col("delta").startswith("stream-"))
 
     def bind_checkpoint(self, checkpoint: str) -> None:
         """Tie the store to one streaming checkpoint; refuse any other.

@@ -98,13 +98,16 @@ def hashtag_writer_job(spark: SparkSession, feed_dir: str, store_path: str, run:
 
 def hashtag_reader_job(spark: SparkSession, totals: DataFrame, lang: str, output: str,
                        k: int = 10, print_rows: bool = True) -> DataFrame:
-    """Write the top k hashtags of ``lang`` as JSON lines and return ``rank, json``."""
+    """Write the top k hashtags of ``lang`` as JSON lines and return ``rank, json``.
+
+    ``output`` must not exist yet: the job never writes over earlier results.
+    """
     if not lang:
         raise ValueError("a language argument is required")
     top = top_hashtags(totals, lang, k).select("rank", hashtag_count_json().alias("json"))
-    top.coalesce(1).orderBy("rank").write.mode("overwrite").parquet(f"{output}/ranked")
+    top.coalesce(1).orderBy("rank").write.mode("errorifexists").parquet(f"{output}/ranked")
     ranked = spark.read.parquet(f"{output}/ranked")
-    ranked.orderBy("rank").select("json").write.mode("overwrite").text(f"{output}/json")
+    ranked.orderBy("rank").select("json").write.mode("errorifexists").text(f"{output}/json")
     if print_rows:
         for row in ranked.orderBy("rank").select("json").toLocalIterator():
             print(row["json"])

@@ -26,6 +26,7 @@ from feedpulse.operators.ranking import (LANGUAGE_COLUMNS, USER_COLUMNS, pane_co
 from feedpulse.operators.volume import zero_filled
 from feedpulse.schemas import POST_SCHEMA, STATUS_LINES_SCHEMA
 from feedpulse.sources.files import stream_feed_lines
+from feedpulse.sources.versioned import VersionedFolder
 from feedpulse.streaming.window_store import WindowStore, batch_version
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -306,19 +307,23 @@ def run_processing_time_languages(spark: SparkSession, posts: DataFrame, pairs:
     """
     size_ms = duration_ms(size)
     lookup = small_side(pairs)
+    folder = VersionedFolder(spark, run.output,
+                             "window_start_ms bigint, language_name string, n_posts bigint",
+                             "batch_id", "bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn("_arrival_ms", F.unix_millis(F.current_timestamp()))
         counts = (language_partials(stamped, lookup, size_ms, "_arrival_ms")
                   .select(F.col("_pane").alias("window_start_ms"), "language_name",
-                          F.col("n").alias("n_posts"), F.lit(batch_id).alias("batch_id")))
-        counts.write.mode("overwrite").parquet(f"{run.output}/batch={batch_id}")
+                          F.col("n").alias("n_posts")))
+        folder.write(counts, batch_id)
         _show(counts, ["window_start_ms", "language_name"], run, f"batch {batch_id}")
 
     run_stream(posts, handle, run, "processing_time_languages")
-    counts = spark.read.schema(
-        "window_start_ms bigint, language_name string, n_posts bigint, batch_id bigint") \
-        .parquet(run.output)
+    counts = folder.read()
+    if counts is None:
+        return spark.createDataFrame(
+            [], "window_start_ms bigint, window_end_ms bigint, language_name string, n_posts bigint")
     totals = counts.groupBy("window_start_ms", "language_name") \
         .agg(F.sum("n_posts").cast("bigint").alias("n_posts"))
     return with_window_end(totals, size_ms).select(

@@ -1,20 +1,21 @@
 """Windowed results kept outside Spark's state store, safe for late rows and retries.
 
 Each micro-batch writes its *partials* (per-pane counts, or per-window candidate
-rows) to ``partials/version=v``, overwriting any earlier attempt of the same batch,
-so a replayed batch is applied once.  A window is *closed* once the event-time
-watermark (largest pane seen minus the allowed delay) passes its end; its result is
-then computed from the partials of every version so far and appended to
-``results/version=v``.  A row arriving after its window closed re-opens nothing: the
-window's result is computed again and appended under the newer version, and readers
+rows) as version ``v`` of an append-only folder; a retried batch writes a new attempt
+of the same version, which readers take instead of the earlier one, so a replayed
+batch is applied once and nothing is deleted.  A window is *closed* once the
+event-time watermark (largest pane seen minus the allowed delay) passes its end; its
+result is then computed from the partials of every version so far and written as
+version ``v`` of the results.  A row arriving after its window closed is still
+counted: the window's result is computed again under the newer version, and readers
 take the newest version of every window.  No row is dropped for being late.
 
 ``drain`` closes every remaining window at the end of a bounded replay.
 
-``compact`` folds the partials and progress of committed versions into one snapshot
-(``snapshot/upto=v``), so each batch reads one snapshot plus the versions after it
-instead of one folder per batch ever applied.  The per-version folders stay as they
-were; readers simply stop listing into them.
+``compact`` folds the partials and progress of committed versions into one snapshot,
+so each batch reads one snapshot plus the versions after it instead of one folder
+per batch ever applied.  Partials are partitioned by day of their pane, so a batch
+reads only the days its windows can touch.
 
 Versions: batch ``b`` writes ``2b + 2``; a drain after batch ``b`` writes ``2b + 3``.
 """
@@ -26,15 +27,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.windows import window_starts_of_pane, pane_ms
+from feedpulse.functions.windows import pane_ms, window_starts_of_pane
+from feedpulse.sources.versioned import VersionedFolder
 
 Finisher = Callable[[DataFrame], DataFrame]
 
 _NEVER = -(1 << 62)
 _FOREVER = 1 << 62
 
-# Partials and snapshots are partitioned by day of their pane, so a batch reads only
-# the days its windows can touch.
 DAY_MS = 86_400_000
 
 
@@ -48,6 +48,7 @@ class WindowStore:
     ``partial_schema`` must contain ``_pane`` (bigint, pane start in ms).
     ``finish`` turns partials already expanded to ``window_start_ms`` (restricted to
     the windows being emitted) into result rows that carry ``window_start_ms``.
+    ``combine`` merges partial rows into fewer equivalent ones (for compaction).
     ``unit_cols`` identify one result unit (a window, or a window within a group).
     """
 
@@ -63,58 +64,50 @@ class WindowStore:
         self.finish = finish
         self.unit_cols = list(unit_cols)
         self.combine = combine
+        self._partials_dir = self._folder("partials", partial_schema, "version", by_day=True)
+        self._progress_dir = self._folder("progress", "max_pane bigint", "version")
+        self._snapshot_dir = self._folder("snapshot", partial_schema, "upto", by_day=True)
+        self._snapshot_progress = self._folder("snapshot-progress", "max_pane bigint", "upto")
         self._snapshot: int | None | bool = False  # False: not looked up yet
 
+    def _folder(self, name: str, schema: str, key: str, by_day: bool = False) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.path}/{name}", schema, key, "bigint",
+                               partition_by=["_day"] if by_day else [],
+                               partition_schema="_day bigint" if by_day else "")
+
     # -- storage -----------------------------------------------------------------
     def _snapshot_upto(self) -> int | None:
         """Newest version folded into a snapshot, or None."""
         if self._snapshot is False:
-            try:
-                marks = self.spark.read.schema("max_pane bigint, upto bigint") \
-                    .parquet(f"{self.path}/snapshot-progress")
-                self._snapshot = marks.agg(F.max("upto")).first()[0]
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                self._snapshot = None
+            keys = self._snapshot_progress.keys()
+            self._snapshot = None if keys is None else keys.agg(F.max("upto")).first()[0]
         return self._snapshot
 
-    def _raw_partials(self) -> DataFrame:
-        return (self.spark.read.schema(self.partial_schema + ", _day bigint, version bigint")
-                .parquet(f"{self.path}/partials"))
+    def _write_partials(self, folder: VersionedFolder, partials: DataFrame, value: int) -> None:
+        day = F.floor(F.col("_pane") / F.lit(DAY_MS)).cast("bigint")
+        folder.write(partials.withColumn("_day", day), value)
 
     def _partials(self, upto: int, days: list[int] | None = None) -> DataFrame:
         """Partials of every version up to ``upto`` (only ``days``, if given)."""
+        in_days = None if days is None else F.col("_day").isin(days)
         snap = self._snapshot_upto()
         if snap is None or upto < snap:
-            rows = self._raw_partials().where(F.col("version") <= upto)
+            rows = self._partials_dir.read(F.col("version") <= upto, in_days)
         else:
-            folded = (self.spark.read.schema(self.partial_schema + ", _day bigint")
-                      .parquet(f"{self.path}/snapshot/upto={snap}")
-                      .withColumn("version", F.lit(snap).cast("bigint")))
-            rows = folded.unionByName(self._raw_partials().where(F.col("version").between(snap + 1, upto)))
-        if days is not None:
-            rows = rows.where(F.col("_day").isin(days))
+            folded = self._snapshot_dir.read(F.col("upto") == snap, in_days) \
+                .withColumnRenamed("upto", "version")
+            recent = self._partials_dir.read(F.col("version").between(snap + 1, upto), in_days)
+            rows = folded.unionByName(recent)
         return rows.drop("_day")
 
-    def _write_partials(self, partials: DataFrame, path: str) -> None:
-        day = F.floor(F.col("_pane") / F.lit(DAY_MS)).cast("bigint")
-        partials.withColumn("_day", day).write.mode("overwrite").partitionBy("_day").parquet(path)
-
     def _progress(self) -> DataFrame | None:
         """Largest pane seen, one row per applied version; None before the first batch."""
-        try:
-            rows = self.spark.read.schema("max_pane bigint, version bigint") \
-                .parquet(f"{self.path}/progress")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        rows = self._progress_dir.read()
         snap = self._snapshot_upto()
-        if snap is None:
+        if rows is None or snap is None:
             return rows
-        folded = self.spark.read.schema("max_pane bigint").parquet(
-            f"{self.path}/snapshot-progress/upto={snap}").withColumn("version", F.lit(snap).cast("bigint"))
+        folded = self._snapshot_progress.read(F.col("upto") == snap) \
+            .withColumnRenamed("upto", "version")
         return folded.unionByName(rows.where(F.col("version") > snap))
 
     def compact(self, upto: int) -> None:
@@ -129,26 +122,16 @@ class WindowStore:
         if progress is None:
             return
         combined = self.combine(self._partials(upto).drop("version"))
-        self._write_partials(combined, f"{self.path}/snapshot/upto={upto}")
-        progress.where(F.col("version") <= upto).agg(F.max("max_pane").alias("max_pane")) \
-            .write.mode("overwrite").parquet(f"{self.path}/snapshot-progress/upto={upto}")
+        self._write_partials(self._snapshot_dir, combined, upto)
+        self._snapshot_progress.write(
+            progress.where(F.col("version") <= upto).agg(F.max("max_pane").alias("max_pane")), upto)
         self._snapshot = upto
 
-    def _watermarks(self, version: int) -> tuple[int, int]:
-        """(previous, current) watermark as of ``version``."""
-        progress = self._progress()
-        if progress is None:
-            return _NEVER, _NEVER
-        row = progress.agg(
-            F.max(F.when(F.col("version") < version, F.col("max_pane"))).alias("prev"),
-            F.max(F.when(F.col("version") <= version, F.col("max_pane"))).alias("cur")).first()
-        return self._mark(row["prev"]), self._mark(row["cur"])
-
+    # -- windows -----------------------------------------------------------------
     def _mark(self, max_pane: int | None) -> int:
         """Event-time watermark: end of the largest pane seen, less the allowed delay."""
         return _NEVER if max_pane is None else max_pane + self.pane - self.delay_ms
 
-    # -- windows -----------------------------------------------------------------
     def _expand(self, partials: DataFrame) -> DataFrame:
         starts = window_starts_of_pane(F.col("_pane"), self.pane, self.size_ms, self.slide_ms)
         return partials.withColumn("window_start_ms", F.explode(starts))
@@ -170,11 +153,10 @@ class WindowStore:
               max_pane: int | None) -> DataFrame:
         """Results of windows closed by ``mark`` that closed just now or got new rows.
 
-        ``touched`` lists the days of this version's panes (None when draining).
-
-        One pass over the partials: a window is flagged when any of its partials
-        belongs to this version, so choosing the windows, summing them and ranking
-        them all share one shuffle on the window start.
+        ``touched`` lists the days of this version's panes (None when draining).  One
+        pass over the partials: a window is flagged when any of its partials belongs
+        to this version, so choosing the windows, summing them and ranking them all
+        share one shuffle on the window start.
         """
         end = F.col("window_start_ms") + F.lit(self.size_ms).cast("bigint")
         days = self._days(touched, prev_mark, mark, max_pane)
@@ -188,27 +170,29 @@ class WindowStore:
         wanted = (end <= F.lit(mark)) & ((end > F.lit(prev_mark)) | (F.col("_hit") == 1))
         return self.finish(flagged.where(wanted).drop("version", "_hit"))
 
+    def _results_folder(self, schema: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.path}/results", schema, "version", "bigint")
+
     def _write_results(self, results: DataFrame, version: int) -> DataFrame:
-        out = f"{self.path}/results/version={version}"
-        results.write.mode("overwrite").parquet(out)
-        return self.spark.read.parquet(out)
+        folder = self._results_folder(results.schema.simpleString()[len("struct<"):-1]
+                                      .replace(":", " "))
+        folder.write(results, version)
+        return folder.read(F.col("version") == version).drop("version")
 
     def add_batch(self, partials: DataFrame, batch_id: int) -> DataFrame:
         """Apply one micro-batch; returns the results it emitted (as written)."""
         version = batch_version(batch_id)
-        target = f"{self.path}/partials/version={version}"
-        self._write_partials(partials, target)
-        stored = self.spark.read.schema(self.partial_schema + ", _day bigint").parquet(target)
+        self._write_partials(self._partials_dir, partials, version)
+        stored = self._partials_dir.read(F.col("version") == version)
+        stats = stored.agg(F.max("_pane").alias("top"),
+                           F.collect_set("_day").alias("days")).first()
         progress = self._progress()
         before = (None if progress is None else
                   progress.where(F.col("version") < version).agg(F.max("max_pane")).first()[0])
-        stats = stored.agg(F.max("_pane").alias("top"),
-                           F.collect_set("_day").alias("days")).first()
-        batch_max = stats["top"]
-        seen = [p for p in (before, batch_max) if p is not None]
+        seen = [p for p in (before, stats["top"]) if p is not None]
         current = max(seen) if seen else None
-        self.spark.createDataFrame([(current,)], "max_pane bigint") \
-            .write.mode("overwrite").parquet(f"{self.path}/progress/version={version}")
+        self._progress_dir.write(
+            self.spark.createDataFrame([(current,)], "max_pane bigint"), version)
         prev_mark, mark = self._mark(before), self._mark(current)
         emitted = self._emit(version, sorted(stats["days"]), prev_mark, mark, current)
         return self._write_results(emitted, version)
@@ -219,13 +203,18 @@ class WindowStore:
         if progress is None:
             return None
         row = progress.agg(F.max("version").alias("last"), F.max("max_pane").alias("top")).first()
-        _, mark = self._watermarks(row["last"])
+        mark = self._mark(row["top"])
         emitted = self._emit(row["last"], None, mark, _FOREVER, row["top"])
         return self._write_results(emitted, row["last"] + 1)
 
     def results(self) -> DataFrame:
         """The newest result of every unit."""
-        rows = self.spark.read.parquet(f"{self.path}/results")
+        commits = self._results_folder("x bigint").commits()
+        if commits is None:
+            raise RuntimeError(f"{self.path} holds no results yet")
+        rows = self.spark.read.parquet(f"{self.path}/results/data")
+        newest_attempt = commits.groupBy("version").agg(F.max("attempt").alias("attempt"))
+        rows = rows.join(newest_attempt, ["version", "attempt"], "left_semi").drop("attempt")
         newest = F.max("version").over(Window.partitionBy(*self.unit_cols))
         return (rows.withColumn("_newest", newest).where(F.col("version") == F.col("_newest"))
                 .drop("_newest", "version"))
