@@ -24,7 +24,6 @@ import argparse
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedpulse.functions.windows import duration_ms
 from feedpulse.operators.hashtag_store import HashtagStore

@@ -1,7 +1,6 @@
 """Streams over landed files equal the batch answer, survive restarts and count late rows."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedpulse.operators.hashtag_store import HashtagStore, StoreOwnershipError
 from feedpulse.operators.hashtags import hashtag_occurrences, hashtag_totals
