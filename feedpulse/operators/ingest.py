@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.html import html_to_text
 from feedpulse.functions.parsing import iso_instant_ms, json_string_long
-from feedpulse.schemas import POST_COLUMNS, STATUS_SCHEMA
+from feedpulse.schemas import POST_COLUMNS, POST_SCHEMA, STATUS_SCHEMA
 
 # Reasons a status is rejected, in the order they are checked.
 REJECT_REASONS = ("bad_json", "bad_id", "no_account", "bad_account_id", "no_content",
@@ -79,6 +79,27 @@ def convert_statuses(lines: DataFrame, line_col: str = "line",
                 *keep))
 
 
+def with_post_day(posts: DataFrame) -> DataFrame:
+    """Add ``day``, the UTC creation date, which the post table is partitioned by."""
+    return posts.withColumn("day", F.to_date(F.timestamp_millis(F.col("ts_ms"))))
+
+
+def write_post_table(posts: DataFrame, path: str) -> None:
+    """Write posts partitioned by creation day, for time-pruned reads.
+
+    Rows are sorted by day inside each task instead of being shuffled by day, so the
+    busiest day is still written by every task in parallel; a task writes one file
+    per day it holds.  ``path`` must not exist yet.
+    """
+    (with_post_day(posts).sortWithinPartitions("day")
+     .write.mode("errorifexists").partitionBy("day").parquet(path))
+
+
+def read_post_table(spark, path: str) -> DataFrame:
+    """The post table written by :func:`write_post_table`, as the seven post columns."""
+    return spark.read.schema(POST_SCHEMA + ", day date").parquet(path).select(*POST_COLUMNS)
+
+
 def status_rejects(lines: DataFrame, line_col: str = "line",
                    keep: Sequence[str] = ("line_id", "source_file")) -> DataFrame:
     """Quarantine report: one row per dropped line with the first failed check."""
@@ -106,4 +127,5 @@ def content_text(lines: DataFrame, line_col: str = "line",
 
 
 __all__ = ["REJECT_REASONS", "POST_COLUMNS", "convert_statuses", "status_rejects",
-           "status_field_values", "content_text", "parse_status_fields"]
+           "status_field_values", "content_text", "parse_status_fields", "write_post_table",
+           "read_post_table", "with_post_day"]

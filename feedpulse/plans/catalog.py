@@ -17,8 +17,9 @@ from feedpulse.functions.html import html_to_text as html_text
 from feedpulse.operators import hashtags as tags
 from feedpulse.operators.hashtag_store import HashtagStore
 from feedpulse.operators.heavy_hitters import approx_top_pairs
-from feedpulse.operators.ingest import (content_text, convert_statuses, status_field_values,
-                                        status_rejects as rejected_statuses)
+from feedpulse.operators.ingest import (content_text, convert_statuses, read_post_table,
+                                        status_field_values, status_rejects as rejected_statuses,
+                                        write_post_table)
 from feedpulse.operators.languages import (attach_language_names, language_line_rejects,
                                            language_lines_kept, language_pairs,
                                            unmatched_language_codes as unmatched_codes)
@@ -59,8 +60,8 @@ def _converted(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -
 def status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the landed statuses and write them as the typed post table."""
     out = new_work_dir(spark, "posts")
-    _converted(spark, data_dir).write.parquet(out)
-    return spark.read.parquet(out)
+    write_post_table(_converted(spark, data_dir), out)
+    return read_post_table(spark, out)
 
 
 def status_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.json_render import post_json
 from feedpulse.functions.windows import duration_ms, floor_to, pane_ms, with_window_end
 from feedpulse.operators.hashtag_store import HashtagStore
-from feedpulse.operators.ingest import convert_statuses
+from feedpulse.operators.ingest import convert_statuses, read_post_table, with_post_day
 from feedpulse.operators.joins import small_side
 from feedpulse.operators.ranking import (LANGUAGE_COLUMNS, USER_COLUMNS, pane_counts,
                                          rank_within)
@@ -274,14 +274,18 @@ def grain_results(grains: Sequence[Grain], zero_fill: dict[str, tuple[int, int]]
 # -- ingest and the hashtag store ------------------------------------------------------
 
 def run_ingest(spark: SparkSession, lines: DataFrame, run: StreamRun) -> DataFrame:
-    """Append converted posts to a Parquet table; the file sink's log makes it exactly-once."""
-    writer = (convert_statuses(lines).writeStream.format("parquet")
+    """Append converted posts to the post table, partitioned by creation day.
+
+    The file sink's log makes the appends exactly-once across restarts.
+    """
+    writer = (with_post_day(convert_statuses(lines)).writeStream.format("parquet")
+              .partitionBy("day")
               .option("path", run.output).option("checkpointLocation", run.checkpoint)
               .outputMode("append"))
     writer = (writer.trigger(processingTime=run.trigger_interval) if run.continuous
               else writer.trigger(availableNow=True))
     writer.start().awaitTermination()
-    return spark.read.schema(POST_SCHEMA).parquet(run.output)
+    return read_post_table(spark, run.output)
 
 
 def run_hashtag_store(spark: SparkSession, posts: DataFrame, store: HashtagStore, run: StreamRun
