@@ -5,8 +5,8 @@ after one trailing carriage return and any trailing empty fields are removed; it
 kept when at least three fields remain and the second (the two-letter code) is not
 empty.  The lookup pairs the second field with the third, exactly as written.
 
-The original lookup keeps repeated lines, so a code listed on two lines (for example
-under its bibliographic and terminology three-letter codes) counts each post twice.
+When repeated lines are kept, a code listed on two lines (for example under its
+bibliographic and terminology three-letter codes) counts each post twice.
 ``dedupe=True`` (the default) collapses repeated pairs; ``dedupe=False`` keeps them.
 """
 

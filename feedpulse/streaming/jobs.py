@@ -306,8 +306,8 @@ def run_processing_time_languages(spark: SparkSession, posts: DataFrame, pairs:
                                   run: StreamRun, size: str = "20 seconds") -> DataFrame:
     """Language counts per interval of wall-clock processing time, as posts are received.
 
-    This is the feed's original, non-repeatable batching: the window is the time the
-    micro-batch ran, not when the post was written.
+    This batching is not repeatable: the window is the time the micro-batch ran,
+    not when the post was written.
     """
     size_ms = duration_ms(size)
     lookup = small_side(pairs)
