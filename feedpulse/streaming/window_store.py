@@ -69,6 +69,8 @@ class WindowStore:
         self._snapshot_dir = self._folder("snapshot", partial_schema, "upto", by_day=True)
         self._snapshot_progress = self._folder("snapshot-progress", "max_pane bigint", "upto")
         self._snapshot: int | None | bool = False  # False: not looked up yet
+        # (version, largest pane up to it) of the last batch this object applied
+        self._running: tuple[int, int | None] | None = None
 
     def _folder(self, name: str, schema: str, key: str, by_day: bool = False) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.path}/{name}", schema, key, "bigint",
@@ -186,13 +188,17 @@ class WindowStore:
         stored = self._partials_dir.read(F.col("version") == version)
         stats = stored.agg(F.max("_pane").alias("top"),
                            F.collect_set("_day").alias("days")).first()
-        progress = self._progress()
-        before = (None if progress is None else
-                  progress.where(F.col("version") < version).agg(F.max("max_pane")).first()[0])
+        if self._running is not None and self._running[0] < version:
+            before = self._running[1]
+        else:  # first batch of this process, or a retried one: look it up
+            progress = self._progress()
+            before = (None if progress is None else
+                      progress.where(F.col("version") < version).agg(F.max("max_pane")).first()[0])
         seen = [p for p in (before, stats["top"]) if p is not None]
         current = max(seen) if seen else None
         self._progress_dir.write(
             self.spark.createDataFrame([(current,)], "max_pane bigint"), version)
+        self._running = (version, current)
         prev_mark, mark = self._mark(before), self._mark(current)
         emitted = self._emit(version, sorted(stats["days"]), prev_mark, mark, current)
         return self._write_results(emitted, version)
