@@ -65,7 +65,11 @@ def status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rejected_statuses(_lines(spark, data_dir, ["line_id", "source_file", "line"]))
+    """Write the lines ingest drops, with their first failed check, as a quarantine table."""
+    out = new_work_dir(spark, "quarantine")
+    rejected_statuses(_lines(spark, data_dir, ["line_id", "source_file", "line"])) \
+        .write.mode("errorifexists").parquet(out)
+    return spark.read.schema("line_id bigint, source_file string, reason string").parquet(out)
 
 
 def status_field_parse(spark: SparkSession, data_dir: str) -> DataFrame:
