@@ -87,11 +87,12 @@ def with_post_day(posts: DataFrame) -> DataFrame:
 def write_post_table(posts: DataFrame, path: str) -> None:
     """Write posts partitioned by creation day, for time-pruned reads.
 
-    Rows are sorted by day inside each task instead of being shuffled by day, so the
-    busiest day is still written by every task in parallel; a task writes one file
-    per day it holds.  ``path`` must not exist yet.
+    Rows are rebalanced by day before writing: adaptive execution splits the busiest
+    day over many tasks and merges sparse days (old posts arriving late) into few,
+    so neither one task nor a flood of small files carries the write.  ``path`` must
+    not exist yet.
     """
-    (with_post_day(posts).sortWithinPartitions("day")
+    (with_post_day(posts).hint("rebalance", "day")
      .write.mode("errorifexists").partitionBy("day").parquet(path))
 
 
