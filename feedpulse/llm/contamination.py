@@ -47,11 +47,15 @@ def _hashed(rows: DataFrame, gram: int, short: Sequence[int] = ()) -> DataFrame:
     return rows
 
 
+def _told_apart(length: int) -> Column:
+    return F.transform(f"grams_of_{length}", lambda x: F.xxhash64(F.lit(length), x))
+
+
 def _with_prints(rows: DataFrame, run: int, short: Sequence[int]) -> DataFrame:
     """Adds the kept hashes; those for items shorter than a window are told apart by length."""
     rows = _with_runs(rows, "grams", "minima", run, lambda x, y: F.least(x, y))
-    return rows.withColumn("prints", F.concat(F.array_distinct("minima"), *[
-        F.transform(f"grams_of_{n}", lambda x, n=n: F.xxhash64(F.lit(n), x)) for n in short]))
+    return rows.withColumn("prints", F.concat(
+        F.array_distinct("minima"), *[_told_apart(n) for n in short]))
 
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
@@ -69,10 +73,13 @@ def _print_places(gram: int, short: Sequence[int], window: int) -> Column:
     places = [F.transform("grams", lambda x, i: F.struct(
         x.alias("print"), F.greatest(i + 1 - (window - gram), F.lit(1)).alias("first"),
         F.least(i + 1, last).alias("last"), F.lit(window).alias("length")))]
-    places += [F.transform(f"grams_of_{n}", lambda x, i, n=n: F.struct(
-        F.xxhash64(F.lit(n), x).alias("print"), (i + 1).alias("first"), (i + 1).alias("last"),
-        F.lit(n).alias("length"))) for n in short]
-    return F.concat(*places)
+
+    def of_length(n: int) -> Column:
+        return F.transform(_told_apart(n), lambda x, i: F.struct(
+            x.alias("print"), (i + 1).alias("first"), (i + 1).alias("last"),
+            F.lit(n).alias("length")))
+
+    return F.concat(*places, *map(of_length, short))
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW,

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm.contamination import contamination
 from feedpulse.llm.licenses import scan_licenses
+from feedpulse.llm.line_dedup import without_repeated_chunks
+from feedpulse.llm.secret_scan import KINDS, scan_secrets
+from feedpulse.llm.url_templates import judge_urls
 from feedpulse.sources.tables import read_table
 
 
@@ -36,3 +39,32 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         joined(phrase_labels).alias("base_labels"), joined(labels).alias("labels"),
         sure.alias("score"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that a document with a smaller id has too."""
+    return without_repeated_chunks(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of credentials and random-looking strings in every document."""
+    found = scan_secrets(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    kinds = F.array(*[F.lit(k) for k in KINDS])
+
+    def listed(spans):
+        return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(
+            ":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    def number_of(kind):
+        return F.size(F.filter("known", lambda s: s["kind"] == KINDS.index(kind))) \
+            .cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number_of, KINDS[:3]),
+                        F.sha2(listed("known"), 256).alias("base_sha256"),
+                        listed(F.concat("known", "random")).alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block for every page, by rule or else by the page's path template."""
+    return judge_urls(read_table(spark, data_dir, "pages", ["page_id", "url"])) \
+        .select("page_id", "host", "path", "rule", "verdict", "template", "blocked_share")
