@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.llm.byte_bpe import encoder, read_ranks, token_count
 from feedpulse.llm.contamination import contamination
 from feedpulse.llm.licenses import scan_licenses
 from feedpulse.llm.line_dedup import without_repeated_chunks
 from feedpulse.llm.secret_scan import KINDS, scan_secrets
+from feedpulse.llm.shingle_join import linked_documents
+from feedpulse.llm.toxicity import fit_toxicity, score_toxicity
 from feedpulse.llm.url_templates import judge_urls
 from feedpulse.sources.tables import read_table
 
@@ -68,3 +73,33 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block for every page, by rule or else by the page's path template."""
     return judge_urls(read_table(spark, data_dir, "pages", ["page_id", "url"])) \
         .select("page_id", "host", "path", "rule", "verdict", "template", "blocked_share")
+
+
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near copies of every document, by overlap of four-word shingles."""
+    return linked_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def byte_bpe_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text they decode to."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encode, decode = encoder(spark, ranks)
+    ids = read_table(spark, data_dir, "documents", ["doc_id", "text"]) \
+        .select("doc_id", encode("text").alias("ids"))
+    return ids.select("doc_id", token_count(F.col("ids")).alias("n_tokens"),
+                      F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+
+
+def held_out() -> Column:
+    """One document in five, by id, whose label no model is fitted on."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model fitted without the held-out labels."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"])
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out())))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
