@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm.byte_bpe import encoder, read_ranks, token_count
 from feedpulse.llm.contamination import contamination
+from feedpulse.llm.lattice_dedup import linked_vectors
 from feedpulse.llm.licenses import scan_licenses
 from feedpulse.llm.line_dedup import without_repeated_chunks
 from feedpulse.llm.secret_scan import KINDS, scan_secrets
@@ -103,3 +104,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out())))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near copies of every embedding among those with its label."""
+    found = linked_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

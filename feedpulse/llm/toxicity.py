@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Labelled documents of each class used for fitting, at most.
-SAMPLE = 4000
+SAMPLE = 10_000
 DICTIONARY_BYTES = 4096
 # Words whose window lengths a task remembers.
 REMEMBERED = 300_000
-_WORD = re.compile(r"[^\W\d_]+")
+# Shorter words are too short for a difference in length to tell anything.
+_WORD = re.compile(r"[^\W\d_]{4,}")
 
 
 def _window(word: str) -> bytes:
@@ -46,20 +47,25 @@ def dictionary(words: Iterable[str], size: int = DICTIONARY_BYTES) -> bytes:
 class ToxicityModel:
     toxic: bytes
     ordinary: bytes
-    threshold: float = 0.45
+    threshold: float = 0.8
     steepness: float = 25.0
 
     def gains(self) -> Iterator[float]:
-        """Coroutine: gets a text, gives the mean gain of its two best words."""
+        """Coroutine: gets a text, gives the mean gain of its two best words.
+
+        The gain of a word is the part of its compressed length that the toxic dictionary
+        saves, 1 for a word that stands in it whole.
+        """
         def compressor(content: bytes) -> zstandard.ZstdCompressor:
             return zstandard.ZstdCompressor(
                 dict_data=zstandard.ZstdCompressionDict(
                     content, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
                 compression_params=zstandard.ZstdCompressionParameters.from_level(
-                    1, min_match=3, write_content_size=False, write_dict_id=False,
+                    6, min_match=3, write_content_size=False, write_dict_id=False,
                     format=zstandard.FORMAT_ZSTD1_MAGICLESS))
 
         toxic, ordinary, seen = compressor(self.toxic), compressor(self.ordinary), {}
+        whole = len(toxic.compress(b" %s " % self.toxic.split(b"  ")[-1].strip()))
         gain = 0.0
         while True:
             text = yield gain
@@ -68,7 +74,8 @@ class ToxicityModel:
                 value = seen.get(word)
                 if value is None:
                     window = _window(word)
-                    value = (len(ordinary.compress(window)) - len(toxic.compress(window))) / len(window)
+                    length = len(ordinary.compress(window))
+                    value = (length - len(toxic.compress(window))) / max(length - whole, 1)
                     if len(seen) >= REMEMBERED:
                         seen.clear()
                     seen[word] = value
@@ -76,9 +83,6 @@ class ToxicityModel:
                     best = sorted((value, best[0]), reverse=True)
             gain = sum(best) / 2
 
-    def score(self, gain):
-        return 1 / (1 + np.exp(-self.steepness * (gain - self.threshold)))
-
 
 def _with_gain(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.pandas_udf("double")
@@ -110,7 +114,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
         return ToxicityModel(b" " * 8, b" " * 8)
     words = (
         fitted.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(
-            F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))).alias("word"))
+            F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))).alias("word"))
         .groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("t"),
                              F.count_if(F.col("toxic") == 0).alias("o")))
     share = (F.col("t") + F.col("o")) / (n_toxic + n_other)
@@ -125,10 +129,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     checked = _with_gain(rows.where("NOT fits"), model).select("toxic", "gain").toPandas()
     if checked["toxic"].nunique() < 2:
         return model
-    thresholds = np.arange(0.1, 0.9, 0.01)
+    thresholds = np.arange(0.1, 1.0, 0.01)
     toxic, other = (checked.loc[checked["toxic"] == k, "gain"].to_numpy() for k in (1, 0))
-    right = np.array([(toxic >= t).mean() + (other < t).mean() for t in thresholds])
-    best = thresholds[right >= right.max() - 1e-9]
+    # Most documents are clean, so a clean one lost weighs as much as two toxic ones kept.
+    wrong = np.array([(toxic < t).mean() + 2 * (other >= t).mean() for t in thresholds])
+    best = thresholds[wrong <= wrong.min() + 1e-9]
     return ToxicityModel(model.toxic, model.ordinary, float(best.mean()))
 
 
