@@ -93,7 +93,9 @@ def without_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> Data
                         .withColumn("text", F.when(changed, F.col("text"))))
     kept: Column = F.array_join(F.filter(
         "chunks", lambda x, i: ~F.array_contains("chunks_to_remove", i)), "")
-    return (rows.withColumn("text", F.when(changed, kept).otherwise(F.col("whole")))
-            .withColumn("removed_chars", F.coalesce(
-                F.char_length("whole") - F.char_length("text"), F.lit(0)).cast("bigint"))
-            .drop("chunks", "chunks_to_remove", "whole"))
+    # Stored, so that a filter on the new text doesn't cut every text again for each condition.
+    return saved(
+        rows.withColumn("text", F.when(changed, kept).otherwise(F.col("whole")))
+        .withColumn("removed_chars", F.coalesce(
+            F.char_length("whole") - F.char_length("text"), F.lit(0)).cast("bigint"))
+        .drop("chunks", "chunks_to_remove", "whole"), "cut-documents")
