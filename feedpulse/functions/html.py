@@ -2,8 +2,9 @@
 
 Order matters:
 
-1. comments, then script and style elements with their contents, are removed;
-2. block-level elements and ``<br>`` become a space, any other tag disappears, so
+1. one pass from left to right removes comments, and script and style elements with their
+   contents;
+2. in the same pass, block-level elements and ``<br>`` become a space, any other tag disappears, so
    ``#<span>news</span>`` reads ``#news``;
 3. character references are decoded once (``&amp;amp;`` reads ``&amp;``);
 4. every run of white space, no-break space included, becomes one space; ends trimmed.
@@ -19,13 +20,18 @@ import html.entities
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Attribute text of a tag: anything but '>' outside quotes; a quote left open runs to the end.
-_ATTRS = r"""(?:[^>"']|"[^"]*(?:"|\z)|'[^']*(?:'|\z))*"""
+# The rest of a tag after its name.  A quote delimits a value only right after '='; a quoted
+# value may hold '>', and one left open runs to the end.  Possessive, so a long text after a
+# stray '<' needs neither stack nor backtracking.
+_ATTRS = r"""(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\z)|'[^']*+(?:'|\z))?+)*+"""
 _TAG_END = r"(?:>|\z)"
+_NAME_END = r"(?=[\s/>]|\z)"
 
-_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
-_SCRIPT_OR_STYLE = r"(?is)<(script|style)\b" + _ATTRS + _TAG_END + r".*?(?:</\1\s*>|\z)"
-_DECLARATION = r"(?s)<[!?][^>]*" + _TAG_END
+_COMMENT = r"<!--.*?(?:-->|\z)"
+_SCRIPT_OR_STYLE = (r"<(script|style)" + _NAME_END + _ATTRS + _TAG_END
+                    + r".*?(?:</\1" + _NAME_END + r"[^>]*+" + _TAG_END + r"|\z)")
+_DECLARATION = r"<[!?][^>]*+" + _TAG_END
+_TAG = r"</?[a-z][^\s/>]*+" + _ATTRS + _TAG_END
 
 # Elements that start a new block of text in a browser (HTML block-level and table
 # elements, list items, headings) plus the line break.
@@ -37,14 +43,16 @@ BLOCK_ELEMENTS = (
     "title tr ul"
 ).split()
 
-_BLOCK_TAG = r"(?i)</?(?:" + "|".join(BLOCK_ELEMENTS) + r")\b" + _ATTRS + _TAG_END
-_ANY_TAG = r"</?[A-Za-z][^\s/>\"']*" + _ATTRS + _TAG_END
+_BLOCK_TAG = r"(?i)\A</?(?:" + "|".join(BLOCK_ELEMENTS) + ")" + _NAME_END
+# Pieces of a page from left to right; whatever starts first decides how the rest reads.
+_PIECE = "(?is)" + "|".join([_COMMENT, _SCRIPT_OR_STYLE, _DECLARATION, _TAG, "[^<]++", "<"])
 
-# A character reference: decimal, hexadecimal or named, always closed by ';'.
-_REFERENCE = r"&(?:#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,8}|[A-Za-z][A-Za-z0-9]{0,40});"
-# Tokens that rebuild the text when joined: a whole reference, a run without '&',
-# or a lone '&'.  Each reference thus becomes a token of its own.
-_TOKEN = _REFERENCE + "|[^&]+|&"
+# References that are read without a closing ';' too, longest first.
+_OPEN_NAMES = sorted((n for n in html.entities.html5 if not n.endswith(";")), key=len, reverse=True)
+_OPEN_REFERENCE = r"\A&(?:" + "|".join(_OPEN_NAMES) + ")"
+_REFERENCE = r"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+;?)"
+# Tokens that rebuild the text when joined: a reference, a run without '&', or a lone '&'.
+_TOKEN = _REFERENCE + "|[^&]++|&"
 
 _WHITESPACE = r"[ \t\r\n\f\u00a0]+"
 
@@ -52,11 +60,10 @@ _named_references: Column | None = None
 
 
 def _named_reference_map() -> Column:
-    """Map literal from '&name;' to its text, for every HTML5 named reference with ';'."""
+    """Map literal from '&name;' or '&name' to its text, for every HTML5 named reference."""
     global _named_references
     if _named_references is None:
-        pairs = sorted((f"&{name}", text) for name, text in html.entities.html5.items()
-                       if name.endswith(";"))
+        pairs = sorted((f"&{name}", text) for name, text in html.entities.html5.items())
         _named_references = F.create_map(*[F.lit(x) for pair in pairs for x in pair])
     return _named_references
 
@@ -68,36 +75,56 @@ def _code_point_text(code: Column) -> Column:
     return F.when(valid, F.decode(utf32, "UTF-32")).otherwise(F.lit("\ufffd"))
 
 
+def _number(digits: Column) -> Column:
+    """Value of hexadecimal digits; 0 (no character) if there are too many."""
+    short = F.regexp_replace(digits, "^0+(?=.)", "")
+    return F.when(F.length(short) <= 8, F.conv(short, 16, 10).cast("bigint")).otherwise(F.lit(0))
+
+
+def _decode_name(token: Column) -> Column:
+    """A known name, or else the longest known name that the token starts with."""
+    start = F.regexp_extract(token, _OPEN_REFERENCE, 0)
+    names = _named_reference_map()
+    return F.coalesce(
+        F.try_element_at(names, token),
+        F.when(start != "", F.concat(F.try_element_at(names, start),
+                                     F.substring(token, F.length(start) + 1, F.length(token)))),
+        token)
+
+
 def _decode_token(token: Column) -> Column:
-    """A token that is a whole character reference becomes its text; others stay."""
-    digits = F.regexp_extract(token, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
-    return (
-        F.when(~token.startswith("&"), token)
-        .when(token.rlike(r"^&#[0-9]+;$"), _code_point_text(digits.try_cast("bigint")))
-        .when(token.rlike(r"^&#[xX][0-9a-fA-F]+;$"),
-              _code_point_text(F.conv(digits, 16, 10).try_cast("bigint")))
-        .otherwise(F.coalesce(F.try_element_at(_named_reference_map(), token), token))
-    )
+    """A token that is a character reference becomes its text; others stay."""
+    digits = F.regexp_extract(token, r"^&#[xX]?([0-9a-fA-F]+);?$", 1)
+    common = F.when(token == "&amp;", "&").when(token == "&lt;", "<").when(token == "&gt;", ">") \
+        .when(token == "&quot;", '"').when(token == "&#39;", "'").when(token == "&nbsp;", "\u00a0")
+    return F.when(~token.startswith("&") | (token == "&"), token).otherwise(F.coalesce(
+        common,
+        F.when(token.rlike(r"^&#[0-9]"),
+               _code_point_text(F.coalesce(digits.try_cast("bigint"), F.lit(0))))
+        .when(token.rlike(r"^&#[xX]"), _code_point_text(_number(digits)))
+        .otherwise(_decode_name(token))))
 
 
 def decode_references(text: Column) -> Column:
     """Decode named and numeric character references exactly once.
 
-    The text is cut into tokens, every reference a token of its own; each token is
-    looked up on its own and the tokens are joined again.  ``text`` is referenced once, so the
-    expression that produced it is evaluated once.
+    The text is cut into tokens, every reference a token of its own; each token is looked
+    up on its own and the tokens are joined again.  Texts without '&' stay as they are.
     """
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return F.array_join(F.transform(tokens, _decode_token), "")
+    def decoded(t: Column) -> Column:
+        tokens = F.regexp_extract_all(t, F.lit(_TOKEN), 0)
+        return F.when(F.contains(t, F.lit("&")),
+                      F.array_join(F.transform(tokens, _decode_token), "")).otherwise(t)
+    # The one-element array keeps the expression behind ``text`` from running twice.
+    return F.transform(F.array(text), decoded)[0]
 
 
 def strip_markup(text: Column) -> Column:
-    """Remove comments, scripts, styles and tags; block tags leave a space."""
-    out = F.regexp_replace(text, _COMMENT, "")
-    out = F.regexp_replace(out, _SCRIPT_OR_STYLE, " ")
-    out = F.regexp_replace(out, _DECLARATION, "")
-    out = F.regexp_replace(out, _BLOCK_TAG, " ")
-    return F.regexp_replace(out, _ANY_TAG, "")
+    """Remove comments, scripts, styles and tags in one pass; block tags leave a space."""
+    def visible(piece: Column) -> Column:
+        return F.when(~piece.startswith("<") | (piece == "<"), piece) \
+            .when(piece.rlike(_BLOCK_TAG), " ").otherwise("")
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), visible), "")
 
 
 def collapse_whitespace(text: Column) -> Column:

@@ -6,14 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign followed by ASCII digits only: no spaces, no decimal point.
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 
 # ISO-8601 local date-time with optional seconds and up to nine fraction digits,
 # followed by a mandatory zone: 'Z' or a +hh:mm offset.
 _INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX"
 
 # A trailing region name such as "[Europe/Paris]" after the offset.
-_REGION_SUFFIX = r"\[[^\]]*\]$"
+_REGION_SUFFIX = r"\[[^\]]+\]\z"
+
+# What the date-time parser would accept too loosely: a fraction needs seconds before it.
+_INSTANT_SHAPE = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?"
+                  r"(?:Z|[+-][0-9]{2}:[0-9]{2})\z")
 
 
 def strict_long(text: Column) -> Column:
@@ -42,4 +46,5 @@ def iso_instant_ms(text: Column) -> Column:
     impossible calendar date gives null.
     """
     stripped = F.regexp_replace(text, _REGION_SUFFIX, "")
-    return F.unix_millis(F.try_to_timestamp(stripped, F.lit(_INSTANT_PATTERN)))
+    return F.when(stripped.rlike(_INSTANT_SHAPE),
+                  F.unix_millis(F.try_to_timestamp(stripped, F.lit(_INSTANT_PATTERN))))

@@ -26,6 +26,9 @@ from feedpulse.operators.hashtags import hashtag_occurrences, hashtag_totals, so
 from feedpulse.schemas import HASHTAG_TOTALS_SCHEMA
 from feedpulse.sources.versioned import VersionedFolder
 
+# A snapshot keeps the ids that were applied apart from the original list, so that a
+# lower id applied later still takes its ascending place.
+_SNAPSHOT_SCHEMA = HASHTAG_TOTALS_SCHEMA + ", new_ids array<bigint>"
 _DELTA_SCHEMA = HASHTAG_TOTALS_SCHEMA + ", delta string"
 
 
@@ -46,7 +49,7 @@ class HashtagStore:
         self.path = path.rstrip("/")
         self._deltas_dir = VersionedFolder(spark, f"{self.path}/deltas", HASHTAG_TOTALS_SCHEMA,
                                            "delta", "string")
-        self._snapshots = VersionedFolder(spark, f"{self.path}/snapshots", HASHTAG_TOTALS_SCHEMA,
+        self._snapshots = VersionedFolder(spark, f"{self.path}/snapshots", _SNAPSHOT_SCHEMA,
                                           "generation", "bigint")
         self._folded_dir = VersionedFolder(spark, f"{self.path}/folded", "delta string",
                                            "generation", "bigint")
@@ -57,6 +60,15 @@ class HashtagStore:
     def base_path(self) -> str:
         return f"{self.path}/base"
 
+    def exists(self) -> bool:
+        try:
+            self._base()
+            return True
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return False
+            raise
+
     def create(self, initial: DataFrame | None = None) -> "HashtagStore":
         """Write the starting totals; refuses to write over an existing store."""
         rows = initial if initial is not None else self.spark.createDataFrame([], HASHTAG_TOTALS_SCHEMA)
@@ -81,7 +93,8 @@ class HashtagStore:
 
     def _base(self, generation: int | None = None) -> DataFrame:
         if generation is None:
-            return self.spark.read.schema(HASHTAG_TOTALS_SCHEMA).parquet(self.base_path)
+            return self.spark.read.schema(HASHTAG_TOTALS_SCHEMA).parquet(self.base_path) \
+                .withColumn("new_ids", F.array().cast("array<bigint>"))
         return self._snapshots.read(F.col("generation") == generation).drop("generation")
 
     def _folded(self, generation: int | None) -> DataFrame:
@@ -127,15 +140,18 @@ class HashtagStore:
 
     def read(self) -> DataFrame:
         """The full store: ``hashtag, lang, counter, post_ids``."""
-        return self._merge(*self._current())
+        return self._merge(*self._current()).select(
+            "hashtag", "lang", "counter", F.concat("post_ids", "new_ids").alias("post_ids"))
 
     @staticmethod
     def _merge(base: DataFrame, deltas: DataFrame) -> DataFrame:
-        """Stored totals plus deltas; new ids are merged per id range bucket and appended."""
-        new_ids = deltas.select("hashtag", "lang", F.explode("post_ids").alias("post_id"))
+        """Stored totals plus deltas: the original id list, and all applied ids ascending."""
+        new_ids = deltas.select("hashtag", "lang", F.explode("post_ids").alias("post_id")) \
+            .unionByName(base.select("hashtag", "lang", F.explode("new_ids").alias("post_id")))
         new = sorted_id_lists(new_ids, ["hashtag", "lang"])
         no_ids = F.lit(None).cast("array<bigint>")
-        parts = base.select("hashtag", "lang", "counter", F.col("post_ids").alias("_old"),
+        original = (F.col("counter") - F.size("new_ids")).alias("counter")
+        parts = base.select("hashtag", "lang", original, F.col("post_ids").alias("_old"),
                             no_ids.alias("_new")).unionByName(
             new.select("hashtag", "lang", "counter", no_ids.alias("_old"),
                        F.col("post_ids").alias("_new")))
@@ -144,7 +160,7 @@ class HashtagStore:
             F.flatten(F.collect_list("_old")).alias("_old"),
             F.flatten(F.collect_list("_new")).alias("_new"))
         return merged.select("hashtag", "lang", "counter",
-                             F.concat("_old", "_new").alias("post_ids"))
+                             F.col("_old").alias("post_ids"), F.col("_new").alias("new_ids"))
 
     def stream_delta_ids(self) -> DataFrame:
         keys = self._deltas_dir.keys()

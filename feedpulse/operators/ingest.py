@@ -24,13 +24,20 @@ REJECT_REASONS = ("bad_json", "bad_id", "no_account", "bad_account_id", "no_cont
                   "no_tags", "null_tag", "bad_created_at")
 
 
+def _is_one_object(line: Column) -> Column:
+    """The line is one JSON object with nothing after it (a parser stops at its end)."""
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    return F.json_object_keys(line).isNotNull() & F.coalesce(alone, F.lit(False)) \
+        & line.rlike(r"\}\s*\z")
+
+
 def parse_status_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the parsed status ``_s``, the object test and the strict scalar fields."""
     line = F.col(line_col)
     # The parsed status comes out of a one-element generator: filters on its fields
     # are then not pushed below it, so each line is parsed once, not once per check.
     parsed = lines.select(
-        "*", F.json_object_keys(line).isNotNull().alias("_is_object"),
+        "*", _is_one_object(line).alias("_is_object"),
         F.explode(F.array(F.from_json(line, STATUS_SCHEMA))).alias("_s"))
     s = F.col("_s")
     return parsed.withColumns({

@@ -19,12 +19,12 @@ from feedpulse.operators.joins import join_small
 
 
 def _without_cr(line: Column) -> Column:
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _fields(line: Column) -> Column:
     """Tab-separated fields with trailing empty fields removed (an empty line has none)."""
-    trimmed = F.regexp_replace(line, r"\t+$", "")
+    trimmed = F.regexp_replace(line, r"\t+\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "\t"))
 
 

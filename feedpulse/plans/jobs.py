@@ -87,9 +87,13 @@ def user_ranking_job(spark: SparkSession, feed_dir: str, language_file: str, cod
 
 def hashtag_writer_job(spark: SparkSession, feed_dir: str, store_path: str, run: StreamRun,
                        initial: DataFrame | None = None) -> DataFrame:
-    """Stream the feed into the store at ``store_path``, creating it from ``initial`` if new."""
+    """Stream the feed into the store at ``store_path``.
+
+    A new store starts from ``initial``, or empty; an existing one goes on as it is, so a
+    stopped job is restarted with the same arguments.
+    """
     store = HashtagStore(spark, store_path)
-    if initial is not None:
+    if not store.exists():
         store.create(initial)
     posts = streams.stream_converted_feed(spark, feed_dir, run)
     return streams.run_hashtag_store(spark, posts, store, run)

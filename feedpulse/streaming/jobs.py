@@ -86,9 +86,15 @@ def run_stream(stream: DataFrame, handler: BatchHandler, run: StreamRun, name: s
 
 
 def _show(rows: DataFrame, order: Sequence[str], run: StreamRun, title: str) -> None:
+    """Print the first rows of every window, one partition at a time."""
     if run.print_rows:
+        in_window = Window.partitionBy("window_start_ms").orderBy(*order)
+        shown = rows.withColumn("_row", F.row_number().over(in_window)) \
+            .where(F.col("_row") <= run.print_rows).drop("_row")
         print(f"-- {title}")
-        rows.orderBy(*order).show(run.print_rows, truncate=False)
+        print(" | ".join(rows.columns))
+        for row in shown.orderBy(*order).toLocalIterator():
+            print(" | ".join(map(str, row)))
 
 
 # -- windowed rankings -------------------------------------------------------------

@@ -13,10 +13,10 @@ def _one(spark, expr, values, ddl="v string"):
 
 def test_strict_long(spark):
     values = ["+12", "-3", "110000000000000001", "", " 12 ", "1.5", "9223372036854775808",
-              "9223372036854775807", "-9223372036854775808", None, "12a"]
+              "9223372036854775807", "-9223372036854775808", None, "12a", "12\n"]
     assert _one(spark, strict_long, values) == [
         12, -3, 110000000000000001, None, None, None, None,
-        9223372036854775807, -9223372036854775808, None, None]
+        9223372036854775807, -9223372036854775808, None, None, None]
 
 
 def test_iso_instant(spark):
@@ -29,6 +29,11 @@ def test_iso_instant(spark):
     assert got == [brute.instant_ms(v) for v in values]
 
 
+def test_iso_instant_shape(spark):
+    values = ["2024-01-01T00:00.5Z", "2024-01-01T00:00:01Z[]", "2024-01-01T00:00:01Z\n"]
+    assert _one(spark, iso_instant_ms, values) == [None] * 3
+
+
 def test_html_cases(spark):
     cases = {
         "<p>a</p><p>b<br>c</p>": "a b c",
@@ -43,7 +48,16 @@ def test_html_cases(spark):
         "<div>open <b>tag": "open tag",
         "x <!-- never closed": "x",
         "<style>p{}</style><title>T</title>body": "T body",
-        "&bogus; &amp": "&bogus; &amp",
+        "&bogus; &amp": "&bogus; &",
+        "<h1>and&amp</h1>": "and&",
+        "&#000000000065;&notit;": "A¬it;",
+        '<script>var a="<!--";</script><p>visible</p>': "visible",
+        '<a title="<!--">k</a> tail': "k tail",
+        "<style-guide>keep</style-guide> rest": "keep rest",
+        "a<p-tag>b": "ab",
+        "<p class=it's>hello</p><p>more</p>": "hello more",
+        "a<script>x</script>b": "ab",
+        "<p>if a <b then " + "x " * 50_000: "if a",
     }
     got = _one(spark, html_to_text, list(cases) + [None])
     assert got == list(cases.values()) + [None]

@@ -98,3 +98,17 @@ def test_compaction_keeps_totals(spark):
     assert got == _as_dict(hashtag_totals(hashtag_occurrences(posts)))
     counters = {(r.hashtag, r.lang): r.counter for r in store.counters().collect()}
     assert counters == {k: v[0] for k, v in got.items()}
+
+
+def test_ids_stay_ascending_through_compaction(spark):
+    store = HashtagStore(spark, new_work_dir(spark, "test-fold")).create(
+        spark.createDataFrame([("t", "en", 2, [8, 7])],
+                              "hashtag string, lang string, counter bigint, post_ids array<bigint>"))
+    for i, post_id in enumerate((10, 3, 5)):
+        store.apply_posts(spark.createDataFrame(
+            [(post_id, 1, "en", ["t"])],
+            "post_id bigint, user_id bigint, lang string, hashtags array<string>"), f"b{i}")
+        store.compact()
+    row = store.read().first()
+    assert (row["counter"], row["post_ids"]) == (5, [8, 7, 3, 5, 10])
+    assert store.counters().first()["counter"] == 5

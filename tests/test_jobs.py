@@ -2,6 +2,7 @@
 
 import pytest
 
+from feedpulse.operators.hashtag_store import HashtagStore
 from feedpulse.operators.languages import language_pairs
 from feedpulse.plans import jobs
 from feedpulse.session import new_work_dir
@@ -46,3 +47,27 @@ def test_command_line_reader(spark, capsys):
     assert '"hashTag":"news"' in capsys.readouterr().out
     with pytest.raises(SystemExit):
         jobs.main(["hashtag-reader", "--output", "x"])
+
+
+def test_every_closed_window_is_printed(spark, capsys):
+    rows = spark.createDataFrame([(w * 1000, n, f"name{w}-{n}") for w in range(4) for n in range(5)],
+                                 "window_start_ms bigint, rank int, name string")
+    streams._show(rows, ["window_start_ms", "rank"], StreamRun("", "", print_rows=2), "windows")
+    printed = capsys.readouterr().out.splitlines()[2:]
+    assert printed == [f"{w * 1000} | {n} | name{w}-{n}" for w in range(4) for n in range(2)]
+
+
+def test_hashtag_writer_restarts_with_the_same_arguments(spark):
+    # A made-up status for the test.
+    status = ('{"id":"%d","created_at":"2026-03-14T09:00:00Z","content":"x","language":"en",'
+              '"account":{"id":"1","display_name":"a"},"tags":[{"name":"news"}]}')
+    initial = spark.createDataFrame([("news", "en", 1, [9])],
+                                    "hashtag string, lang string, counter bigint, post_ids array<bigint>")
+    for start, first in ((None, []), (initial, [9])):
+        base = new_work_dir(spark, "test-writer")
+        run = StreamRun(f"{base}/ck", f"{base}/out")
+        for ids in ([5], [3]):
+            spark.createDataFrame([(status % i,) for i in ids], "value string") \
+                .write.mode("append").text(f"{base}/feed")
+            jobs.hashtag_writer_job(spark, f"{base}/feed", f"{base}/store", run, start)
+        assert HashtagStore(spark, f"{base}/store").read().first()["post_ids"] == [*first, 3, 5]
