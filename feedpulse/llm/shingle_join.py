@@ -4,8 +4,8 @@ Equal sets are one class from the start.  A first step finds blocks: the shingle
 of a class are cut into more ranges than two linked sets can have differences, so linked
 sets agree in a whole range, and classes that share the content of a range belong to one
 block.  Within a block, the sparse matrix of documents by shingles is multiplied with its
-transpose, which counts the overlaps; pairs whose sizes alone rule a link out are skipped.
-Large blocks are multiplied in tiles.
+transpose, which counts the overlaps; pairs below the bound that their sizes give are
+discarded.  Large blocks are multiplied in tiles.
 """
 
 from __future__ import annotations
@@ -103,51 +103,51 @@ def _features(percent: int):
     return run
 
 
-def overlap_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each set, the positions of the later ones (by size) that it links with."""
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    sizes = np.array([len(sets[i]) for i in order])
-    columns = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)[1]
-    rows = np.repeat(np.arange(len(order)), sizes)
+def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs of positions of linked sets that join the same groups as all links do.
+
+    A row of the product holds the overlaps of one set with all others; those below the
+    bound that the two sizes give are discarded.  A pair needs the row of one side only, so
+    once every set outside the largest group has had its row, no link between groups is left.
+    """
+    sizes = np.array([len(x) for x in sets])
+    columns = np.unique(np.concatenate(sets), return_inverse=True)[1]
     by_column = np.argsort(columns, kind="stable")
-    documents = rows[by_column]
+    documents = np.repeat(np.arange(len(sets)), sizes)[by_column]
     firsts = np.searchsorted(columns[by_column], np.arange(columns.max() + 2))
     ends = np.cumsum(sizes)
-    for i in range(len(order)):
-        last = int(np.searchsorted(sizes, sizes[i] * 100 // percent, "right"))
-        if last <= i + 1:
-            continue
-        own = columns[ends[i] - sizes[i]:ends[i]]
-        lengths = firsts[own + 1] - firsts[own]
-        places = np.repeat(firsts[own] - np.cumsum(lengths) + lengths, lengths) \
-            + np.arange(lengths.sum())
-        overlap = np.bincount(documents[places], minlength=len(order))[i + 1:last]
-        union = sizes[i] + sizes[i + 1:last] - overlap
-        linked = np.flatnonzero(100 * overlap >= percent * union) + i + 1
-        if len(linked):
-            yield order[i], np.array([order[j] for j in linked])
+
+    links, group, members = [], np.arange(len(sets)), np.ones(len(sets), np.int64)
+    largest, waiting = 0, list(range(len(sets)))
+    while any(group[i] != largest for i in waiting):
+        later = []
+        for i in waiting:
+            if group[i] == largest:
+                later.append(i)
+                continue
+            own = columns[ends[i] - sizes[i]:ends[i]]
+            lengths = firsts[own + 1] - firsts[own]
+            places = np.repeat(firsts[own] - np.cumsum(lengths) + lengths, lengths) \
+                + np.arange(lengths.sum())
+            overlap = np.bincount(documents[places], minlength=len(sets))
+            linked = np.flatnonzero((100 + percent) * overlap >= percent * (sizes + sizes[i]))
+            joined, first = np.unique(group[linked], return_index=True)
+            links += [(i, int(linked[k])) for g, k in zip(joined, first) if g != group[i]]
+            if len(joined) > 1:
+                to = joined[members[joined].argmax()]
+                members[to] = members[joined].sum()
+                group[np.isin(group, joined)] = to
+                largest = to if members[to] > members[largest] else largest
+        waiting = later
+    return links
 
 
 def _link_tile(percent: int):
     def run(tile: pd.DataFrame) -> pd.DataFrame:
-        """A spanning forest of the links among the documents of one tile."""
-        ids, root = tile["doc_id"].to_numpy(), list(range(len(tile)))
-
-        def top(i: int) -> int:
-            while root[i] != i:
-                root[i] = root[root[i]]
-                i = root[i]
-            return i
-
-        out = []
-        if len(tile) > 1:
-            for i, others in overlap_links([shingle_set(t) for t in tile["text"]], percent):
-                for j in others:
-                    a, b = top(i), top(int(j))
-                    if a != b:
-                        root[a] = b
-                        out.append((ids[i], ids[j]))
-        return pd.DataFrame(out, columns=["a", "b"]).astype("int64")
+        """Links that join the groups among the documents of one tile."""
+        ids = tile["doc_id"].to_numpy()
+        links = spanning_links([shingle_set(t) for t in tile["text"]], percent)
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in links], columns=["a", "b"]).astype("int64")
     return run
 
 
