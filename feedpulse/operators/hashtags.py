@@ -110,6 +110,8 @@ def store_problems(store: DataFrame) -> DataFrame:
     problem = (F.when(F.count(F.lit(1)).over(per_key) > 1, F.lit("dup_key"))
                .when((F.col("hashtag") == "") | (F.col("lang") == ""), F.lit("empty_key"))
                .when(F.col("counter") < 1, F.lit("bad_counter"))
-               .when(F.col("counter") != F.size("post_ids"), F.lit("length_mismatch")))
-    return (store.withColumn("problem", problem).where(F.col("problem").isNotNull())
+               .when(F.col("counter") != F.col("n_ids"), F.lit("length_mismatch")))
+    # Only the length of an id list is shuffled, never the list.
+    rows = store.select("hashtag", "lang", "counter", F.size("post_ids").alias("n_ids"))
+    return (rows.withColumn("problem", problem).where(F.col("problem").isNotNull())
             .select("hashtag", "lang", "problem"))

@@ -70,7 +70,9 @@ def approx_top_pairs(occurrences: DataFrame, support: float = 0.01, error: float
     summaries = (occurrences.select("hashtag", "lang")
                  .mapInPandas(_summarize(counters), SUMMARY_SCHEMA))
     merged = summaries.groupBy("hashtag", "lang").agg(F.sum("est").alias("est"))
-    total = merged.where(F.col("hashtag").isNull()).select(F.sum("est")).scalar()
+    # Neither condition can move below the aggregation, so both readers share one shuffle of
+    # the summaries and the posts are summarised once.
+    total = merged.select(F.sum(F.when(F.col("hashtag").isNull(), F.col("est")))).scalar()
     threshold = (F.lit(support) - F.lit(1.0 / (counters + 1))) * total
-    return (merged.where(F.col("hashtag").isNotNull() & (F.col("est") >= threshold))
+    return (merged.where(F.when(F.col("hashtag").isNotNull(), F.col("est")) >= threshold)
             .select("hashtag", "lang", F.col("est").cast("bigint").alias("est_counter")))
