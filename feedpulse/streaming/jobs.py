@@ -189,11 +189,15 @@ def preview_partials(batch: DataFrame, size_ms: int, k: int) -> DataFrame:
 
 @dataclass
 class Grain:
-    """One windowed output of a stream: a name, a store, and how a batch feeds it."""
+    """One windowed output of a stream: a name, a store, and how a batch feeds it.
+
+    ``columns`` names the post columns that ``partials`` reads; empty stands for all.
+    """
     name: str
     store: WindowStore
     partials: Callable[[DataFrame], DataFrame]
     order: Sequence[str]
+    columns: Sequence[str] = ()
 
 
 def run_windowed(spark: SparkSession, stream: DataFrame, grains: Sequence[Grain], run: StreamRun,
@@ -201,7 +205,8 @@ def run_windowed(spark: SparkSession, stream: DataFrame, grains: Sequence[Grain]
     """Feed every grain from each micro-batch of one source; drain at the end of input."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         if len(grains) > 1:
-            batch = batch.persist()
+            needed = {c for grain in grains for c in grain.columns or batch.columns}
+            batch = batch.select(*sorted(needed)).persist()
         try:
             for grain in grains:
                 emitted = grain.store.add_batch(grain.partials(batch), batch_id)
@@ -229,7 +234,7 @@ def language_grain(spark: SparkSession, run: StreamRun, pairs: DataFrame, size:
     store = language_store(spark, f"{run.output}/{label}", size_ms, slide_ms, k, duration_ms(delay))
     lookup = small_side(pairs)
     return Grain(label, store, lambda b: language_partials(b, lookup, pane, time_col),
-                 ["window_start_ms", "rank"])
+                 ["window_start_ms", "rank"], ["lang", time_col])
 
 
 def user_grain(spark: SparkSession, run: StreamRun, pairs: DataFrame, code: str, size: str,
@@ -240,7 +245,7 @@ def user_grain(spark: SparkSession, run: StreamRun, pairs: DataFrame, code: str,
     store = user_store(spark, f"{run.output}/{label}", size_ms, slide_ms, k, duration_ms(delay))
     lookup = small_side(pairs.where(F.col("lang") == F.lit(code)).select("lang"))
     return Grain(label, store, lambda b: user_partials(b, lookup, code, pane, "ts_ms"),
-                 ["window_start_ms", "rank"])
+                 ["window_start_ms", "rank"], ["lang", "user_name", "ts_ms"])
 
 
 def volume_grain(spark: SparkSession, run: StreamRun, size: str, slide: str, label: str,
@@ -249,7 +254,7 @@ def volume_grain(spark: SparkSession, run: StreamRun, size: str, slide: str, lab
     pane = pane_ms(size_ms, slide_ms)
     store = volume_store(spark, f"{run.output}/{label}", size_ms, slide_ms, duration_ms(delay))
     return Grain(label, store, lambda b: pane_counts(b.select("ts_ms"), [], pane),
-                 ["window_start_ms"])
+                 ["window_start_ms"], ["ts_ms"])
 
 
 def preview_grain(spark: SparkSession, run: StreamRun, size: str = "10 seconds", k: int = 10,

@@ -50,3 +50,9 @@ def test_status_parsed_once(spark, sf_dir):
     df = convert_statuses(read_status_lines(spark, sf_dir, ["line"]))
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("from_json") == 1
+
+
+def test_posts_summarised_once_for_approximate_ranking(spark, sf_dir):
+    df = catalog.approx_top_hashtags(spark, sf_dir)
+    df.collect()
+    assert "ReusedExchange" in _plan(df).split("Initial Plan")[0]
