@@ -1,83 +1,79 @@
-"""Passages of several lines that many documents repeat, removed from all but one.
+"""Passages that many documents repeat, removed from all but the first.
 
-A line ends at a line break or a sentence end.  A rolling hash over the hashes of two
-consecutive lines decides where a chunk of lines ends, so a passage is cut alike
-wherever it stands.  Chunks that occur in more than one document are compared byte by
-byte with the copy in the document with the smallest id, which keeps it.
+A line ends at a line break or a sentence end.  Around every line, the fewest lines that
+hold ``min_words`` words are taken twice: those from it onwards, and those up to it.  Two
+documents that share a passage of that many words share such runs up to both ends of the
+passage, whether it has one line or many.  A run that also stands in a document with a
+smaller id goes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm.storage import saved, sent_if_small
-from feedpulse.llm.words import word_count
+from feedpulse.llm.words import SEPARATORS, WORD, word_count
 
-LINE = r"[^\n.?]*+(?:[\n.?]++ *+|\z)"
-# Two in three lines end a chunk; neighbouring repeated chunks are judged together.
-CUT_OUT_OF = 3
+_OTHER = WORD.replace("[", "[^", 1)
+_NO_WORD = WORD.replace("[", r"[^\n.?", 1)
+_END = r"(?:[\n.?]++ *+|\z)"
+# A line holds a word at least: what has none belongs to the line before.
+LINE = rf"{_OTHER}*+[^\n.?]*+{_END}(?:{_NO_WORD}*+{_END})*+"
 MIN_WORDS = 20
 
 
-def _with_chunks(docs: DataFrame) -> DataFrame:
-    """Adds ``chunks``: the text cut into pieces that give the text again when joined."""
-    lines, hashes = F.col("lines"), F.col("line_hashes")
-    rows = (docs.withColumn("lines", F.array_remove(F.regexp_extract_all(
-                F.coalesce("text", F.lit("")), F.lit(LINE), F.lit(0)), ""))
-            .withColumn("line_hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-            .withColumn("starts", F.filter(
-                F.transform(hashes, lambda h, i: F.when(
-                    (i == 0) | (F.pmod(F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1)),
-                                       F.lit(CUT_OUT_OF)) != 0), i + 1)),
-                lambda i: i.isNotNull())))
-    return rows.withColumn("chunks", F.transform("starts", lambda start, i: F.array_join(
-        F.slice(lines, start, F.coalesce(F.get("starts", i + 1), F.size(lines) + 1) - start),
-        ""))).drop("lines", "line_hashes", "starts")
-
-
-def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The text of each wanted chunk; wanted: doc_id, chunk (number in the document), print."""
-    by_document = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("chunk", "print")).alias("wanted"))
-    rows = saved(_with_chunks(docs.join(by_document, "doc_id")), "repeated-chunks")
-    return rows.select("doc_id", F.inline_outer(F.transform("wanted", lambda w: F.struct(
-        w["chunk"].alias("chunk"), w["print"].alias("print"),
-        F.get("chunks", w["chunk"]).alias("piece")))))
-
-
-def repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Chunks to remove: doc_id, chunks (their numbers in the document, from 0).
-
-    docs: doc_id (a number), text.  Neighbouring repeated chunks count as one passage; it
-    goes if it has two lines or more and ``min_words`` words or more.  Repeats inside one
-    document stay, and so do those that only rows without an id or with the same id share.
+def _with_lines(docs: DataFrame) -> DataFrame:
+    """Adds ``lines``: the text cut into pieces that give the text again when joined."""
+    return docs.withColumn("lines", F.array_remove(F.regexp_extract_all(
+        F.coalesce("text", F.lit("")), F.lit(LINE), F.lit(0)), ""))
+
+
+def _run_length(i: Column, min_words: int, step: int) -> Column:
+    """Lines from number i on, going by ``step``, until they hold min_words words; or null."""
+    found, total = None, F.lit(0)
+    for n in range(min_words):
+        total = total + F.get("counts", i + n * step)
+        found = (F if found is None else found).when(total >= min_words, n + 1)
+    return found
+
+
+def _with_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """Adds ``runs``: first line (from 0), number of lines and print of each run.
+
+    Prints are half a SHA-256 of the text without the blanks and punctuation around lines.
+    """
+    # First line and length are one number, so that equal runs are found by hashing.
+    base = min_words + 1
+    numbers = F.sequence(F.lit(0), F.size("counts") - 1)
+    onwards = F.transform(numbers, lambda i: i * base + _run_length(i, min_words, 1))
+    backwards = F.transform(numbers, lambda i: (i + 1) * base - _run_length(i, min_words, -1) * (base - 1))
+    rows = (_with_lines(docs)
+            .withColumn("lines", F.transform("lines", lambda x: F.btrim(x, F.lit(SEPARATORS))))
+            .withColumn("counts", F.transform("lines", lambda x: word_count(x).cast("int")))
+            .withColumn("codes", F.array_distinct(F.array_compact(F.concat(onwards, backwards)))))
+    return rows.withColumn("runs", F.when(F.size("lines") > 0, F.transform("codes", lambda c: F.struct(
+        F.floor(c / base).cast("int").alias("first"), (c % base).alias("n"),
+        F.substring(F.unhex(F.sha2(F.array_join(F.slice(
+            "lines", F.floor(c / base).cast("int") + 1, c % base), "\n").cast("binary"), 256)), 1, 16)
+        .alias("print"))))).drop("lines", "counts", "codes")
+
+
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Lines to remove: doc_id, lines_to_remove (their numbers in the document, from 0).
+
+    docs: doc_id (a number), text.  A line goes if it lies in a passage of ``min_words``
+    words or more that a document with a smaller id has too.  Repeats inside one document
+    stay, and so do those that only rows without an id or with the same id share.
     """
-    docs = docs.select("doc_id", "text")
-    prints = saved(
-        _with_chunks(docs).select("doc_id", F.transform("chunks", lambda x: F.xxhash64(x))
-                                  .alias("prints")), "chunk-prints")
-    rows = prints.where("doc_id IS NOT NULL") \
-        .select("doc_id", F.posexplode("prints").alias("chunk", "print"))
+    runs = saved(_with_runs(docs.select("doc_id", "text").where("doc_id IS NOT NULL"), min_words)
+                 .select("doc_id", "runs"), "passage-prints").select("doc_id", F.inline("runs"))
     repeated = sent_if_small(saved(
-        rows.groupBy("print").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+        runs.groupBy("print").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
         .where("owner < last").drop("last"), "repeated-prints"))
-    found = saved(rows.join(repeated, "print"), "repeated-places")
-
-    texts = saved(_texts(docs, found.select("doc_id", "chunk", "print")), "repeated-texts")
-    owned = texts.join(repeated.withColumnRenamed("owner", "doc_id"), ["print", "doc_id"]) \
-        .groupBy("print").agg(F.first("piece").alias("original"))
-    others = texts.join(repeated, "print").where("doc_id != owner")
-    same = others.join(owned, "print").where("piece = original").select(
-        "doc_id", "chunk", word_count(F.col("piece")).alias("words"),
-        F.regexp_count("piece", F.lit(r"[\n.?]++ *+|[^\n.?]\z")).alias("lines")).distinct()
-
-    in_order = Window.partitionBy("doc_id").orderBy("chunk")
-    passage = Window.partitionBy("doc_id", "passage")
-    return (same.withColumn("passage", F.col("chunk") - F.row_number().over(in_order))
-            .withColumn("all_words", F.sum("words").over(passage))
-            .withColumn("all_lines", F.sum("lines").over(passage))
-            .where((F.col("all_words") >= min_words) & (F.col("all_lines") >= 2))
-            .groupBy("doc_id").agg(F.collect_set("chunk").alias("chunks_to_remove")))
+    return (runs.join(repeated, "print").where("doc_id > owner")
+            .select("doc_id", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("line"))
+            .groupBy("doc_id").agg(F.collect_set("line").alias("lines_to_remove")))
 
 
 def without_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -86,16 +82,16 @@ def without_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> Data
     ``removed_chars`` counts the characters cut.  Null texts stay null; a text that is
     one repeated passage becomes empty.
     """
-    gone = saved(repeated_chunks(docs, min_words), "removed-chunks")
+    gone = saved(repeated_lines(docs, min_words), "removed-lines")
     joined = docs.join(sent_if_small(gone), "doc_id", "left")
-    changed = F.col("chunks_to_remove").isNotNull()
-    rows = _with_chunks(joined.withColumn("whole", F.col("text"))
-                        .withColumn("text", F.when(changed, F.col("text"))))
-    kept: Column = F.array_join(F.filter(
-        "chunks", lambda x, i: ~F.array_contains("chunks_to_remove", i)), "")
+    changed = F.col("lines_to_remove").isNotNull()
+    rows = _with_lines(joined.withColumn("whole", F.col("text"))
+                       .withColumn("text", F.when(changed, F.col("text"))))
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "lines_to_remove")
+    kept = F.array_join(F.transform(numbers, lambda i: F.get("lines", i)), "")
     # Stored, so that a filter on the new text doesn't cut every text again for each condition.
     return saved(
         rows.withColumn("text", F.when(changed, kept).otherwise(F.col("whole")))
         .withColumn("removed_chars", F.coalesce(
             F.char_length("whole") - F.char_length("text"), F.lit(0)).cast("bigint"))
-        .drop("chunks", "chunks_to_remove", "whole"), "cut-documents")
+        .drop("lines", "lines_to_remove", "whole"), "cut-documents")

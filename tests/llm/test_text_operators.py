@@ -96,6 +96,24 @@ def test_repeated_passage_stays_in_the_first_document(spark):
         assert got[i].text.startswith("".join(own[:5])) and passage[9] not in got[i].text
 
 
+@pytest.mark.parametrize("lines", [1, 2, 3, 4])
+def test_short_repeated_passage_goes_whole(spark, lines):
+    def prose(seed, n):
+        return " ".join(_prose(seed, n))
+
+    docs, expected = [], {}
+    for i in range(12):
+        # The last line is short, and white space differs after it.
+        parts = [prose(100 * i + k, 50 // lines) + ". " for k in range(lines)] + ["Three words more."]
+        before, after = prose(5000 + i, 12) + ". ", prose(6000 + i, 12) + "."
+        docs += [(i, "".join(parts)), (100 + i, before + "".join(parts) + "\n\n" + after)]
+        expected |= {i: "".join(parts), 100 + i: before + after}
+    docs.append((200, "Three words more. " + prose(7000, 15) + "."))
+    expected[200] = docs[-1][1]
+    got = without_repeated_chunks(spark.createDataFrame(docs, DOCS)).collect()
+    assert {r.doc_id: r.text for r in got} == expected
+
+
 def test_licenses(spark):
     # Made-up notices for the test.
     texts = ["Released under the MIT\nLicense, or mit-license. xmit license", None, "",
