@@ -1,4 +1,4 @@
-"""Documents whose sets of four-word shingles overlap, linked into groups.
+"""Documents whose sets of word shingles overlap, linked into groups.
 
 Equal sets are one class from the start.  A first step finds blocks: the shingle hashes
 of a class are cut into more ranges than two linked sets can have differences, so linked
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from feedpulse.llm.components import components
 from feedpulse.llm.storage import saved, sent_if_small
 
+# Words in a shingle.
 SHINGLE = 4
 # Documents link when PERCENT * union <= 100 * intersection.
 PERCENT = 85
@@ -31,13 +32,13 @@ TILE = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of all four-word shingles; a shorter text is one shingle."""
+def shingle_set(text: str | None, length: int = SHINGLE) -> np.ndarray:
+    """Sorted distinct hashes of all shingles of ``length`` words; a shorter text is one shingle."""
     words = (text or "").encode().lower().split()
-    if len(words) < SHINGLE:
+    if len(words) < length:
         grams = [b" ".join(words)] if words else []
     else:
-        grams = map(b" ".join, zip(*(words[i:] for i in range(SHINGLE))))
+        grams = map(b" ".join, zip(*(words[i:] for i in range(length))))
     return np.unique(np.fromiter(map(xxhash.xxh3_64_intdigest, grams), np.uint64))
 
 
@@ -88,10 +89,10 @@ def signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
 
 
-def _features(percent: int):
+def _features(percent: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(text.as_py()) for text in batch.column("text")]
+            sets = [shingle_set(text.as_py(), length) for text in batch.column("text")]
             marks = [signatures(s, percent) for s in sets]
             ends = np.cumsum([0, *map(len, marks)]).astype(np.int32)
             values = np.concatenate([*marks, np.zeros(0, np.int64)])
@@ -142,25 +143,26 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
-def _link_tile(percent: int):
+def _link_tile(percent: int, length: int):
     def run(tile: pd.DataFrame) -> pd.DataFrame:
         """Links that join the groups among the documents of one tile."""
         ids = tile["doc_id"].to_numpy()
-        links = spanning_links([shingle_set(t) for t in tile["text"]], percent)
+        links = spanning_links([shingle_set(t, length) for t in tile["text"]], percent)
         return pd.DataFrame([(ids[i], ids[j]) for i, j in links], columns=["a", "b"]).astype("int64")
     return run
 
 
-def linked_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def linked_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHINGLE) -> DataFrame:
     """Groups of documents whose shingle sets have a Jaccard similarity of percent / 100.
 
+    ``length`` is the number of words in a shingle.
     docs: doc_id (bigint), text.  One row for each row of docs: doc_id, n_shingles,
     component_id (the smallest doc_id that links reach, itself included).  Null and empty
     texts link with nothing; rows without an id get none.
     """
     docs = docs.select("doc_id", "text")
     found = saved(docs.mapInArrow(
-        _features(percent),
+        _features(percent, length),
         "doc_id bigint, n_shingles bigint, digest binary, signatures array<bigint>"),
         "shingle-signatures")
     known = found.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -182,7 +184,7 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     links = tiles.groupBy("block", F.least("part", "other").alias("row"),
                           F.greatest("part", "other").alias("column")) \
-        .applyInPandas(_link_tile(percent), "a bigint, b bigint")
+        .applyInPandas(_link_tile(percent, length), "a bigint, b bigint")
     reached = components(links).withColumnRenamed("node", "first")
     members = classes.join(reached, "first", "left") \
         .select("digest", F.coalesce("component", "first").alias("component"))
@@ -191,9 +193,9 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def one_of_each_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def one_of_each_group(docs: DataFrame, percent: int = PERCENT, length: int = SHINGLE) -> DataFrame:
     """The documents, all columns as they are, that have the smallest id of their group."""
-    groups = linked_documents(docs, percent)
+    groups = linked_documents(docs, percent, length)
     others = groups.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(sent_if_small(saved(others, "near-copies")), "doc_id", "left_anti") \
         .select(*docs.columns)

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import drop_near_copies
 from feedpulse.llm.contamination import contamination, without_benchmark_text
 from feedpulse.llm.licenses import scan_licenses
 from feedpulse.llm.line_dedup import without_repeated_chunks
@@ -79,6 +80,13 @@ def test_shingle_groups_match_brute_force(spark):
     assert linked_documents(rows.limit(0)).count() == 0
 
 
+def test_corpus_drops_copies_with_a_fifth_added(spark):
+    words = _prose(8, 200)
+    docs = [(1, " ".join(words)), (2, " ".join(words + _prose(9, 45))), (3, " ".join(words + _prose(10, 60)))]
+    kept = drop_near_copies(spark, spark.createDataFrame(docs, DOCS), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_repeated_passage_stays_in_the_first_document(spark):
     def sentences(seed, n):
         words = _prose(seed, 9 * n)
