@@ -3,13 +3,16 @@
 Known forms are assignments to a password-like name, access key ids and long
 hexadecimal strings.  Other long strings of letters and digits go through a battery of
 randomness tests in the alphabet of their inferred encoding: chi-squared uniformity,
-runs about the middle of the alphabet, and correlation of neighbours.  Words in one
-letter case serve as decoys: in each class of lengths the threshold is set where decoys
-make up at most the allowed share of what passes.
+runs about the middle of the alphabet, and correlation of neighbours.  Those that pass
+are weighed against ordinary text: how much likelier is the string if its characters
+are drawn from that alphabet than if they follow common letters and changes between
+letters, digits and signs?  The inverse of that ratio bounds the probability that
+ordinary text looks as random, at any length.
 """
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,11 +29,32 @@ HEX = r"[0-9a-f]{24,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
-HEX_DIGITS = "0123456789abcdef"
-BASE64 = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
+# Encodings, smallest first: pattern, characters in order.  Those of one letter case are
+# compared in capitals.
+ALPHABETS = [
+    (r"^[0-9A-Fa-f]+$", "0123456789ABCDEF"),
+    (r"^([A-Z2-7]+|[a-z2-7]+)$", string.ascii_uppercase + "234567"),
+    (r"^([0-9A-Z]+|[0-9a-z]+)$", string.digits + string.ascii_uppercase),
+    (r"^[0-9A-Za-z]+$", string.ascii_uppercase + string.ascii_lowercase + string.digits),
+    (r"", string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"),
+]
+ONE_CASE = 3
 FALSE_SHARE = 0.05
-# Scores are compared in steps of this width.
-STEP = 0.05
+# Strings with a lower p-value in the battery are not random.
+LEAST_P = 0.001
+# Evidence beyond this, in natural logarithms, counts as this much.
+MOST_EVIDENCE = 200
+
+# Ordinary text: letters in per cent, and how often a lower-case letter (a), a capital (A), a
+# digit (0) or a sign (-) follows each of them.
+LETTERS = dict(zip(string.ascii_lowercase, (
+    8.2, 1.5, 2.8, 4.3, 12.6, 2.2, 2.0, 6.1, 7.0, 0.2, 0.8, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3,
+    9.0, 2.8, 1.0, 2.4, 0.2, 2.0, 0.1)))
+FOLLOWING = {"a": {"a": 0.88, "A": 0.03, "0": 0.03, "-": 0.06},
+             "A": {"a": 0.45, "A": 0.45, "0": 0.05, "-": 0.05},
+             "0": {"a": 0.10, "A": 0.05, "0": 0.65, "-": 0.20},
+             "-": {"a": 0.55, "A": 0.15, "0": 0.25, "-": 0.05}}
+_SIGNS = "+/_=-"
 
 _SPANS = "array<struct<start:bigint,kind:int,end:bigint>>"
 
@@ -58,10 +82,31 @@ def _two_sided(z: Column) -> Column:
     return 2 / (1 + F.exp(F.least(1.5976 * F.abs(z) + 0.07056 * F.pow(F.abs(z), 3), F.lit(700.0))))
 
 
+def _encoding(token: Column) -> Column:
+    """Number of the smallest alphabet that has all characters."""
+    return F.coalesce(*[F.when(token.rlike(p), i) for i, (p, _) in enumerate(ALPHABETS)])
+
+
+def _ordinary(token: Column) -> Column:
+    """Logarithm of the probability of a string as ordinary text."""
+    chances = {**{x: share / 100 for x, share in LETTERS.items()},
+               **dict.fromkeys(string.digits, 1 / 10), **dict.fromkeys(_SIGNS, 1 / len(_SIGNS))}
+    one = F.create_map(*[F.lit(x) for c, p in chances.items() for x in (c, math.log(p))])
+    two = F.create_map(*[F.lit(x) for a, row in FOLLOWING.items() for b, p in row.items()
+                         for x in (a + b, math.log(p))])
+    kinds = F.translate(token, string.ascii_lowercase + string.ascii_uppercase + string.digits + _SIGNS,
+                        "a" * 26 + "A" * 26 + "0" * 10 + "-" * len(_SIGNS))
+    return F.aggregate(F.split(F.lower(token), ""), F.lit(0.0), lambda total, c: total + one[c]) \
+        + F.aggregate(F.sequence(F.lit(1), F.char_length(token) - 1), F.lit(0.0),
+                      lambda total, i: total + two[F.substring(kinds, i, F.lit(2))])
+
+
 def _with_randomness(tokens: DataFrame) -> DataFrame:
-    """Adds ``score``: the smallest p-value of the tests, corrected for their number."""
+    """Adds ``score``, the smallest p-value of the tests, corrected for their number, and
+    ``evidence``, the logarithm of the likelihood ratio, corrected for the choice of alphabet.
+    """
     n = F.size("codes")
-    size = F.when(F.col("is_hex"), 16.0).otherwise(64.0)
+    size = F.char_length("alphabet").cast("double")
     repeats = F.aggregate(F.array_distinct("codes"), F.lit(0.0), lambda total, code: total + F.pow(
         F.size(F.filter("codes", lambda x: x == code)).cast("double"), F.lit(2.0)))
     highs = F.aggregate("codes", F.lit(0.0), lambda total, x: total + F.when(
@@ -76,12 +121,12 @@ def _with_randomness(tokens: DataFrame) -> DataFrame:
     expected = 2 * F.col("highs") * low / n + 1
     variance = F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(1e-9))
     return (
-        tokens.withColumn("is_hex", F.lower("token").rlike("^[0-9a-f]+$"))
+        tokens.withColumn("encoding", _encoding(F.col("token")))
+        .withColumn("alphabet", F.get(F.array(*[F.lit(x) for _, x in ALPHABETS]), "encoding"))
         .withColumn("codes", F.transform(
-            F.split(F.when(F.col("is_hex"), F.lower("token"))
+            F.split(F.when(F.col("encoding") < ONE_CASE, F.upper("token"))
                     .otherwise(F.translate("token", "-_=", "+/")), ""),
-            lambda c: F.when(F.col("is_hex"), F.instr(F.lit(HEX_DIGITS), c))
-            .otherwise(F.instr(F.lit(BASE64), c)).cast("double")))
+            lambda c: F.instr(F.col("alphabet"), c).cast("double")))
         .withColumn("highs", highs)
         .withColumn("uniform", (size / n * repeats - n - (size - 1)) / F.sqrt(2 * (size - 1)))
         .withColumn("runs", F.when(variance > 1e-6, (changes - expected) / F.sqrt(variance))
@@ -89,7 +134,8 @@ def _with_randomness(tokens: DataFrame) -> DataFrame:
         .withColumn("serial", products / spread * F.sqrt(n))
         .withColumn("score", F.least(F.lit(1.0), 3 * F.least(
             _two_sided(F.col("uniform")), _two_sided(F.col("runs")), _two_sided(F.col("serial")))))
-        .drop("codes", "highs", "uniform", "runs", "serial"))
+        .withColumn("evidence", n * -F.log(size) - _ordinary(F.col("token")) - math.log(len(ALPHABETS)))
+        .drop("encoding", "alphabet", "codes", "highs", "uniform", "runs", "serial"))
 
 
 def _random_strings(texts: DataFrame, false_share: float) -> DataFrame:
@@ -100,23 +146,22 @@ def _random_strings(texts: DataFrame, false_share: float) -> DataFrame:
         .select("key", F.arrays_zip(F.transform("found", lambda m: m["match"]).alias("token"),
                                     places(F.col("found")).alias("place")).alias("tokens"))
         .select("key", F.inline_outer("tokens")).where("token IS NOT NULL"))
+    # Numbers in ordinary text are random digits too, so nothing tells those apart.
+    mixed = tokens.where(F.col("token").rlike("[0-9]") & F.col("token").rlike("[A-Za-z]"))
     scored = saved(
-        _with_randomness(tokens)
-        .withColumn("decoy", F.col("token").rlike("^([a-z]+|[A-Z]+|[A-Z][a-z]+)$"))
-        .where(F.col("decoy") | (F.col("token").rlike("[0-9]") & F.col("token").rlike("[A-Za-z]")))
-        .withColumn("length_class", F.floor(F.log2(F.char_length("token"))))
-        .withColumn("step", F.floor(F.col("score") / STEP))
-        .select("key", "place", "decoy", "length_class", "step"), "random-strings")
-    above = Window.partitionBy("length_class").orderBy(F.desc("step"))
-    thresholds = (
-        scored.groupBy("length_class", "step")
-        .agg(F.sum(F.col("decoy").cast("int")).alias("decoys"), F.count("*").alias("n"))
-        .withColumn("decoys", F.sum("decoys").over(above))
-        .withColumn("found", F.sum("n").over(above) - F.col("decoys"))
-        .where((F.col("decoys") + 1) <= false_share * F.col("found"))
-        .groupBy("length_class").agg(F.min("step").alias("least_step")))
-    return (scored.where(~F.col("decoy")).join(F.broadcast(thresholds), "length_class")
-            .where("step >= least_step")
+        _with_randomness(mixed).withColumn("evidence", F.when(
+            F.col("score") >= LEAST_P, F.floor(F.greatest(F.lit(0.0), F.least(
+                F.lit(float(MOST_EVIDENCE)), "evidence")))).otherwise(0).cast("int"))
+        .select("key", "place", "evidence"), "random-strings")
+    # Benjamini-Hochberg over all strings; one row for each whole number of evidence.
+    counts = scored.groupBy("evidence").agg(F.count("*").alias("n"))
+    everything = Window.partitionBy(F.lit(0))
+    threshold = (
+        counts.withColumn("total", F.sum("n").over(everything))
+        .withColumn("found", F.sum("n").over(everything.orderBy(F.desc("evidence"))))
+        .where(F.exp(-F.col("evidence")) * F.col("total") <= false_share * F.col("found"))
+        .agg(F.min("evidence").alias("least")))
+    return (scored.join(F.broadcast(threshold), F.col("evidence") >= F.col("least"))
             .groupBy("key").agg(F.collect_set(F.struct(
                 F.col("place.start").alias("start"), F.lit(KINDS.index("random")).alias("kind"),
                 F.col("place.end").alias("end"))).alias("random")))
@@ -127,8 +172,8 @@ def scan_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
 
     docs: doc_id, text.  One row for each row of docs: doc_id and known, random: arrays of
     (start, kind, end) in characters, kind counting in ``KINDS``.  Null and empty texts
-    hold no secrets.  ``random`` needs enough strings in a length class to bound the share
-    of false finds, so small inputs report known forms only.
+    hold no secrets.  Of the strings in ``random``, ``false_share`` are ordinary text at most,
+    on average.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
         .withColumn("key", document_key())

@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 
 import pytest
 
@@ -140,6 +141,25 @@ def test_secrets(spark):
     assert got == [[(2, 0, 22)], [(0, 1, 20)], [(0, 2, 24)], [], []]
 
 
+@pytest.mark.parametrize("alphabet, length", [
+    (string.ascii_letters + string.digits, 32), (string.ascii_uppercase + "234567", 32),
+    (string.ascii_lowercase + string.digits, 40), (string.ascii_letters + string.digits + "+/", 64)])
+def test_random_strings_found_in_any_number(spark, alphabet, length):
+    # Made-up keys for the test.
+    random.seed(11)
+    keys = ["".join(random.choices(alphabet, k=length)) for _ in range(40)]
+    slugs = ["how-to-plant-40-tomatoes-in-a-small-garden", "posts/2024/05/the-best-of-the-week",
+             "InternationalConference2023Proceedings", "a1" * 16]
+
+    def found(texts):
+        rows = scan_secrets(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+        return {r.doc_id for r in rows if r.random}
+
+    assert found([keys[0], *slugs]) == {0}
+    assert len(found(keys + slugs * 10) & set(range(40))) >= 38
+    assert found(slugs * 10) == set()
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     ("https://A.Example.com/en/1?q", "a.example.com", "/en/1", "example.com/en/", "block"),
     ("https://www.example.com/en/1", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
