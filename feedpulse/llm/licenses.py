@@ -88,9 +88,6 @@ LICENSES = [
     ("cc0-1.0", r"creative commons zero(?:,? (?:version |v)?1\.0)?", r"CC0-1\.0"),
     ("cc0-1.0", r"cc0(?:,? (?:version |v)?1\.0)?", r"CC0-1\.0"),
 ]
-# A text without any of these holds nothing that a rule can match.
-MARKERS = ("licen", "spdx", "commons", "cc by", "cc-by", "cc0", "gpl", "public domain",
-           "rights reserved", "permission", "redistribution", "'as-is'")
 # The Creative Commons family: every combination of terms, with or without a version.
 CC_TERMS = {"by-nc-nd": "non ?commercial no ?deriv(?:ative)?s", "by-nc-sa": "non ?commercial share ?alike",
             "by-nd": "no ?deriv(?:ative)?s", "by-sa": "share ?alike", "by-nc": "non ?commercial", "by": ""}
@@ -101,7 +98,7 @@ CLAUSES = [
     ("mit", "permission is hereby", r"permission is hereby granted, free of charge, to any person obtaining"),
     ("isc", "permission to use", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose"),
     ("bsd", "redistribution and use", r"redistribution and use in source and binary forms, with or without modification"),
-    ("zlib", "provided 'as is'", r"this software is provided 'as-is', without any express or implied warranty"),
+    ("zlib", "implied warranty", r"this software is provided 'as-is', without any express or implied warranty"),
     ("public-domain", "public domain", r"(?:released|dedicated|placed) (?:in|in ?to|to) the public domain"),
     ("proprietary", "rights reserved", r"all rights reserved"),
     ("proprietary", "licen", r"(?:proprietary|commercial) licen[sc]e"),
@@ -133,14 +130,29 @@ def _wordings(label: str, name: str, identifier: str, keyword: str) -> list[Rule
     ]
 
 
+def _required(pattern: str) -> str:
+    """A pattern without its groups and optional characters."""
+    while (shorter := re.sub(r"\([^()]*\)\??", " ", pattern)) != pattern:
+        pattern = shorter
+    return re.sub(r"\S\?| \?", " ", pattern)
+
+
 def _keyword(name: str) -> str:
     """The first plain word that every match of a name holds, common words last."""
-    required = re.sub(r"\(\?:[^()]*\)\??|\S\?| \?", " ", name)
-    words = re.findall(r"(?<![\\\w])[a-z]{3,}(?![\w\[(+*?])", required)
+    words = re.findall(r"(?<![\\\w])[a-z][a-z0-9]{2,}(?![\w\[(+*?])", _required(name))
     return next((w for w in words if w not in ("license", "public", "software", "open")),
                 "licen")
 
 
+def _marked(lowered: Column, rules: list[Rule]) -> Column:
+    """Whether a text holds a word that some rule needs; without one, no rule can match."""
+    short = [r for r in rules if r.keyword.startswith("cc ")]
+    words = {"licen"} | {max(r.keyword.split(), key=len) for r in rules
+                         if r not in short and "licen" not in _required(r.pattern)}
+    marks = [F.contains(lowered, F.lit(w)) for w in sorted(words)]
+    return reduce(or_, marks + ([lowered.rlike(r"cc[\s-]+by")] if short else []))
+
+
 def license_rules() -> list[Rule]:
     """All rules, highest priority first."""
     rules = [rule for label, name, identifier in LICENSES
@@ -221,7 +233,6 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     keywords = sorted({r.keyword for r in rules} | {"license"})
     no_keywords = F.array().cast("array<string>")
     text = F.col("text")
-    marked = reduce(or_, [F.contains("lowered", F.lit(m)) for m in MARKERS])
     first_words = F.create_map(*[F.lit(x) for phrase, label in PHRASES.items()
                                  for x in (phrase.split()[0], label)])
     has_words = F.array_contains("keywords", "license")
@@ -229,7 +240,8 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     rows = (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .withColumn("lowered", F.lower(text))
-        .withColumn("plain", F.when(marked, F.translate("lowered", "-\n\r\t", "    ")))
+        .withColumn("plain", F.when(_marked(F.col("lowered"), rules), F.regexp_replace(
+            "lowered", r"[\s-]+", " ")))
         .withColumn("keywords", F.when(F.col("plain").isNotNull(), F.filter(
             F.array(*[F.lit(k) for k in keywords]), lambda k: F.contains("plain", k)))
             .otherwise(no_keywords))

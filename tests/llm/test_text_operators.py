@@ -8,7 +8,7 @@ import pytest
 
 from corpus_pipeline import drop_near_copies
 from feedpulse.llm.contamination import contamination, without_benchmark_text
-from feedpulse.llm.licenses import scan_licenses
+from feedpulse.llm.licenses import license_rules, scan_licenses
 from feedpulse.llm.line_dedup import without_repeated_chunks
 from feedpulse.llm.secret_scan import scan_secrets
 from feedpulse.llm.shingle_join import linked_documents, one_of_each_group, shingle_set
@@ -133,6 +133,35 @@ def test_licenses(spark):
                    (6, [], ["mpl-2.0"]), (8, [("gpl", 3)], ["gpl-3.0"])]
 
 
+def _sample(parsed) -> str:
+    """A short text that a parsed pattern matches, with two blanks where any are allowed."""
+    out = ""
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            out += chr(value)
+        elif kind == "MAX_REPEAT":
+            out += _sample(value[2]) * value[0]
+        elif kind == "SUBPATTERN":
+            out += _sample(value[3])
+        elif kind == "BRANCH":
+            out += _sample(value[1][0])
+        elif kind == "IN":
+            first, what = value[0]
+            out += {"CATEGORY_SPACE": "\n ", "CATEGORY_NOT_WORD": ": "}.get(str(what)) or chr(
+                what[0] if str(first) == "RANGE" else what)
+        elif kind == "CATEGORY":
+            out += ": "
+    return out
+
+
+def test_every_license_rule_is_tried(spark):
+    texts = ["Released under Apache 2.0", "Released under CC0 1.0"]
+    texts += [_sample(re._parser.parse(rule.pattern)) for rule in license_rules()]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+    assert [texts[r.doc_id] for r in found if not r.licenses] == []
+
+
 def test_secrets(spark):
     # Made-up credentials for the test.
     texts = ["é Password = 'abcdef12' token:abc", "AKIA" + "A1" * 8, "ab" * 12 + " " + "ab" * 11, None, ""]
