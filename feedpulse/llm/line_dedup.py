@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm.storage import saved, sent_if_small
-from feedpulse.llm.words import SEPARATORS, WORD, word_count
+from feedpulse.llm.words import SEPARATORS, WORD, document_key, with_key, word_count
 
 _OTHER = WORD.replace("[", "[^", 1)
 _NO_WORD = WORD.replace("[", r"[^\n.?", 1)
@@ -60,20 +60,21 @@ def _with_runs(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Lines to remove: doc_id, lines_to_remove (their numbers in the document, from 0).
+    """Lines to remove: key (of the document row), lines_to_remove (their numbers in the document, from 0).
 
     docs: doc_id (a number), text.  A line goes if it lies in a passage of ``min_words``
     words or more that a document with a smaller id has too.  Repeats inside one document
     stay, and so do those that only rows without an id or with the same id share.
     """
-    runs = saved(_with_runs(docs.select("doc_id", "text").where("doc_id IS NOT NULL"), min_words)
-                 .select("doc_id", "runs"), "passage-prints").select("doc_id", F.inline("runs"))
+    runs = saved(_with_runs(with_key(docs).where("doc_id IS NOT NULL"), min_words)
+                 .select("doc_id", "key", "runs"), "passage-prints") \
+        .select("doc_id", "key", F.inline("runs"))
     repeated = sent_if_small(saved(
         runs.groupBy("print").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
         .where("owner < last").drop("last"), "repeated-prints"))
     return (runs.join(repeated, "print").where("doc_id > owner")
-            .select("doc_id", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("line"))
-            .groupBy("doc_id").agg(F.collect_set("line").alias("lines_to_remove")))
+            .select("key", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("line"))
+            .groupBy("key").agg(F.collect_set("line").alias("lines_to_remove")))
 
 
 def without_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -83,7 +84,9 @@ def without_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> Data
     one repeated passage becomes empty.
     """
     gone = saved(repeated_lines(docs, min_words), "removed-lines")
-    joined = docs.join(sent_if_small(gone), "doc_id", "left")
+    joined = docs.withColumn("passage_key", document_key()).join(
+        sent_if_small(gone.withColumnRenamed("key", "passage_key")), "passage_key", "left") \
+        .drop("passage_key")
     changed = F.col("lines_to_remove").isNotNull()
     rows = _with_lines(joined.withColumn("whole", F.col("text"))
                        .withColumn("text", F.when(changed, F.col("text"))))

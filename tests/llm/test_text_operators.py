@@ -133,6 +133,13 @@ def test_licenses(spark):
                    (6, [], ["mpl-2.0"]), (8, [("gpl", 3)], ["gpl-3.0"])]
 
 
+def test_other_text_under_the_same_id_stays(spark):
+    passage, other = " ".join(_prose(12, 30)) + ".", " ".join(_prose(13, 30)) + "."
+    rows = spark.createDataFrame([(1, passage), (2, passage), (2, other)], DOCS)
+    got = without_repeated_chunks(rows).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == sorted([(1, passage), (2, ""), (2, other)])
+
+
 def _sample(parsed) -> str:
     """A short text that a parsed pattern matches, with two blanks where any are allowed."""
     out = ""
