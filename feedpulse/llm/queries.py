@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm.byte_bpe import encoder, read_ranks, token_count
 from feedpulse.llm.contamination import contamination
+from feedpulse.llm.infilling import infilled, restored
 from feedpulse.llm.lattice_dedup import linked_vectors
 from feedpulse.llm.licenses import scan_licenses
 from feedpulse.llm.line_dedup import without_repeated_chunks
+from feedpulse.llm.resampling import resampled
 from feedpulse.llm.secret_scan import KINDS, scan_secrets
 from feedpulse.llm.shingle_join import linked_documents
 from feedpulse.llm.toxicity import fit_toxicity, score_toxicity
@@ -110,3 +112,18 @@ def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near copies of every embedding among those with its label."""
     found = linked_vectors(read_table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with digests of it and of the text restored."""
+    texts = infilled(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return texts.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight and score of every document, and the rank of those drawn to resemble the benchmark."""
+    return resampled(read_table(spark, data_dir, "documents", ["doc_id", "text"]),
+                     read_table(spark, data_dir, "benchmark", ["text"])) \
+        .select("doc_id", "n_features", "weight", "score", "rank")
