@@ -13,6 +13,7 @@ from feedpulse.llm.infilling import infilled, restored
 from feedpulse.llm.lattice_dedup import linked_vectors
 from feedpulse.llm.licenses import scan_licenses
 from feedpulse.llm.line_dedup import without_repeated_chunks
+from feedpulse.llm.main_text import fit_shapes, with_main_text
 from feedpulse.llm.resampling import resampled
 from feedpulse.llm.secret_scan import KINDS, scan_secrets
 from feedpulse.llm.shingle_join import linked_documents
@@ -127,3 +128,10 @@ def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampled(read_table(spark, data_dir, "documents", ["doc_id", "text"]),
                      read_table(spark, data_dir, "benchmark", ["text"])) \
         .select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, without menus, notices, adverts and comments."""
+    pages = read_table(spark, data_dir, "pages", ["page_id", "url", "html"])
+    return with_main_text(pages, fit_shapes(pages)) \
+        .withColumn("n_chars", F.char_length("text").cast("bigint"))
