@@ -14,6 +14,7 @@ job                              output
 ``windowed-languages``           top 15 languages per 20 s batch and 60 s window
 ``users``                        top 20 display names of one language, both grains
 ``hashtag-writer``               upserts every hashtag use into the durable store
+``post-archive``                 keeps one current row per post in a durable table
 ``hashtag-reader``               top 10 stored hashtags of a language, as JSON lines
 ===============================  ==================================================
 """
@@ -30,8 +31,9 @@ from feedpulse.operators.hashtag_store import HashtagStore
 from feedpulse.functions.json_render import hashtag_count_json
 from feedpulse.operators.hashtags import top_hashtags
 from feedpulse.operators.languages import language_pairs
+from feedpulse.operators.post_archive import PostArchive
 from feedpulse.session import build_session
-from feedpulse.sources.files import read_language_file
+from feedpulse.sources.files import read_language_file, stream_landed_records
 from feedpulse.streaming import jobs as streams
 from feedpulse.streaming.jobs import StreamRun
 
@@ -99,6 +101,15 @@ def hashtag_writer_job(spark: SparkSession, feed_dir: str, store_path: str, run:
     return streams.run_hashtag_store(spark, posts, store, run)
 
 
+def post_archive_job(spark: SparkSession, landed_dir: str, archive_path: str, run: StreamRun) -> DataFrame:
+    """Keep one current row per post in the archive at ``archive_path``, new or existing.
+
+    ``landed_dir`` holds landed JSON lines with their landing data.
+    """
+    lines = stream_landed_records(spark, landed_dir, run.max_files_per_trigger)
+    return streams.run_post_archive(lines, PostArchive(spark, archive_path), run)
+
+
 def hashtag_reader_job(spark: SparkSession, totals: DataFrame, lang: str, output: str,
                        k: int = 10, print_rows: bool = True) -> DataFrame:
     """Write the top k hashtags of ``lang`` as JSON lines and return ``rank, json``.
@@ -121,11 +132,12 @@ def _parse(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="feedpulse.plans.jobs", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=["preview", "volume", "languages", "windowed-languages",
-                                        "users", "hashtag-writer", "hashtag-reader"])
+                                        "users", "hashtag-writer", "post-archive",
+                                        "hashtag-reader"])
     parser.add_argument("--feed", help="folder of landed JSON-lines statuses")
     parser.add_argument("--languages", help="tab-separated language file")
     parser.add_argument("--lang", help="language code (users, hashtag-reader)")
-    parser.add_argument("--store", help="hashtag store folder")
+    parser.add_argument("--store", help="folder of the hashtag store or the post archive")
     parser.add_argument("--initial", help="Parquet totals to start a new store from")
     parser.add_argument("--output", required=True, help="folder for the job's results")
     parser.add_argument("--checkpoint", help="streaming checkpoint folder")
@@ -162,6 +174,8 @@ def main(argv: list[str] | None = None) -> None:
         if not args.lang:
             raise SystemExit("users needs --lang")
         user_ranking_job(spark, args.feed, args.languages, args.lang, run)
+    elif args.job == "post-archive":
+        post_archive_job(spark, args.feed, args.store, run)
     elif args.job == "hashtag-writer":
         initial = spark.read.parquet(args.initial) if args.initial else None
         hashtag_writer_job(spark, args.feed, args.store, run, initial)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedpulse.schemas import STATUS_LINES_SCHEMA
+
 
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Landed JSON lines as ``(line_id, received_at, source_file, line)``.
@@ -35,6 +37,19 @@ def stream_feed_lines(spark: SparkSession, path: str, max_files_per_trigger: int
                     F.col("value").alias("line")))
 
 
+def stream_landed_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+                          ) -> DataFrame:
+    """Landed JSON lines that carry their landing data, as an unbounded stream.
+
+    Each line is an object with ``line_id``, ``received_at``, ``source_file`` and ``line``, the
+    status as it came.
+    """
+    reader = spark.readStream.schema(STATUS_LINES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.json(path)
+
+
 def read_language_file(spark: SparkSession, path: str) -> DataFrame:
     """The tab-separated language file as ``(line_no, line)``.
 

@@ -21,6 +21,7 @@ from feedpulse.functions.windows import duration_ms, floor_to, pane_ms, with_win
 from feedpulse.operators.hashtag_store import HashtagStore
 from feedpulse.operators.ingest import convert_statuses, read_post_table, with_post_day
 from feedpulse.operators.joins import small_side
+from feedpulse.operators.post_archive import PostArchive
 from feedpulse.operators.ranking import (LANGUAGE_COLUMNS, USER_COLUMNS, pane_counts,
                                          rank_within)
 from feedpulse.operators.volume import zero_filled
@@ -313,6 +314,13 @@ def run_hashtag_store(spark: SparkSession, posts: DataFrame, store: HashtagStore
     return store.read()
 
 
+def run_post_archive(lines: DataFrame, archive: PostArchive, run: StreamRun) -> DataFrame:
+    """Upsert every micro-batch of landed lines into the archive; a replayed one changes nothing."""
+    archive.bind_checkpoint(run.checkpoint)
+    run_stream(convert_statuses(lines, keep=("line_id",)), archive.apply, run, "post_archive")
+    return archive.read()
+
+
 def run_processing_time_languages(spark: SparkSession, posts: DataFrame, pairs: DataFrame,
                                   run: StreamRun, size: str = "20 seconds") -> DataFrame:
     """Language counts per interval of wall-clock processing time, as posts are received.
