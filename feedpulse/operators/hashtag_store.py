@@ -1,39 +1,44 @@
 """The durable hashtag store: all-time totals per (hashtag, lang), updated in batches.
 
-Layout under the store folder::
-
-    base/                 totals as they stood when the store was created
-    deltas/               totals of each applied batch, keyed by delta id
-    snapshots/            base and deltas folded together, keyed by generation
-    folded/               the delta ids each generation holds
-    _owner/               the streaming checkpoint the store belongs to, if any
-
-The keyed folders are append-only (see :mod:`feedpulse.sources.versioned`): applying
-a batch again writes a new attempt of its delta that supersedes the earlier one, so a
-retried or replayed batch is counted once and no file is ever deleted.  Reading takes the newest snapshot (or the base) and the deltas
-it has not folded; counters add up, and ``post_ids`` is the stored list followed by
-all new ids in ascending order.  Readers that rank read only counters, never the id
-lists.  :meth:`HashtagStore.compact` folds the applied deltas into a new snapshot so
-reads stay proportional to the keys rather than to the number of applied batches.
+The store is a set of parts, each a folder of its own: the totals it was created with, one part
+for every applied batch, and parts that others were folded into.  Counters of all live parts
+add up.  A key's post ids lie in segments, one for each range of ids, so a batch writes only
+new segments and no row holds a popular tag's whole list; segments are joined when the list is
+asked for, as the original list followed by all new ids in ascending order::
+
+    parts/   hashtag, lang, counter, id_range, post_ids; keyed by part name
+    folds/   the parts that each fold replaced
+    _owner/  the streaming checkpoint the store belongs to, if any
+
+Both folders are append-only (see :mod:`feedpulse.sources.versioned`).  A batch is a part under
+its own name, so one that is retried or replayed counts once, also after it was folded.  Live
+parts are looked up before any totals are read, and only their folders are opened.
+
+:meth:`HashtagStore.fold` merges parts of like age: eight batches into one part, eight of these
+into one of the next level.  Every total is thus rewritten only once a level, and the original
+totals not at all.  :meth:`HashtagStore.compact` folds everything into one snapshot.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.operators.hashtags import hashtag_occurrences, hashtag_totals, sorted_id_lists
+from feedpulse.operators.hashtags import (hashtag_occurrences, id_segments, joined_segments,
+                                          merged_segments)
 from feedpulse.schemas import HASHTAG_TOTALS_SCHEMA
+from feedpulse.sources.ownership import bind_checkpoint
 from feedpulse.sources.versioned import VersionedFolder
 
-# A snapshot keeps the ids that were applied apart from the original list, so that a
-# lower id applied later still takes its ascending place.
-_SNAPSHOT_SCHEMA = HASHTAG_TOTALS_SCHEMA + ", new_ids array<bigint>"
-_DELTA_SCHEMA = HASHTAG_TOTALS_SCHEMA + ", delta string"
-
-
-class StoreOwnershipError(RuntimeError):
-    """The store belongs to another streaming checkpoint."""
+_SEGMENTS = "hashtag string, lang string, counter bigint, id_range bigint, post_ids array<bigint>"
+_BASE = "base"
+# Parts that folding made; they count only once their fold is recorded.
+_FOLDED = re.compile(r"(?:fold-(\d+)-.*|snapshot-(\d+))")
+FOLD_EVERY = 8
 
 
 def batch_fingerprint(posts: DataFrame) -> str:
@@ -47,150 +52,107 @@ class HashtagStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._deltas_dir = VersionedFolder(spark, f"{self.path}/deltas", HASHTAG_TOTALS_SCHEMA,
-                                           "delta", "string")
-        self._snapshots = VersionedFolder(spark, f"{self.path}/snapshots", _SNAPSHOT_SCHEMA,
-                                          "generation", "bigint")
-        self._folded_dir = VersionedFolder(spark, f"{self.path}/folded", "delta string",
-                                           "generation", "bigint")
-        self._folding = VersionedFolder(spark, f"{self.path}/folding", "delta string",
-                                        "generation", "bigint")
-
-    @property
-    def base_path(self) -> str:
-        return f"{self.path}/base"
+        self._parts = VersionedFolder(spark, f"{self.path}/parts", _SEGMENTS, "part", "string")
+        self._folds = VersionedFolder(spark, f"{self.path}/folds", "part string", "fold", "string")
 
     def exists(self) -> bool:
-        try:
-            self._base()
-            return True
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc):
-                return False
-            raise
+        return self._parts.commits() is not None
 
     def create(self, initial: DataFrame | None = None) -> "HashtagStore":
         """Write the starting totals; refuses to write over an existing store."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} holds a store already")
         rows = initial if initial is not None else self.spark.createDataFrame([], HASHTAG_TOTALS_SCHEMA)
-        rows.select("hashtag", "lang", "counter", "post_ids").write.mode("errorifexists") \
-            .parquet(self.base_path)
+        # Ids of no range come first, in the order they have.
+        self._parts.write(rows.select("hashtag", "lang", "counter", F.lit(None).cast("bigint").alias("id_range"),
+                                      "post_ids"), _BASE)
         return self
 
-    def apply_totals(self, totals: DataFrame, delta_id: str) -> None:
-        """Store one batch's totals under ``delta_id``; a later attempt supersedes an earlier one."""
-        self._deltas_dir.write(totals.select("hashtag", "lang", "counter", "post_ids"), delta_id)
-
-    def apply_posts(self, posts: DataFrame, delta_id: str | None = None) -> str:
+    def apply_posts(self, posts: DataFrame, batch: str | None = None) -> str:
         """Upsert a batch of posts; the same batch applied twice changes the store once."""
-        delta_id = delta_id or batch_fingerprint(posts)
-        self.apply_totals(hashtag_totals(hashtag_occurrences(posts)), delta_id)
-        return delta_id
-
-    def _generation(self) -> int | None:
-        """The newest compaction generation, or None before the first compaction."""
-        keys = self._folded_dir.keys()
-        return None if keys is None else keys.agg(F.max("generation")).first()[0]
-
-    def _base(self, generation: int | None = None) -> DataFrame:
-        if generation is None:
-            return self.spark.read.schema(HASHTAG_TOTALS_SCHEMA).parquet(self.base_path) \
-                .withColumn("new_ids", F.array().cast("array<bigint>"))
-        return self._snapshots.read(F.col("generation") == generation).drop("generation")
-
-    def _folded(self, generation: int | None) -> DataFrame:
-        if generation is None:
-            return self.spark.createDataFrame([], "delta string")
-        return self._folded_dir.read(F.col("generation") == generation).select("delta")
-
-    def _deltas(self, generation: int | None = None) -> DataFrame:
-        deltas = self._deltas_dir.read()
-        if deltas is None:
-            return self.spark.createDataFrame([], _DELTA_SCHEMA)
-        if generation is None:
-            return deltas
-        return deltas.join(self._folded(generation), "delta", "left_anti")
-
-    def _current(self) -> tuple[DataFrame, DataFrame]:
-        generation = self._generation()
-        return self._base(generation), self._deltas(generation)
+        batch = batch or batch_fingerprint(posts)
+        if batch == _BASE or _FOLDED.fullmatch(batch):
+            raise ValueError(f"{batch!r} names a part that the store makes itself")
+        self._parts.write(id_segments(hashtag_occurrences(posts), ["hashtag", "lang"]), batch)
+        return batch
+
+    def live_parts(self) -> dict[str, str]:
+        """Folders of the parts that make up the store now, by part name.
+
+        Nothing is deleted, so the result names this state of the store for good.
+        """
+        # Folds are listed first: one that ends in between is then not seen at all.
+        folds, commits = self._folds.read(), self._parts.commits()
+        if commits is None:
+            return {}
+        newest = commits.groupBy("part").agg(F.max("attempt").alias("attempt"))
+        if folds is None:
+            live = newest.where(~F.col("part").rlike(f"^{_FOLDED.pattern}$"))
+        else:
+            recorded = folds.select(F.col("fold").alias("part")).distinct().withColumn("recorded", F.lit(True))
+            live = newest.join(folds.select("part").distinct(), "part", "left_anti") \
+                .join(recorded, "part", "left") \
+                .where(F.col("recorded") | ~F.col("part").rlike(f"^{_FOLDED.pattern}$"))
+        return {r["part"]: f"part={r['part']}/attempt={r['attempt']}" for r in live.collect()}
+
+    def pinned_parts(self, record: str) -> dict[str, str]:
+        """The live parts as they were when the folder ``record`` was first asked for.
+
+        A job that reads the store and is restarted later thus goes on with the same totals.
+        """
+        folder = VersionedFolder(self.spark, record, "name string, folder string", "pin", "int")
+        if folder.commits() is None:
+            folder.write(self.spark.createDataFrame(list(self.live_parts().items()), "name string, folder string"), 0)
+        return {r["name"]: r["folder"] for r in folder.read().collect()}
+
+    def _rows(self, parts: dict[str, str]) -> DataFrame:
+        folders = [f"{self._parts.path}/data/{folder}" for folder in parts.values()]
+        return self.spark.read.schema(_SEGMENTS).parquet(*folders) if folders \
+            else self.spark.createDataFrame([], _SEGMENTS)
+
+    def _fold(self, parts: dict[str, str], name: str) -> None:
+        self._parts.write(merged_segments(self._rows(parts), ["hashtag", "lang"]), name)
+        self._folds.write(self.spark.createDataFrame([(p,) for p in parts], "part string"), name)
+
+    def fold(self, every: int = FOLD_EVERY) -> None:
+        """Merge the parts of each level that has ``every`` (2 at least) into one of the next level."""
+        levels: dict[int, dict[str, str]] = defaultdict(dict)
+        for part, folder in self.live_parts().items():
+            made = _FOLDED.fullmatch(part)
+            if part != _BASE and not (made and made[2]):
+                levels[int(made[1]) if made else 0][part] = folder
+        full = {level: parts for level, parts in levels.items() if len(parts) >= every}
+        for level, parts in full.items():
+            self._fold(parts, f"fold-{level + 1}-{uuid.uuid4().hex}")
+        if full:  # the next level may be full now
+            self.fold(every)
 
     def compact(self) -> int:
-        """Fold every applied delta into a new snapshot; returns its generation.
+        """Fold every live part into one snapshot; returns the snapshot's number.
+
+        Batches applied meanwhile stay apart from it.  If this stops half-way, the store reads
+        as before.
+        """
+        parts = self.live_parts()
+        number = 1 + max((int(made[2]) for p in parts if (made := _FOLDED.fullmatch(p)) and made[2]), default=0)
+        self._fold(parts, f"snapshot-{number}")
+        return number
 
-        The set of deltas to fold is frozen first, the snapshot is written next, and
-        the list of folded deltas last.  Readers use a generation only once its list
-        exists, so no reader counts a delta twice.  Deltas applied later, or applied
-        again after being folded, stay apart from the snapshot.
+    def counters(self, parts: dict[str, str] | None = None) -> DataFrame:
+        """``hashtag, lang, counter``: the cheap read used by rankings.
+
+        ``parts``, from :meth:`live_parts`, reads the store as it stood then.
         """
-        previous = self._generation()
-        generation = (previous or 0) + 1
-        base, deltas = self._current()
-        self._folding.write(deltas.select("delta").distinct(), generation)
-        fold = self._folding.read(F.col("generation") == generation).select("delta")
-        self._snapshots.write(self._merge(base, deltas.join(fold, "delta", "left_semi")), generation)
-        self._folded_dir.write(self._folded(previous).unionByName(fold).distinct(), generation)
-        return generation
-
-    def counters(self) -> DataFrame:
-        """``hashtag, lang, counter``: the cheap read used by rankings."""
-        base, deltas = self._current()
-        parts = base.select("hashtag", "lang", "counter").unionByName(
-            deltas.select("hashtag", "lang", "counter"))
-        return parts.groupBy("hashtag", "lang").agg(F.sum("counter").cast("bigint").alias("counter"))
+        rows = self._rows(self.live_parts() if parts is None else parts)
+        return rows.groupBy("hashtag", "lang").agg(F.sum("counter").alias("counter"))
 
     def read(self) -> DataFrame:
         """The full store: ``hashtag, lang, counter, post_ids``."""
-        return self._merge(*self._current()).select(
-            "hashtag", "lang", "counter", F.concat("post_ids", "new_ids").alias("post_ids"))
-
-    @staticmethod
-    def _merge(base: DataFrame, deltas: DataFrame) -> DataFrame:
-        """Stored totals plus deltas: the original id list, and all applied ids ascending."""
-        new_ids = deltas.select("hashtag", "lang", F.explode("post_ids").alias("post_id")) \
-            .unionByName(base.select("hashtag", "lang", F.explode("new_ids").alias("post_id")))
-        new = sorted_id_lists(new_ids, ["hashtag", "lang"])
-        no_ids = F.lit(None).cast("array<bigint>")
-        original = (F.col("counter") - F.size("new_ids")).alias("counter")
-        parts = base.select("hashtag", "lang", original, F.col("post_ids").alias("_old"),
-                            no_ids.alias("_new")).unionByName(
-            new.select("hashtag", "lang", "counter", no_ids.alias("_old"),
-                       F.col("post_ids").alias("_new")))
-        merged = parts.groupBy("hashtag", "lang").agg(
-            F.sum("counter").cast("bigint").alias("counter"),
-            F.flatten(F.collect_list("_old")).alias("_old"),
-            F.flatten(F.collect_list("_new")).alias("_new"))
-        return merged.select("hashtag", "lang", "counter",
-                             F.col("_old").alias("post_ids"), F.col("_new").alias("new_ids"))
-
-    def stream_delta_ids(self) -> DataFrame:
-        keys = self._deltas_dir.keys()
-        if keys is None:
-            return self.spark.createDataFrame([], "delta string")
-        return keys.where(F.col("delta").startswith("stream-"))
+        keys = ["hashtag", "lang"]
+        return joined_segments(merged_segments(self._rows(self.live_parts()), keys), keys)
 
     def bind_checkpoint(self, checkpoint: str) -> None:
-        """Tie the store to one streaming checkpoint; refuse any other.
-
-        A new checkpoint restarts batch numbering at 0 and would overwrite the
-        deltas of the first run, so a store already fed by a stream cannot be
-        paired with a different checkpoint.
-        """
-        owner_path = f"{self.path}/_owner"
-        owners = self._read_owner(owner_path)
-        if owners is None:
-            if not self.stream_delta_ids().isEmpty():
-                raise StoreOwnershipError(f"{self.path} was fed by a stream without an owner record")
-            self.spark.createDataFrame([(checkpoint,)], "checkpoint string") \
-                .write.mode("errorifexists").json(owner_path)
-        elif owners != checkpoint:
-            raise StoreOwnershipError(
-                f"{self.path} belongs to checkpoint {owners!r}, not {checkpoint!r}")
-
-    def _read_owner(self, owner_path: str) -> str | None:
-        try:
-            row = self.spark.read.schema("checkpoint string").json(owner_path).first()
-        except Exception as exc:  # the owner record is absent until the first bind
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return row["checkpoint"] if row else None
+        """Tie the store to one streaming checkpoint; refuse any other."""
+        commits = self._parts.commits()
+        fed = commits is not None and not commits.where(F.col("part").startswith("stream-")).isEmpty()
+        bind_checkpoint(self.spark, self.path, checkpoint, fed)

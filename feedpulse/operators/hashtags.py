@@ -22,33 +22,44 @@ def rank_order() -> list:
     return [F.col("counter").desc(), F.col("lang").desc(), F.col("hashtag").desc()]
 
 
-def hashtag_occurrences(posts: DataFrame) -> DataFrame:
-    """One row per use: ``hashtag, lang, post_id, user_id``."""
+def hashtag_occurrences(posts: DataFrame, *more: str) -> DataFrame:
+    """One row per use: ``hashtag, lang, post_id, user_id`` and ``more`` columns of the post."""
     with_lang = posts.where(F.col("lang").isNotNull() & (F.col("lang") != ""))
-    uses = with_lang.select(F.explode("hashtags").alias("hashtag"), "lang", "post_id", "user_id")
+    uses = with_lang.select(F.explode("hashtags").alias("hashtag"), "lang", "post_id", "user_id", *more)
     return uses.where(F.col("hashtag").isNotNull() & (F.col("hashtag") != ""))
 
 
-# Post ids are time-ordered; ids sharing their bits above this shift form one range
-# bucket (about 17 minutes of posts), and buckets order ids exactly.
-ID_BUCKET_SHIFT = 36
+# Post ids are time-ordered; ids sharing their bits above this shift form one range (about 17
+# minutes of posts), and ranges order ids exactly.
+ID_RANGE_SHIFT = 36
 
 
-def sorted_id_lists(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys..., counter, post_ids`` with each key's ``post_id`` values in ascending order.
+def id_segments(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys..., counter, id_range, post_ids``: each key's ids, ascending, one row per range."""
+    return (rows.groupBy(*keys, F.shiftright("post_id", ID_RANGE_SHIFT).alias("id_range"))
+            .agg(F.count(F.lit(1)).alias("counter"), F.sort_array(F.collect_list("post_id")).alias("post_ids"))
+            .select(*keys, "counter", "id_range", "post_ids"))
 
-    A key's list is one value, but it is not sorted in one task: ids are first
-    collected and sorted per (key, id range bucket), in parallel even for the hottest
-    key, and the sorted pieces are then only concatenated in bucket order.
+
+def merged_segments(segments: DataFrame, keys: list[str]) -> DataFrame:
+    """Segments of the same key and range as one; a list without a range keeps its order."""
+    ids = F.flatten(F.collect_list("post_ids"))
+    return (segments.groupBy(*keys, "id_range").agg(F.sum("counter").alias("counter"), ids.alias("_ids"))
+            .select(*keys, "counter", "id_range",
+                    F.when(F.col("id_range").isNull(), F.col("_ids")).otherwise(F.sort_array("_ids"))
+                    .alias("post_ids")))
+
+
+def joined_segments(segments: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys..., counter, post_ids``: the lists of each key in the order of their ranges.
+
+    A key's list is one value, but no task sorts it: sorted segments are only put in a row.
     """
-    bucket = F.shiftright(F.col("post_id"), ID_BUCKET_SHIFT)
-    pieces = (rows.groupBy(*keys, bucket.alias("_bucket"))
-              .agg(F.count(F.lit(1)).alias("counter"),
-                   F.sort_array(F.collect_list("post_id")).alias("_ids")))
-    ordered = F.array_sort(F.collect_list(F.struct("_bucket", "_ids")))
-    return (pieces.groupBy(*keys)
-            .agg(F.sum("counter").cast("bigint").alias("counter"),
-                 F.flatten(F.transform(ordered, lambda piece: piece["_ids"])).alias("post_ids")))
+    place = F.coalesce("id_range", F.lit(-(1 << 63)).cast("bigint")).alias("place")
+    ordered = F.array_sort(F.collect_list(F.struct(place, F.col("post_ids").alias("ids"))))
+    return segments.groupBy(*keys).agg(
+        F.sum("counter").alias("counter"),
+        F.flatten(F.transform(ordered, lambda segment: segment["ids"])).alias("post_ids"))
 
 
 def hashtag_totals(occurrences: DataFrame) -> DataFrame:
@@ -56,7 +67,8 @@ def hashtag_totals(occurrences: DataFrame) -> DataFrame:
 
     Jobs that only rank read the counter and never the list.
     """
-    return sorted_id_lists(occurrences, ["hashtag", "lang"])
+    keys = ["hashtag", "lang"]
+    return joined_segments(id_segments(occurrences, keys), keys)
 
 
 def scan_language(store: DataFrame, lang: str) -> DataFrame:

@@ -13,6 +13,7 @@ job                              output
 ``languages``                    top 10 languages per 20 s batch
 ``windowed-languages``           top 15 languages per 20 s batch and 60 s window
 ``users``                        top 20 display names of one language, both grains
+``trending``                     top 10 hashtags per language and 60 s window, with totals
 ``hashtag-writer``               upserts every hashtag use into the durable store
 ``post-archive``                 keeps one current row per post in a durable table
 ``hashtag-reader``               top 10 stored hashtags of a language, as JSON lines
@@ -25,11 +26,13 @@ import argparse
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedpulse.functions.windows import duration_ms
 from feedpulse.operators.hashtag_store import HashtagStore
 from feedpulse.functions.json_render import hashtag_count_json
 from feedpulse.operators.hashtags import top_hashtags
+from feedpulse.operators.joins import small_side
 from feedpulse.operators.languages import language_pairs
 from feedpulse.operators.post_archive import PostArchive
 from feedpulse.session import build_session
@@ -110,6 +113,26 @@ def post_archive_job(spark: SparkSession, landed_dir: str, archive_path: str, ru
     return streams.run_post_archive(lines, PostArchive(spark, archive_path), run)
 
 
+def trending_hashtags_job(spark: SparkSession, feed_dir: str, store_path: str, run: StreamRun) -> DataFrame:
+    """The 10 leading hashtags of every language over the last 60 s, every 20 s, with all-time totals.
+
+    ``stored_counter`` is what the store at ``store_path`` held when the job first started,
+    0 for a tag it didn't have.  A restarted job goes on with the same totals, though the store
+    may have grown.
+    """
+    store = HashtagStore(spark, store_path)
+    parts = store.pinned_parts(f"{run.output}/store-parts")
+    grains = [streams.trending_grain(spark, run)]
+    streams.run_windowed(spark, streams.stream_converted_feed(spark, feed_dir, run), grains, run, "trending")
+    leading = streams.grain_results(grains)
+    keys = ["hashtag", "lang"]
+    # Few stored tags lead a window; the others drop out before the counters are added up.
+    stored = store.counters(parts).join(small_side(leading.select(*keys).distinct()), keys, "left_semi")
+    return leading.join(stored, keys, "left").select(
+        "window_start_ms", "window_end_ms", "lang", "rank", "hashtag", "n_uses",
+        F.coalesce("counter", F.lit(0)).alias("stored_counter"))
+
+
 def hashtag_reader_job(spark: SparkSession, totals: DataFrame, lang: str, output: str,
                        k: int = 10, print_rows: bool = True) -> DataFrame:
     """Write the top k hashtags of ``lang`` as JSON lines and return ``rank, json``.
@@ -132,8 +155,8 @@ def _parse(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="feedpulse.plans.jobs", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=["preview", "volume", "languages", "windowed-languages",
-                                        "users", "hashtag-writer", "post-archive",
-                                        "hashtag-reader"])
+                                        "users", "trending", "hashtag-writer",
+                                        "post-archive", "hashtag-reader"])
     parser.add_argument("--feed", help="folder of landed JSON-lines statuses")
     parser.add_argument("--languages", help="tab-separated language file")
     parser.add_argument("--lang", help="language code (users, hashtag-reader)")
@@ -174,6 +197,8 @@ def main(argv: list[str] | None = None) -> None:
         if not args.lang:
             raise SystemExit("users needs --lang")
         user_ranking_job(spark, args.feed, args.languages, args.lang, run)
+    elif args.job == "trending":
+        trending_hashtags_job(spark, args.feed, args.store, run)
     elif args.job == "post-archive":
         post_archive_job(spark, args.feed, args.store, run)
     elif args.job == "hashtag-writer":

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.json_render import post_json
 from feedpulse.functions.windows import duration_ms, floor_to, pane_ms, with_window_end
 from feedpulse.operators.hashtag_store import HashtagStore
+from feedpulse.operators.hashtags import hashtag_occurrences
 from feedpulse.operators.ingest import convert_statuses, read_post_table, with_post_day
 from feedpulse.operators.joins import small_side
 from feedpulse.operators.post_archive import PostArchive
@@ -86,10 +87,11 @@ def run_stream(stream: DataFrame, handler: BatchHandler, run: StreamRun, name: s
     query.awaitTermination()
 
 
-def _show(rows: DataFrame, order: Sequence[str], run: StreamRun, title: str) -> None:
-    """Print the first rows of every window, one partition at a time."""
+def _show(rows: DataFrame, order: Sequence[str], run: StreamRun, title: str,
+          per: Sequence[str] = ("window_start_ms",)) -> None:
+    """Print the first rows of every window (of every ``per``), one partition at a time."""
     if run.print_rows:
-        in_window = Window.partitionBy("window_start_ms").orderBy(*order)
+        in_window = Window.partitionBy(*per).orderBy(*order)
         shown = rows.withColumn("_row", F.row_number().over(in_window)) \
             .where(F.col("_row") <= run.print_rows).drop("_row")
         print(f"-- {title}")
@@ -199,6 +201,8 @@ class Grain:
     partials: Callable[[DataFrame], DataFrame]
     order: Sequence[str]
     columns: Sequence[str] = ()
+    # What has rows of its own to print: a window, or a window's language.
+    per: Sequence[str] = ("window_start_ms",)
 
 
 def run_windowed(spark: SparkSession, stream: DataFrame, grains: Sequence[Grain], run: StreamRun,
@@ -211,7 +215,7 @@ def run_windowed(spark: SparkSession, stream: DataFrame, grains: Sequence[Grain]
         try:
             for grain in grains:
                 emitted = grain.store.add_batch(grain.partials(batch), batch_id)
-                _show(emitted, grain.order, run, f"{name} {grain.name} batch {batch_id}")
+                _show(emitted, grain.order, run, f"{name} {grain.name} batch {batch_id}", grain.per)
                 # batches before this one are committed, so their versions can be folded
                 if run.compact_every and batch_id and batch_id % run.compact_every == 0:
                     grain.store.compact(batch_version(batch_id - 1))
@@ -224,7 +228,7 @@ def run_windowed(spark: SparkSession, stream: DataFrame, grains: Sequence[Grain]
         for grain in grains:
             drained = grain.store.drain()
             if drained is not None:
-                _show(drained, grain.order, run, f"{name} {grain.name} end of input")
+                _show(drained, grain.order, run, f"{name} {grain.name} end of input", grain.per)
 
 
 def language_grain(spark: SparkSession, run: StreamRun, pairs: DataFrame, size: str, slide: str,
@@ -266,6 +270,32 @@ def preview_grain(spark: SparkSession, run: StreamRun, size: str = "10 seconds",
                  ["window_start_ms", "rank"])
 
 
+def trending_store(spark: SparkSession, path: str, size_ms: int, slide_ms: int, k: int,
+                   delay_ms: int) -> WindowStore:
+    keys = ["lang", "hashtag"]
+
+    def finish(expanded: DataFrame) -> DataFrame:
+        uses = expanded.groupBy("window_start_ms", *keys).agg(F.sum("n").alias("n_uses"))
+        order = [F.desc("n_uses"), F.desc("hashtag")]
+        return with_window_end(rank_within(uses, ["window_start_ms", "lang"], order, k), size_ms) \
+            .select("window_start_ms", "window_end_ms", "lang", "rank", "hashtag", "n_uses")
+    return WindowStore(spark, path, size_ms, slide_ms, delay_ms,
+                       "_pane bigint, lang string, hashtag string, n bigint", finish,
+                       combine=_sum_panes(keys))
+
+
+def trending_grain(spark: SparkSession, run: StreamRun, size: str = "60 seconds",
+                   slide: str = "20 seconds", k: int = 10, delay: str = DEFAULT_DELAY) -> Grain:
+    """The k leading hashtags of every language and window; repeated uses and posts count again."""
+    size_ms, slide_ms = duration_ms(size), duration_ms(slide)
+    pane = pane_ms(size_ms, slide_ms)
+    store = trending_store(spark, f"{run.output}/trending", size_ms, slide_ms, k, duration_ms(delay))
+    return Grain("trending", store,
+                 lambda b: pane_counts(hashtag_occurrences(b, "ts_ms"), ["lang", "hashtag"], pane),
+                 ["window_start_ms", "lang", "rank"], ["post_id", "user_id", "lang", "hashtags", "ts_ms"],
+                 per=["window_start_ms", "lang"])
+
+
 def grain_results(grains: Sequence[Grain], zero_fill: dict[str, tuple[int, int]] | None = None
                   ) -> DataFrame:
     """Newest results of every grain, tagged by grain name when there are several."""
@@ -307,6 +337,8 @@ def run_hashtag_store(spark: SparkSession, posts: DataFrame, store: HashtagStore
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.apply_posts(batch, f"stream-{batch_id:012d}")
+        if run.compact_every and batch_id % run.compact_every == run.compact_every - 1:
+            store.fold()
         if run.print_rows:
             print(f"-- hashtag store batch {batch_id}")
 

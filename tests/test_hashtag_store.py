@@ -1,9 +1,10 @@
 import pytest
 
-from feedpulse.operators.hashtag_store import HashtagStore, StoreOwnershipError
+from feedpulse.operators.hashtag_store import HashtagStore
 from feedpulse.operators.hashtags import hashtag_occurrences, hashtag_totals
 from feedpulse.operators.heavy_hitters import approx_top_pairs
 from feedpulse.session import new_work_dir
+from feedpulse.sources.ownership import StoreOwnershipError
 from feedpulse.sources.tables import read_posts, read_tag_totals
 from tests.golden import posts_df
 
@@ -112,3 +113,45 @@ def test_ids_stay_ascending_through_compaction(spark):
     row = store.read().first()
     assert (row["counter"], row["post_ids"]) == (5, [8, 7, 3, 5, 10])
     assert store.counters().first()["counter"] == 5
+
+
+def _one_post(spark, post_id):
+    return spark.createDataFrame([(post_id, 1, "en", ["t"])],
+                                 "post_id bigint, user_id bigint, lang string, hashtags array<string>")
+
+
+def _files(df):
+    return {f.split("part=")[1].split("/")[0] for f in df.inputFiles()}
+
+
+def test_reads_open_no_folded_part(spark):
+    store = HashtagStore(spark, new_work_dir(spark, "test-fold")).create()
+    for i in range(9):
+        store.apply_posts(_one_post(spark, i), f"b{i}")
+        store.fold(every=3)
+    # Three folds of three batches each were folded once more.
+    live = _files(store.counters()) - {"base"}
+    assert len(live) == 1 and live.pop().startswith("fold-2-")
+    then = store.live_parts()
+    assert store.compact() == 1
+    assert _files(store.read()) == {"snapshot-1"} == _files(store.counters())
+    store.apply_posts(_one_post(spark, 3), "b3")  # a folded batch replayed
+    store.apply_posts(_one_post(spark, 99), "new")
+    assert store.read().first()["post_ids"] == [*range(9), 99]
+    assert store.counters(then).first()["counter"] == 9
+
+
+def test_fold_that_stops_half_way(spark):
+    store = HashtagStore(spark, new_work_dir(spark, "test-fold")).create()
+    for i in range(3):
+        store.apply_posts(_one_post(spark, i), f"b{i}")
+    record, store._folds.write = store._folds.write, None
+    with pytest.raises(TypeError):
+        store.compact()
+    assert store.read().first()["post_ids"] == [0, 1, 2]
+    store._folds.write = record
+    assert store.compact() == 1 and store.read().first()["post_ids"] == [0, 1, 2]
+    with pytest.raises(FileExistsError):
+        store.create()
+    with pytest.raises(ValueError):
+        store.apply_posts(_one_post(spark, 1), "snapshot-1")
