@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,5 +60,19 @@ def expand_to_windows(panes: DataFrame, pane_col: str, size_ms: int, slide_ms: i
     return panes.withColumn("window_start_ms", F.explode(starts)).drop(pane_col)
 
 
+def spans_around(values: Iterable[int], reach: int, most: int = 64) -> list[tuple[int, int]]:
+    """Ranges (inclusive) that hold everything within ``reach`` of a value, ``most`` at most.
+
+    Ranges that overlap are one; if there are still too many, the nearest are joined, and the
+    result holds more than it must.
+    """
+    ordered = sorted(set(values))
+    gaps = sorted(((b - a, i) for i, (a, b) in enumerate(zip(ordered, ordered[1:])) if b - a > 2 * reach),
+                  reverse=True)[:most - 1]
+    ends = sorted(i for _, i in gaps) + [len(ordered) - 1]
+    starts = [0] + [i + 1 for i in ends[:-1]]
+    return [(ordered[a] - reach, ordered[b] + reach) for a, b in zip(starts, ends)] if ordered else []
+
+
 def with_window_end(df: DataFrame, size_ms: int) -> DataFrame:
     return df.withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms).cast("bigint"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.json_render import hashtag_count_json
+from feedpulse.operators.numbering import numbered
 from feedpulse.operators.ranking import rank_within
 
 def rank_order() -> list:
@@ -77,26 +78,9 @@ def scan_language(store: DataFrame, lang: str) -> DataFrame:
 
 
 def ranking_full(store: DataFrame, lang: str) -> DataFrame:
-    """Every stored hashtag of one language with its rank in the store's order.
-
-    Rows are bucketed by (counter, first two characters of the tag); each bucket's
-    offset comes from a small table of bucket sizes, so rows are numbered inside
-    buckets in parallel instead of in one global sort.
-    """
+    """Every stored hashtag of one language with its rank in the store's order."""
     rows = scan_language(store, lang).select("hashtag", "lang", "counter")
-    rows = rows.withColumn("_prefix", F.substring("hashtag", 1, 2))
-    bucket_order = [F.col("counter").desc(), F.col("_prefix").desc()]
-    sizes = rows.groupBy("counter", "_prefix").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(Window.orderBy(*bucket_order)
-                                       .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0).cast("bigint"))).drop("_size")
-    inside = Window.partitionBy("counter", "_prefix").orderBy(F.col("hashtag").desc())
-    numbered = rows.withColumn("_local", F.row_number().over(inside))
-    return (numbered.join(offsets, ["counter", "_prefix"])
-            .select((F.col("_offset") + F.col("_local")).cast("bigint").alias("rank"),
-                    "hashtag", "lang", "counter"))
+    return numbered(rows, rank_order()).select("rank", "hashtag", "lang", "counter")
 
 
 def top_hashtags(store: DataFrame, lang: str, k: int = 10) -> DataFrame:

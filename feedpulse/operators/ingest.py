@@ -108,6 +108,12 @@ def read_post_table(spark, path: str) -> DataFrame:
     return spark.read.schema(POST_SCHEMA + ", day date").parquet(path).select(*POST_COLUMNS)
 
 
+def status_outcomes(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ("line_id",)) -> DataFrame:
+    """``post_id`` and ``ts_ms`` of every line, and the first failed check, null if it converts."""
+    return parse_status_fields(lines, line_col).select(
+        *keep, F.col("_post_id").alias("post_id"), F.col("_ts_ms").alias("ts_ms"), _reject_reason().alias("reason"))
+
+
 def status_rejects(lines: DataFrame, line_col: str = "line",
                    keep: Sequence[str] = ("line_id", "source_file")) -> DataFrame:
     """Quarantine report: one row per dropped line with the first failed check."""
@@ -135,5 +141,5 @@ def content_text(lines: DataFrame, line_col: str = "line",
 
 
 __all__ = ["REJECT_REASONS", "POST_COLUMNS", "convert_statuses", "status_rejects",
-           "status_field_values", "content_text", "parse_status_fields", "write_post_table",
+           "status_field_values", "status_outcomes", "content_text", "parse_status_fields", "write_post_table",
            "read_post_table", "with_post_day"]

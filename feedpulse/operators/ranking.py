@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.windows import expand_to_windows, floor_to, pane_ms, with_window_end
 from feedpulse.operators.joins import join_small
+from feedpulse.operators.numbering import numbered
 
 LANGUAGE_COLUMNS = ["window_start_ms", "window_end_ms", "rank", "language_name", "n_posts"]
 USER_COLUMNS = ["window_start_ms", "window_end_ms", "rank", "n_posts", "user_name"]
@@ -90,10 +91,15 @@ def user_counts(posts: DataFrame, pairs: DataFrame, code: str, size_ms: int, sli
 
 
 def top_users(counts: DataFrame, k: int | None, by_lang: bool = False) -> DataFrame:
-    """Rank display names per window by count descending, then name ascending."""
+    """Rank display names per window by count descending, then name ascending.
+
+    Without a cut a window can hold very many names; they are numbered by ranges, not in one task.
+    """
     order = [F.col("n_posts").desc(), F.col("user_name").asc()]
     parts = ["lang", "window_start_ms"] if by_lang else ["window_start_ms"]
     cols = (["lang"] if by_lang else []) + USER_COLUMNS
+    if k is None:
+        return numbered(counts, order, within=parts).select(*cols)
     return rank_within(counts, parts, order, k).select(*cols)
 
 

@@ -12,15 +12,18 @@ from feedpulse.operators.ranking import pane_counts, panes_to_windows
 SPINE_BLOCK = 4096
 
 
-def window_spine(counts: DataFrame, slide_ms: int) -> DataFrame:
+def window_spine(counts: DataFrame, slide_ms: int, count: str = "n_posts") -> DataFrame:
     """Every window start from the first to the last start in ``counts``, step ``slide_ms``.
 
     Built in two levels (blocks, then windows inside each block) so a long time
-    range is expanded by many tasks rather than one.
+    range is expanded by many tasks rather than one.  ``count`` names the column of counts.
     """
     step = F.lit(slide_ms).cast("bigint")
     block = F.lit(slide_ms * SPINE_BLOCK).cast("bigint")
-    bounds = counts.agg(F.min("window_start_ms").alias("lo"), F.max("window_start_ms").alias("hi"))
+    # The bounds read the same columns and filter as the join that follows, though no count is 0
+    # and no start null: Spark then shuffles windows once for both and scans the rows once.
+    start = F.when(F.col(count) > 0, F.col("window_start_ms"))
+    bounds = counts.where(F.col("window_start_ms").isNotNull()).agg(F.min(start).alias("lo"), F.max(start).alias("hi"))
     blocks = (bounds.where(F.col("lo").isNotNull())
               .select(F.explode(F.sequence("lo", "hi", block)).alias("block_start"), "hi")
               .repartition("block_start"))

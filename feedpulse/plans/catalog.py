@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.html import html_to_text as html_text
 from feedpulse.operators import hashtags as tags
+from feedpulse.operators.feed_health import feed_health
 from feedpulse.operators.hashtag_store import HashtagStore
 from feedpulse.operators.heavy_hitters import approx_top_pairs
 from feedpulse.operators.ingest import (content_text, convert_statuses, read_post_table,
@@ -26,6 +27,7 @@ from feedpulse.operators.languages import (attach_language_names, language_line_
 from feedpulse.operators.preview import post_json_rows, post_preview as preview
 from feedpulse.operators.ranking import (language_counts, top_languages, top_users,
                                          user_counts, user_counts_all_languages)
+from feedpulse.operators.related_hashtags import related_hashtags as related
 from feedpulse.operators.volume import post_volume
 from feedpulse.session import new_work_dir
 from feedpulse.sources import tables
@@ -89,6 +91,11 @@ def post_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_json_rows(_posts(spark, data_dir))
 
 
+def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, failures, repeats and delays per minute of landing."""
+    return feed_health(_lines(spark, data_dir, ["line_id", "received_at", "line"]))
+
+
 # -- languages ---------------------------------------------------------------------
 
 def language_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,6 +250,11 @@ def top_hashtags_all_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.top_hashtags_all_languages(tables.read_tag_totals(spark, data_dir), TOP_TAGS)
 
 
+def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 hashtags most often used in the same posts as each hashtag."""
+    return related(_posts(spark, data_dir, "post_id", "lang", "hashtags"), TOP_TAGS)
+
+
 def hashtag_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored totals as JSON lines and read the written lines back."""
     out = new_work_dir(spark, "hashtag-json")

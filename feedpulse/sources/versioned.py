@@ -41,7 +41,7 @@ class VersionedFolder:
         where = f"{self.key}={value}/attempt={attempt}"
         rows.write.mode("errorifexists").partitionBy(*self.partition_by) \
             .parquet(f"{self.path}/data/{where}")
-        self.spark.createDataFrame([(int(time.time() * 1000),)], "committed_ms bigint") \
+        self.spark.range(1, numPartitions=1).select(F.lit(time.time_ns() // 1_000_000).alias("committed_ms")) \
             .write.mode("errorifexists").parquet(f"{self.path}/commits/{where}")
 
     def commits(self) -> DataFrame | None:

@@ -12,10 +12,10 @@ take the newest version of every window.  No row is dropped for being late.
 
 ``drain`` closes every remaining window at the end of a bounded replay.
 
-``compact`` folds the partials and progress of committed versions into one snapshot,
+A batch's work depends on its own panes: their windows say which stored partials can matter,
+and only these ranges of panes are read.  ``compact`` folds the partials and progress of committed versions into one snapshot,
 so each batch reads one snapshot plus the versions after it instead of one folder
-per batch ever applied.  Partials are partitioned by day of their pane, so a batch
-reads only the days its windows can touch.
+per batch ever applied.
 
 Versions: batch ``b`` writes ``2b + 2``; a drain after batch ``b`` writes ``2b + 3``.
 """
@@ -23,11 +23,14 @@ Versions: batch ``b`` writes ``2b + 2``; a drain after batch ``b`` writes ``2b +
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.windows import pane_ms, window_starts_of_pane
+from feedpulse.functions.windows import pane_ms, spans_around, window_starts_of_pane
+from feedpulse.operators.joins import BROADCAST_MAX_ROWS
 from feedpulse.sources.versioned import VersionedFolder
 
 Finisher = Callable[[DataFrame], DataFrame]
@@ -89,16 +92,20 @@ class WindowStore:
         day = F.floor(F.col("_pane") / F.lit(DAY_MS)).cast("bigint")
         folder.write(partials.withColumn("_day", day), value)
 
-    def _partials(self, upto: int, days: list[int] | None = None) -> DataFrame:
-        """Partials of every version up to ``upto`` (only ``days``, if given)."""
-        in_days = None if days is None else F.col("_day").isin(days)
+    def _partials(self, upto: int, spans: list[tuple[int, int]] | None = None) -> DataFrame:
+        """Partials of every version up to ``upto`` (only panes in ``spans``, if given)."""
+        wanted = None
+        if spans is not None:
+            # Days prune folders, panes prune row groups.
+            wanted = reduce(or_, [F.col("_day").between(a // DAY_MS, b // DAY_MS) & F.col("_pane").between(a, b)
+                                  for a, b in spans], F.lit(False))
         snap = self._snapshot_upto()
         if snap is None or upto < snap:
-            rows = self._partials_dir.read(F.col("version") <= upto, in_days)
+            rows = self._partials_dir.read(F.col("version") <= upto, wanted)
         else:
-            folded = self._snapshot_dir.read(F.col("upto") == snap, in_days) \
+            folded = self._snapshot_dir.read(F.col("upto") == snap, wanted) \
                 .withColumnRenamed("upto", "version")
-            recent = self._partials_dir.read(F.col("version").between(snap + 1, upto), in_days)
+            recent = self._partials_dir.read(F.col("version").between(snap + 1, upto), wanted)
             rows = folded.unionByName(recent)
         return rows.drop("_day")
 
@@ -138,39 +145,30 @@ class WindowStore:
         starts = window_starts_of_pane(F.col("_pane"), self.pane, self.size_ms, self.slide_ms)
         return partials.withColumn("window_start_ms", F.explode(starts))
 
-    def _days(self, touched: list[int] | None, prev_mark: int, mark: int, max_pane: int | None
-              ) -> list[int] | None:
-        """Days holding panes of the windows to report; None means every day."""
-        if prev_mark == _NEVER or max_pane is None:
-            return None
-        reach = self.size_ms + self.pane
-        hi = min(mark, max_pane + self.pane)
-        days = set(range((prev_mark - reach) // DAY_MS, hi // DAY_MS + 1))
-        spread = reach // DAY_MS + 1
-        for day in touched or []:
-            days.update(range(day - spread, day + spread + 1))
-        return sorted(days)
-
-    def _emit(self, version: int, touched: list[int] | None, prev_mark: int, mark: int,
-              max_pane: int | None) -> DataFrame:
+    def _emit(self, version: int, panes: list[int] | None, prev_mark: int, mark: int) -> DataFrame:
         """Results of windows closed by ``mark`` that closed just now or got new rows.
 
-        ``touched`` lists the days of this version's panes (None when draining).  One
-        pass over the partials: a window is flagged when any of its partials belongs
-        to this version, so choosing the windows, summing them and ranking them all
-        share one shuffle on the window start.
+        ``panes`` lists the panes of this version (None when draining).
         """
         end = F.col("window_start_ms") + F.lit(self.size_ms).cast("bigint")
-        days = self._days(touched, prev_mark, mark, max_pane)
-        expanded = self._expand(self._partials(version, days))
-        if touched is None:
-            flagged = expanded.withColumn("_hit", F.lit(0))
-        else:
-            own = (F.col("version") == F.lit(version)).cast("int")
-            flagged = expanded.withColumn(
-                "_hit", F.max(own).over(Window.partitionBy("window_start_ms")))
-        wanted = (end <= F.lit(mark)) & ((end > F.lit(prev_mark)) | (F.col("_hit") == 1))
-        return self.finish(flagged.where(wanted).drop("version", "_hit"))
+        just_closed = (end <= F.lit(mark)) & (end > F.lit(prev_mark))
+        if panes is None:
+            first = prev_mark - self.size_ms
+            return self.finish(self._expand(self._partials(version, [(first, _FOREVER)]).drop("version"))
+                               .where(just_closed))
+        late = [p for p in panes if p < prev_mark]
+        spans = spans_around(late, self.size_ms)
+        if mark > prev_mark:
+            spans.append((prev_mark - self.size_ms, mark))
+        rows = self._expand(self._partials(version, spans).drop("version"))
+        if not late:
+            return self.finish(rows.where(just_closed))
+        own = self._expand(self._partials_dir.read(F.col("version") == version).where(F.col("_pane") < prev_mark))
+        again = own.select("window_start_ms", F.lit(True).alias("_again")).distinct()
+        if len(late) <= BROADCAST_MAX_ROWS * self.slide_ms // self.size_ms:
+            again = F.broadcast(again)
+        return self.finish(rows.join(again, "window_start_ms", "left")
+                           .where(just_closed | (F.col("_again") & (end <= F.lit(mark)))).drop("_again"))
 
     def _results_folder(self, schema: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.path}/results", schema, "version", "bigint")
@@ -186,21 +184,18 @@ class WindowStore:
         version = batch_version(batch_id)
         self._write_partials(self._partials_dir, partials, version)
         stored = self._partials_dir.read(F.col("version") == version)
-        stats = stored.agg(F.max("_pane").alias("top"),
-                           F.collect_set("_day").alias("days")).first()
+        panes = stored.agg(F.collect_set("_pane")).first()[0]
         if self._running is not None and self._running[0] < version:
             before = self._running[1]
         else:  # first batch of this process, or a retried one: look it up
             progress = self._progress()
             before = (None if progress is None else
                       progress.where(F.col("version") < version).agg(F.max("max_pane")).first()[0])
-        seen = [p for p in (before, stats["top"]) if p is not None]
-        current = max(seen) if seen else None
-        self._progress_dir.write(
-            self.spark.createDataFrame([(current,)], "max_pane bigint"), version)
+        current = max([*panes, *([] if before is None else [before])], default=None)
+        self._progress_dir.write(self.spark.range(1, numPartitions=1).select(
+            F.lit(current).cast("bigint").alias("max_pane")), version)
         self._running = (version, current)
-        prev_mark, mark = self._mark(before), self._mark(current)
-        emitted = self._emit(version, sorted(stats["days"]), prev_mark, mark, current)
+        emitted = self._emit(version, panes, self._mark(before), self._mark(current))
         return self._write_results(emitted, version)
 
     def drain(self) -> DataFrame | None:
@@ -209,8 +204,7 @@ class WindowStore:
         if progress is None:
             return None
         row = progress.agg(F.max("version").alias("last"), F.max("max_pane").alias("top")).first()
-        mark = self._mark(row["top"])
-        emitted = self._emit(row["last"], None, mark, _FOREVER, row["top"])
+        emitted = self._emit(row["last"], None, self._mark(row["top"]), _FOREVER)
         return self._write_results(emitted, row["last"] + 1)
 
     def results(self) -> DataFrame:

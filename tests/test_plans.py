@@ -56,3 +56,15 @@ def test_posts_summarised_once_for_approximate_ranking(spark, sf_dir):
     df = catalog.approx_top_hashtags(spark, sf_dir)
     df.collect()
     assert "ReusedExchange" in _plan(df).split("Initial Plan")[0]
+
+
+@pytest.mark.parametrize("name", ["volume_tumbling", "volume_sliding"])
+def test_posts_scanned_once_for_volume(spark, sf_dir, name):
+    df = getattr(catalog, name)(spark, sf_dir)
+    df.collect()
+    assert _plan(df).split("Initial Plan")[0].count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["hashtag_ranking_full", "user_counts_sliding"])
+def test_full_rankings_sort_by_ranges(spark, sf_dir, name):
+    assert "Window [" not in _plan(getattr(catalog, name)(spark, sf_dir))
