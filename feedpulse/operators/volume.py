@@ -42,8 +42,9 @@ def zero_filled(counts: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
 
 def post_volume(posts: DataFrame, size_ms: int, slide_ms: int, time_col: str = "ts_ms",
                 fill_empty: bool = True) -> DataFrame:
-    """Posts per epoch-aligned window; every row counts, repeats included."""
-    panes = pane_counts(posts.select(time_col), [], pane_ms(size_ms, slide_ms), time_col)
+    """Posts per epoch-aligned window; every row with a time counts, repeats included."""
+    timed = posts.select(time_col).where(F.col(time_col).isNotNull())
+    panes = pane_counts(timed, [], pane_ms(size_ms, slide_ms), time_col)
     counts = panes_to_windows(panes, [], size_ms, slide_ms)
     if not fill_empty:
         return counts.select("window_start_ms", "window_end_ms", "n_posts")
