@@ -2,12 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm.storage import saved
 
 
+def joining_links(links: DataFrame) -> DataFrame:
+    """Links (a, b) without those that join nothing new within their partition.
+
+    They reach the same nodes.  A group of n nodes that are all linked keeps n - 1 links a
+    partition at most, of up to n * n.
+    """
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        above: dict[int, int] = {}
+
+        def top(node: int) -> int:
+            while (up := above.get(node, node)) != node:
+                above[node] = node = above.get(up, up)
+            return node
+
+        for batch in batches:
+            kept = []
+            for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
+                one, other = top(a), top(b)
+                if one != other:
+                    above[max(one, other)] = min(one, other)
+                    kept.append((a, b))
+            yield pd.DataFrame(kept, columns=["a", "b"], dtype="int64")
+    return links.select("a", "b").mapInPandas(keep, "a bigint, b bigint")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest node that each node reaches.
 

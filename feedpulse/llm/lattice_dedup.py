@@ -1,9 +1,10 @@
 """Near copies among embeddings, found in cells of the E8 lattice.
 
-Each table projects the unit vectors onto eight random directions and rounds the result to
-the nearest point of the E8 lattice, the densest packing in eight dimensions.  Vectors are
-compared when one lies in a cell that the other occupies or nearly occupies.  Links are
-decided by the exact cosine.
+Each table projects the unit vectors onto eight random directions, twice, and rounds both
+results to the nearest points of the E8 lattice, the densest packing in eight dimensions.  The
+two points together name a cell, so that unlike vectors seldom share one, however many there
+are.  Vectors are compared when one lies in a cell that the other occupies or nearly occupies.
+Links are decided by the exact cosine.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.components import components
+from feedpulse.llm.components import components, joining_links
 from feedpulse.llm.storage import saved
 
 COSINE = 0.98
-TABLES = 6
-PROBES = 4
+TABLES = 4
+# Neighbouring points tried for each of a cell's two points, its own included.
+PROBES = 2
 # Width of a lattice cell as a multiple of the distance of two linked vectors after projection.
 WIDTH = 3.0
 
@@ -43,9 +45,16 @@ def nearest_e8(x: np.ndarray) -> np.ndarray:
 
 
 def lattice_cells(vectors: np.ndarray, tables: int, probes: int, cosine: float) -> np.ndarray:
-    """Cell codes of unit vectors, [vector, table, probe]; probe 0 is the vector's own cell.
+    """Cell codes of unit vectors, [vector, table, probe]; probe 0 is the vector's own cell."""
+    both = lattice_points(vectors, 2 * tables, probes, cosine)
+    one, two = both[:, ::2, :, None], both[:, 1::2, None, :]
+    return (one * 1_000_003 + two).reshape(len(vectors), tables, probes * probes)
 
-    The others are the cells found when the point is pushed on from its own centre.
+
+def lattice_points(vectors: np.ndarray, tables: int, probes: int, cosine: float) -> np.ndarray:
+    """Codes of the nearest lattice points, [vector, projection, probe]; probe 0 is the nearest.
+
+    The others are found when the vector is pushed on from its nearest point.
     """
     n, size = vectors.shape
     random = np.random.default_rng(8)
@@ -90,12 +99,16 @@ def _usable(vector: Column) -> Column:
 
 
 def _cosines(a: pd.Series, b: pd.Series) -> pd.Series:
-    def cosine(x: np.ndarray, y: np.ndarray) -> float:
-        if len(x) != len(y):
-            return 0.0
-        x, y = (v.astype(np.float64) / np.abs(v).max() for v in (x, y))
-        return float(x @ y / np.sqrt((x @ x) * (y @ y)))
-    return pd.Series([cosine(x, y) for x, y in zip(a, b)], dtype="float64")
+    """Cosine of each pair of vectors; 0 if their lengths differ."""
+    out = np.zeros(len(a))
+    sizes = a.map(len).to_numpy()
+    alike = sizes == b.map(len).to_numpy()
+    for size in np.unique(sizes[alike]):
+        rows = np.flatnonzero(alike & (sizes == size))
+        x, y = (np.stack(v.to_numpy()[rows]).astype(np.float64) for v in (a, b))
+        x, y = (v / np.abs(v).max(axis=1, keepdims=True) for v in (x, y))
+        out[rows] = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+    return pd.Series(out)
 
 
 def linked_vectors(vectors: DataFrame, cosine: float = COSINE, tables: int = TABLES,
@@ -130,7 +143,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, tables: int = TAB
 
     others = links.select(F.col("a").alias("first"), F.col("copies_b").alias("n")) \
         .union(links.select("b", "copies_a")).groupBy("first").agg(F.sum("n").alias("n"))
-    reached = components(links.select("a", "b")).withColumnRenamed("node", "first")
+    reached = components(joining_links(links.select("a", "b"))).withColumnRenamed("node", "first")
     by_class = classes.withColumnRenamed("vec_id", "first").join(others, "first", "left") \
         .join(reached, "first", "left").select(
             "label", "embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

@@ -27,13 +27,14 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 # space or hyphens), and its identifier in machine-readable notices.
 LICENSES = [
     ("apache-1.1", r"apache (?:software )?license,? (?:version |v)?1\.1", r"Apache-1\.1"),
-    ("apache-2.0", r"apache (?:software )?(?:license)?,? ?(?:version |v)?2(?:\.0)?", r"Apache-2\.0"),
+    ("apache-2.0", r"apache (?:software )?license,? (?:version |v)?2(?:\.0)?", r"Apache-2\.0"),
     ("gpl-1.0", r"(?:gnu )?general public license,? (?:version |v)?1(?:\.0)?", r"GPL-1\.0[a-z+-]*"),
     ("gpl-2.0", r"(?:gnu )?general public license,? (?:version |v)?2(?:\.0)?", r"GPL-2\.0[a-z+-]*"),
     ("gpl-3.0", r"(?:gnu )?general public license,? (?:version |v)?3(?:\.0)?", r"GPL-3\.0[a-z+-]*"),
     ("gpl-2.0", r"gpl ?v?2(?:\.0)?", r"GPLv2"),
     ("gpl-3.0", r"gpl ?v?3(?:\.0)?", r"GPLv3"),
-    ("lgpl-2.0", r"(?:gnu )?library general public license", r"LGPL-2\.0[a-z+-]*"),
+    ("lgpl-2.0", r"(?:gnu )?(?:library|lesser) general public license,? (?:version |v)?2(?:\.0)?", r"LGPL-2\.0[a-z+-]*"),
+    ("lgpl-2.0", r"(?:gnu )?library general public license", r"LGPLv2"),
     ("lgpl-2.1", r"(?:gnu )?lesser general public license,? (?:version |v)?2\.1", r"LGPL-2\.1[a-z+-]*"),
     ("lgpl-3.0", r"(?:gnu )?lesser general public license,? (?:version |v)?3(?:\.0)?", r"LGPL-3\.0[a-z+-]*"),
     ("lgpl", r"(?:gnu )?lesser general public license", r"LGPL"),
@@ -88,6 +89,8 @@ LICENSES = [
     ("cc0-1.0", r"creative commons zero(?:,? (?:version |v)?1\.0)?", r"CC0-1\.0"),
     ("cc0-1.0", r"cc0(?:,? (?:version |v)?1\.0)?", r"CC0-1\.0"),
 ]
+# Names that are a licence only where something is granted under them; they name products too.
+GRANTED = [("apache-2.0", r"apache,? ?(?:version |v)?2(?:\.0)?")]
 # The Creative Commons family: every combination of terms, with or without a version.
 CC_TERMS = {"by-nc-nd": "non ?commercial no ?deriv(?:ative)?s", "by-nc-sa": "non ?commercial share ?alike",
             "by-nd": "no ?deriv(?:ative)?s", "by-sa": "share ?alike", "by-nc": "non ?commercial", "by": ""}
@@ -120,13 +123,22 @@ def _spaced(wording: str) -> str:
     return wording.replace(" ?", r"[\s-]*").replace(" ", r"[\s-]+")
 
 
+_GRANT = (r"(?:licensed|released|distributed|published|available|provided|covered) "
+          r"(?:under|by) (?:the )?(?:terms of (?:the )?)?")
+# A name ends before a space or sign, and not within a version number.
+_NAME_END = r"(?![\w-]|\.\d)"
+
+
+def _granted(label: str, name: str, keyword: str) -> Rule:
+    return Rule(label, keyword, rf"(?i)\b{_spaced(_GRANT + name)}{_NAME_END}", 3, 0.95)
+
+
 def _wordings(label: str, name: str, identifier: str, keyword: str) -> list[Rule]:
-    granted = r"(?:licensed|released|distributed|published|available|provided|covered) (?:under|by) (?:the )?(?:terms of (?:the )?)?"
     return [
         Rule(label, "spdx", rf"(?i:spdx-license-identifier:\s*){identifier}(?![\w.-])", 4, 1.0),
-        Rule(label, keyword, rf"(?i)\b{_spaced(granted + name)}(?![\w-])", 3, 0.95),
+        _granted(label, name, keyword),
         Rule(label, "licen", rf"(?im)^\W*licen[sc]e\W{{1,4}}(?-i:{identifier})\W*$", 2, 0.9),
-        Rule(label, keyword, rf"(?i)\b{_spaced(name)}(?![\w-])", 1, 0.6),
+        Rule(label, keyword, rf"(?i)\b{_spaced(name)}{_NAME_END}", 1, 0.6),
     ]
 
 
@@ -168,6 +180,7 @@ def license_rules() -> list[Rule]:
                       *_wordings(label, full + end, identifier, "commons attribution"),
                       Rule(label, "creativecommons.org", rf"(?i)creativecommons\.org/licenses/{terms}/{number}",
                            2, 0.9)]
+    rules += [_granted(label, name, _keyword(name)) for label, name in GRANTED]
     rules += [Rule(label, keyword, rf"(?i)\b{_spaced(wording)}", 2, 0.8)
               for label, keyword, wording in CLAUSES]
     return sorted(dict.fromkeys(rules), key=lambda rule: -rule.priority)

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import math
 import string
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,14 +93,14 @@ def _ordinary(token: Column) -> Column:
     """Logarithm of the probability of a string as ordinary text."""
     chances = {**{x: share / 100 for x, share in LETTERS.items()},
                **dict.fromkeys(string.digits, 1 / 10), **dict.fromkeys(_SIGNS, 1 / len(_SIGNS))}
-    one = F.create_map(*[F.lit(x) for c, p in chances.items() for x in (c, math.log(p))])
-    two = F.create_map(*[F.lit(x) for a, row in FOLLOWING.items() for b, p in row.items()
-                         for x in (a + b, math.log(p))])
     kinds = F.translate(token, string.ascii_lowercase + string.ascii_uppercase + string.digits + _SIGNS,
                         "a" * 26 + "A" * 26 + "0" * 10 + "-" * len(_SIGNS))
-    return F.aggregate(F.split(F.lower(token), ""), F.lit(0.0), lambda total, c: total + one[c]) \
-        + F.aggregate(F.sequence(F.lit(1), F.char_length(token) - 1), F.lit(0.0),
-                      lambda total, i: total + two[F.substring(kinds, i, F.lit(2))])
+    # Counting characters and changes one by one keeps the cost in proportion to the length.
+    lowered, n = F.lower(token), F.char_length(token)
+    one = [math.log(p) * (n - F.char_length(F.replace(lowered, F.lit(c), F.lit("")))) for c, p in chances.items()]
+    two = [math.log(p) * F.regexp_count(kinds, F.lit(f"(?={a}{b})"))
+           for a, row in FOLLOWING.items() for b, p in row.items()]
+    return reduce(add, one + two)
 
 
 def _with_randomness(tokens: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.components import components
@@ -96,11 +96,12 @@ def _features(percent: int, length: int):
             marks = [signatures(s, percent) for s in sets]
             ends = np.cumsum([0, *map(len, marks)]).astype(np.int32)
             values = np.concatenate([*marks, np.zeros(0, np.int64)])
+            digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                pa.array(digests, pa.binary()), pa.array(np.frombuffer(b"".join(digests), np.int64)[::2]),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
-                ["doc_id", "n_shingles", "digest", "signatures"])
+                ["doc_id", "n_shingles", "digest", "class", "signatures"])
     return run
 
 
@@ -163,22 +164,23 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHIN
     docs = docs.select("doc_id", "text")
     found = saved(docs.mapInArrow(
         _features(percent, length),
-        "doc_id bigint, n_shingles bigint, digest binary, signatures array<bigint>"),
+        "doc_id bigint, n_shingles bigint, digest binary, class bigint, signatures array<bigint>"),
         "shingle-signatures")
     known = found.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = saved(known.groupBy("digest").agg(F.min("doc_id").alias("first")), "shingle-classes")
-    marks = known.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi") \
-        .select("doc_id", F.explode("signatures").alias("signature"))
-    centres = marks.groupBy("signature").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")) \
-        .where("a < b").select("signature", "a")
-    near = saved(marks.join(centres, "signature").where("a != doc_id")
-                 .select("a", F.col("doc_id").alias("b")).distinct(), "shingle-candidates")
-    blocks = saved(components(near).withColumnsRenamed({"node": "doc_id", "component": "block"}),
+    classes = saved(known.groupBy("digest", "class", "n_shingles").agg(F.min("doc_id").alias("first")),
+                    "shingle-classes")
+    # Signatures are dealt out once.  They carry their set's class, half of its digest, so equal
+    # sets are one; should two digests agree in it, their sets only come into one block.
+    marks = known.select("class", F.explode("signatures").alias("signature"))
+    near = saved(marks.select("class", F.min("class").over(Window.partitionBy("signature")).alias("a"))
+                 .where("a != class").select("a", F.col("class").alias("b")).distinct(), "shingle-candidates")
+    blocks = components(near).withColumnsRenamed({"node": "class", "component": "block"})
+    blocks = saved(blocks.join(classes, "class").select(F.col("first").alias("doc_id"), "n_shingles", "block"),
                    "shingle-blocks")
 
-    sizes = blocks.join(known.select("doc_id", "n_shingles"), "doc_id").groupBy("block") \
-        .agg(F.ceil(F.sum("n_shingles") / TILE).cast("int").alias("parts"))
-    placed = saved(blocks.join(sizes, "block").withColumn(
+    sizes = saved(blocks.groupBy("block").agg(F.ceil(F.sum("n_shingles") / TILE).cast("int").alias("parts")),
+                  "shingle-block-sizes")
+    placed = saved(blocks.drop("n_shingles").join(sent_if_small(sizes), "block").withColumn(
         "part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")), "shingle-tiles")
     tiles = docs.join(sent_if_small(placed), "doc_id").withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -186,7 +188,7 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHIN
                           F.greatest("part", "other").alias("column")) \
         .applyInPandas(_link_tile(percent, length), "a bigint, b bigint")
     reached = components(links).withColumnRenamed("node", "first")
-    members = classes.join(reached, "first", "left") \
+    members = classes.select("digest", "first").join(reached, "first", "left") \
         .select("digest", F.coalesce("component", "first").alias("component"))
     return found.join(members, "digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component"))

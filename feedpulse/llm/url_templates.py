@@ -1,10 +1,11 @@
 """Allow and block lists for URLs, extended to the URLs that no rule names.
 
 URLs decided by a rule are the labelled examples.  Per host, paths form a tree of
-templates in which variable segments (numbers, long or rare ones) are wildcards.  From
+templates in which variable segments (those with digits, and long ones) are wildcards.  From
 the root down, a branch whose share of blocked URLs is statistically like its parent's
 is merged with the parent; any other keeps its own share, smoothed towards the
-parent's.  A template with a blocked share of one half or more is rejected.
+parent's.  A template with a blocked share of one half or more is rejected.  A host is judged
+by its own URLs alone, so one without labelled URLs is allowed.
 """
 
 from __future__ import annotations
@@ -37,8 +38,12 @@ RULES = (
 )
 
 _PARTS = r"(?s)\A.*?://([^/?#]*+)([^?#]*+)"
-# A segment seen less often than this on a host with many segments is a wildcard.
-RARE, MANY = 3, 20
+# A segment with a digit, or this long, is a wildcard.
+_VARIABLE = r"[0-9]|.{25}"
+# Levels of the tree; what follows in a longer path is one segment.
+LEVELS = 16
+# Blocked share of a host before anything is known of it.
+PRESUMED = 0.2
 # Weight of the parent's share, in URLs; |z| from which a branch differs from its parent.
 PRIOR, DIFFERENT = 4.0, 1.96
 
@@ -54,9 +59,8 @@ def _rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
 
 def _share(parent: Column, blocked: Column, n: Column) -> Column:
     """Blocked share of a branch, given its parent's."""
-    blocked, n = F.coalesce(blocked, F.lit(0)), F.coalesce(n, F.lit(0))
     spread = F.sqrt(F.greatest(parent * (1 - parent), F.lit(1e-4)) * n)
-    alike = (n == 0) | (F.abs(blocked - parent * n) < DIFFERENT * spread)
+    alike = F.abs(blocked - parent * n) < DIFFERENT * spread
     return F.when(alike, parent).otherwise((blocked + PRIOR * parent) / (n + PRIOR))
 
 
@@ -68,41 +72,29 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES) -> DataFrame:
     without ``://`` has an empty host and path.
     """
     url = F.coalesce("url", F.lit(""))
-    variable = r"[0-9]|.{25}"
     judged = (
         pages.select("page_id", lower_ascii(F.regexp_extract(url, _PARTS, 1)).alias("host"),
                      F.regexp_extract(url, _PARTS, 2).alias("path"))
         .withColumn("found", _rule(F.col("host"), F.col("path"), rules))
-        .withColumn("segments", F.transform(F.split("path", "/"), lambda s: F.when(
-            s.rlike(variable), "*").otherwise(s)))
-        .withColumn("first", F.coalesce(F.get("segments", F.lit(1)), F.lit("")))
-        .withColumn("rest", F.array_join(F.slice("segments", 3, F.greatest(
-            F.size("segments") - 2, F.lit(0))), "/")))
-    blocked = F.count_if(F.col("found.verdict") == "block").alias("blocked")
-    leaves = saved(judged.groupBy("host", "first", "rest").agg(
-        blocked, F.count("found").alias("labelled"), F.count("*").alias("n")), "url-templates")
-
-    segments = leaves.groupBy("host", "first").agg(F.sum("n").alias("n"))
-    crowded = segments.groupBy("host").agg(F.count("*").alias("different")).where(f"different >= {MANY}")
-    rare = segments.where(f"n < {RARE}").join(crowded, "host") \
-        .select("host", "first", F.lit("*").alias("wildcard"))
-    nodes = saved(leaves.join(rare, ["host", "first"], "left").withColumn(
-        "branch", F.coalesce("wildcard", "first")).drop("wildcard"), "url-branches")
-
-    def level(*keys: str) -> DataFrame:
-        return nodes.groupBy(*keys).agg(F.sum("blocked").alias("k"), F.sum("labelled").alias("m"))
-
-    total = nodes.agg(F.sum("blocked"), F.sum("labelled")).first()
-    shares = nodes.select("host", "first", "rest", "branch").withColumn(
-        "share", F.lit((total[0] or 0) / max(total[1] or 0, 1)))
-    for keys in (["branch"], ["host"], ["host", "branch"], ["host", "branch", "rest"]):
-        shares = shares.join(level(*keys), keys, "left") \
-            .withColumn("share", _share(F.col("share"), F.col("k"), F.col("m"))).drop("k", "m")
-    shares = saved(shares.select(
-        "host", "first", "rest", "share", F.concat_ws("/", F.lit(""), "branch", "rest")
-        .alias("template")), "url-shares")
-    return (judged.join(sent_if_small(shares), ["host", "first", "rest"], "left")
-            .select("page_id", "host", "path", F.col("found.rule").alias("rule"), "template",
-                    F.col("share").alias("blocked_share"),
-                    F.coalesce("found.verdict", F.when(F.col("share") >= 0.5, "block")
-                               .otherwise("allow")).alias("verdict")))
+        .withColumn("segments", F.transform(F.split("path", "/", LEVELS + 1), lambda s: F.when(
+            s.rlike(_VARIABLE), "*").otherwise(s)))
+        .withColumn("leaf", F.xxhash64("host", "segments")))
+    leaves = saved(judged.groupBy("leaf", "host", "segments").agg(
+        F.count_if(F.col("found.verdict") == "block").alias("blocked"), F.count("found").alias("labelled")),
+        "url-templates")
+
+    # Every template with the branches it lies in, the host's root first.
+    nodes = leaves.select("leaf", "blocked", "labelled", F.explode(F.transform(
+        F.sequence(F.lit(0), F.size("segments")), lambda depth: F.struct(
+            depth.alias("depth"), F.xxhash64("host", F.slice("segments", F.lit(1), depth)).alias("node")))).alias("at"))
+    tree = saved(nodes.where("labelled > 0").groupBy(F.col("at.node").alias("node")).agg(
+        F.sum("blocked").alias("k"), F.sum("labelled").alias("m")), "url-branches")
+    down = nodes.join(sent_if_small(tree), F.col("at.node") == F.col("node")).groupBy("leaf").agg(
+        F.array_sort(F.collect_list(F.struct("at.depth", "k", "m"))).alias("down"))
+    shares = saved(down.select("leaf", F.aggregate(
+        "down", F.lit(PRESUMED), lambda share, x: _share(share, x["k"], x["m"])).alias("share")), "url-shares")
+    share = F.coalesce("share", F.lit(PRESUMED))
+    return (judged.join(sent_if_small(shares), "leaf", "left")
+            .select("page_id", "host", "path", F.col("found.rule").alias("rule"),
+                    F.array_join("segments", "/").alias("template"), share.alias("blocked_share"),
+                    F.coalesce("found.verdict", F.when(share >= 0.5, "block").otherwise("allow")).alias("verdict")))

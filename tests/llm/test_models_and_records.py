@@ -42,9 +42,13 @@ def test_vector_links(spark):
     usable = {i: (np.array(v) / np.linalg.norm(v), label) for i, v, label in rows[:81]}
     expected = {i: sum(x @ y >= 0.98 for j, (y, m) in usable.items() if j != i and m == label)
                 for i, (x, label) in usable.items()}
-    found = {r.vec_id: r.n_links for r in linked_vectors(
-        spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()}
+    got = linked_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    found = {r.vec_id: r.n_links for r in got}
+    # Rows 4n to 4n + 3 are near copies; their labels split them in two groups.
+    assert all(r.component_id in (r.vec_id, r.vec_id - 1) for r in got if r.vec_id < 100)
+    assert sum(r.component_id != r.vec_id for r in got) >= 36
     assert all(found[i] == 0 for i in range(101, 106))
+    assert linked_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<double>, label int")).count() == 0
     assert all(found[i] <= n for i, n in expected.items())
     assert sum(found.values()) >= 0.9 * sum(expected.values()) > 0
 

@@ -12,7 +12,7 @@ from feedpulse.llm.licenses import license_rules, scan_licenses
 from feedpulse.llm.line_dedup import without_repeated_chunks
 from feedpulse.llm.secret_scan import scan_secrets
 from feedpulse.llm.shingle_join import linked_documents, one_of_each_group, shingle_set
-from feedpulse.llm.url_templates import judge_urls
+from feedpulse.llm.url_templates import UrlRule, judge_urls
 
 DOCS = "doc_id bigint, text string"
 
@@ -133,6 +133,18 @@ def test_licenses(spark):
                    (6, [], ["mpl-2.0"]), (8, [("gpl", 3)], ["gpl-3.0"])]
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Served by Apache 2.4 on Linux.", set()), ("We run Apache 2 here", set()),
+    ("Released under Apache 2.0.", {"apache-2.0"}), ("the Apache License, Version 2.0", {"apache-2.0"}),
+    ("GNU Library General Public License, version 2", {"lgpl-2.0"}),
+    ("GNU Lesser General Public License version 2", {"lgpl-2.0"}),
+    ("GNU Lesser General Public License version 2.1", {"lgpl-2.1"}),
+    ("GNU Lesser General Public License", {"lgpl"}), ("GNU General Public License v2", {"gpl-2.0"})])
+def test_labels_of_license_names(spark, text, labels):
+    found = scan_licenses(spark.createDataFrame([(1, text)], DOCS)).first().licenses
+    assert {d.label for d in found} == labels
+
+
 def test_other_text_under_the_same_id_stays(spark):
     passage, other = " ".join(_prose(12, 30)) + ".", " ".join(_prose(13, 30)) + "."
     rows = spark.createDataFrame([(1, passage), (2, passage), (2, other)], DOCS)
@@ -205,3 +217,27 @@ def test_url_rules(spark, url, host, path, rule, verdict):
     rows = spark.createDataFrame([(1, url), (2, "http://a.com/x")], "page_id bigint, url string")
     got = judge_urls(rows).where("page_id = 1").first()
     assert (got.host, got.path, got.rule, got.verdict) == (host, path, rule, verdict)
+
+
+def test_one_very_long_string(spark):
+    # Made-up image data for the test.
+    random.seed(3)
+    data = "".join(random.choices(string.ascii_letters + string.digits + "+/", k=1_000_000))
+    found = scan_secrets(spark.createDataFrame([(1, f"x {data} y"), (1, f"x {data} y"), (2, None)], DOCS)).collect()
+    assert [[(s.start, s.end) for s in r.random] for r in found if r.doc_id == 1] == [[(2, 1_000_002)]] * 2
+    assert scan_secrets(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_templates_are_judged_per_host(spark):
+    urls = [f"http://bad.net/es/{i}" for i in range(9)]  # blocked by rule
+    urls += ["http://bad.net/en/1", "http://other.org/es/1", "http://other.org/en/" + "a/" * 5000]
+    # A branch whose record differs from its host's keeps its own.
+    urls += [f"http://news.com/ad/{i}" for i in range(30)] + [f"http://news.com/text/{i}" for i in range(30)]
+    rules = (UrlRule("block", "net", "/es/"), UrlRule("block", "news.com", "/ad/1"), UrlRule("allow", "news.com", "/text/"))
+    rows = spark.createDataFrame(list(enumerate(urls)) + [(0, urls[0])], "page_id bigint, url string")
+    got = {urls[r.page_id]: r for r in judge_urls(rows, rules).collect()}
+    assert got["http://bad.net/en/1"].verdict == "block"  # all that is known of the host is blocked
+    assert got["http://other.org/es/1"].verdict == got[urls[11]].verdict == "allow"
+    assert got["http://news.com/ad/7"].verdict == "block" and got["http://news.com/ad/7"].rule is None
+    assert got["http://news.com/ad/7"].template == "/ad/*"
+    assert judge_urls(rows.limit(0)).count() == 0
