@@ -67,12 +67,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     stay, and so do those that only rows without an id or with the same id share.
     """
     runs = saved(_with_runs(with_key(docs).where("doc_id IS NOT NULL"), min_words)
-                 .select("doc_id", "key", "runs"), "passage-prints") \
-        .select("doc_id", "key", F.inline("runs"))
-    repeated = sent_if_small(saved(
-        runs.groupBy("print").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-        .where("owner < last").drop("last"), "repeated-prints"))
-    return (runs.join(repeated, "print").where("doc_id > owner")
+                 .select("key", "runs"), "passage-prints").select("key", F.inline("runs"))
+    repeated = saved(
+        runs.groupBy("print").agg(F.min("key.id").alias("owner"), F.max("key.id").alias("last"))
+        .where("owner < last").drop("last"), "repeated-prints")
+    # Repeated prints grow with the documents, so they are dealt out like the runs at any size.
+    return (runs.join(repeated.hint("merge"), "print").where("key.id > owner")
             .select("key", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("line"))
             .groupBy("key").agg(F.collect_set("line").alias("lines_to_remove")))
 
