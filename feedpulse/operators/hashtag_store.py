@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.operators.hashtags import (hashtag_occurrences, id_segments, joined_segments,
                                           merged_segments)
+from feedpulse.operators.joins import small_side
 from feedpulse.schemas import HASHTAG_TOTALS_SCHEMA
 from feedpulse.sources.ownership import bind_checkpoint
 from feedpulse.sources.versioned import VersionedFolder
@@ -146,6 +147,11 @@ class HashtagStore:
         rows = self._rows(self.live_parts() if parts is None else parts)
         return rows.groupBy("hashtag", "lang").agg(F.sum("counter").alias("counter"))
 
+    def post_ids(self, keys: DataFrame) -> DataFrame:
+        """``hashtag, lang, post_id``: one row per use of the few given (hashtag, lang) keys."""
+        return self._rows(self.live_parts()).join(small_side(keys), ["hashtag", "lang"], "left_semi") \
+            .select("hashtag", "lang", F.explode("post_ids").alias("post_id"))
+
     def read(self) -> DataFrame:
         """The full store: ``hashtag, lang, counter, post_ids``."""
         keys = ["hashtag", "lang"]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.html import html_to_text as html_text
 from feedpulse.operators import hashtags as tags
 from feedpulse.operators.feed_health import feed_health
+from feedpulse.operators.hashtag_digest import hashtag_digest
 from feedpulse.operators.hashtag_store import HashtagStore
 from feedpulse.operators.heavy_hitters import approx_top_pairs
 from feedpulse.operators.ingest import (content_text, convert_statuses, read_post_table,
@@ -250,6 +251,14 @@ def top_hashtags_all_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.top_hashtags_all_languages(tables.read_tag_totals(spark, data_dir), TOP_TAGS)
 
 
+def hashtag_digest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest posts behind the leading hashtags of every language, the landed feed's uses added."""
+    lines = tables.written(_converted(spark, data_dir, ("line_id",)), "digest-posts")
+    store = HashtagStore(spark, new_work_dir(spark, "digest-store")).create(tables.read_tag_totals(spark, data_dir))
+    store.apply_posts(lines.select("post_id", "user_id", "lang", "hashtags"), "feed")
+    return hashtag_digest(store, lines, TOP_TAGS)
+
+
 def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 hashtags most often used in the same posts as each hashtag."""
     return related(_posts(spark, data_dir, "post_id", "lang", "hashtags"), TOP_TAGS)

@@ -15,6 +15,8 @@ job                              output
 ``users``                        top 20 display names of one language, both grains
 ``trending``                     top 10 hashtags per language and 60 s window, with totals
 ``hashtag-writer``               upserts every hashtag use into the durable store
+``audience``                     accounts per language, hour and day
+``corrections``                  hashtag totals true to each post's current version
 ``post-archive``                 keeps one current row per post in a durable table
 ``hashtag-reader``               top 10 stored hashtags of a language, as JSON lines
 ===============================  ==================================================
@@ -35,9 +37,13 @@ from feedpulse.operators.hashtags import top_hashtags
 from feedpulse.operators.joins import small_side
 from feedpulse.operators.languages import language_pairs
 from feedpulse.operators.post_archive import PostArchive
+from feedpulse.operators.store_corrections import corrected_totals
+from feedpulse.schemas import HASHTAG_TOTALS_SCHEMA
 from feedpulse.session import build_session
 from feedpulse.sources.files import read_language_file, stream_landed_records
+from feedpulse.sources.versioned import VersionedFolder
 from feedpulse.streaming import jobs as streams
+from feedpulse.streaming.audience import audience_grain
 from feedpulse.streaming.jobs import StreamRun
 
 
@@ -113,6 +119,26 @@ def post_archive_job(spark: SparkSession, landed_dir: str, archive_path: str, ru
     return streams.run_post_archive(lines, PostArchive(spark, archive_path), run)
 
 
+def hashtag_corrections_job(spark: SparkSession, landed_dir: str, totals: DataFrame, run: StreamRun) -> DataFrame:
+    """Stored totals, true to the current version of every post in the feed.
+
+    The posts are kept in an archive under ``run.output``, which the stream brings up to date;
+    the corrected totals are written anew from it and from ``totals``, the store before the feed.
+    """
+    current = post_archive_job(spark, landed_dir, f"{run.output}/archive", run)
+    folder = VersionedFolder(spark, f"{run.output}/totals", HASHTAG_TOTALS_SCHEMA, "version", "int")
+    folder.write(corrected_totals(totals, current), 0)
+    return folder.read().drop("version")
+
+
+def language_audience_job(spark: SparkSession, feed_dir: str, languages: DataFrame, run: StreamRun) -> DataFrame:
+    """Accounts and posts per language name, hour and day; late posts revise their windows."""
+    pairs = languages.cache()
+    grains = [audience_grain(spark, run, pairs, "hour", "1 hour"), audience_grain(spark, run, pairs, "day", "1 day")]
+    streams.run_windowed(spark, streams.stream_converted_feed(spark, feed_dir, run), grains, run, "audience")
+    return streams.grain_results(grains)
+
+
 def trending_hashtags_job(spark: SparkSession, feed_dir: str, store_path: str, run: StreamRun) -> DataFrame:
     """The 10 leading hashtags of every language over the last 60 s, every 20 s, with all-time totals.
 
@@ -155,7 +181,7 @@ def _parse(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="feedpulse.plans.jobs", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=["preview", "volume", "languages", "windowed-languages",
-                                        "users", "trending", "hashtag-writer",
+                                        "users", "trending", "audience", "corrections", "hashtag-writer",
                                         "post-archive", "hashtag-reader"])
     parser.add_argument("--feed", help="folder of landed JSON-lines statuses")
     parser.add_argument("--languages", help="tab-separated language file")
@@ -199,6 +225,10 @@ def main(argv: list[str] | None = None) -> None:
         user_ranking_job(spark, args.feed, args.languages, args.lang, run)
     elif args.job == "trending":
         trending_hashtags_job(spark, args.feed, args.store, run)
+    elif args.job == "audience":
+        language_audience_job(spark, args.feed, _lookup(spark, args.languages), run)
+    elif args.job == "corrections":
+        hashtag_corrections_job(spark, args.feed, spark.read.parquet(args.initial), run)
     elif args.job == "post-archive":
         post_archive_job(spark, args.feed, args.store, run)
     elif args.job == "hashtag-writer":
