@@ -53,10 +53,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document (binary, four bytes each), checked to decode to its text."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     encode, decode = encoder(spark, ranks)
-    return (docs.withColumn("ids", encode("text")).select(
-        "doc_id", "lang", "source", token_count(F.col("ids")).alias("n_tokens"), "ids",
-        (F.xxhash64(decode("ids")) == F.xxhash64(F.coalesce("text", F.lit("")).cast("binary")))
-        .alias("round_trip")))
+    # Stored before they are decoded, so that a task never needs both Python workers at once.
+    encoded = saved(docs.select(
+        "doc_id", "lang", "source", encode("text").alias("ids"),
+        F.xxhash64(F.coalesce("text", F.lit("")).cast("binary")).alias("print")), "token-ids")
+    return encoded.select("doc_id", "lang", "source", token_count(F.col("ids")).alias("n_tokens"), "ids",
+                          (F.xxhash64(decode("ids")) == F.col("print")).alias("round_trip"))
 
 
 STAGES = [
