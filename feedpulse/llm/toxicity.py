@@ -16,31 +16,27 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Labelled documents of each class used for fitting, at most.
 SAMPLE = 10_000
-DICTIONARY_BYTES = 4096
+# Standard errors by which a word must be commoner in toxic documents to enter their dictionary.
+TELLING = 5
+# Words of the ordinary dictionary, or as many as the toxic one holds if those are more.
+ORDINARY_WORDS = 1000
 # Words whose window lengths a task remembers.
 REMEMBERED = 300_000
-# Shorter words are too short for a difference in length to tell anything.
-_WORD = re.compile(r"[^\W\d_]{4,}")
+_WORD = re.compile(r"[^\W\d_]+")
 
 
 def _window(word: str) -> bytes:
     return f" {word} {word[::-1]} ".encode()
 
 
-def dictionary(words: Iterable[str], size: int = DICTIONARY_BYTES) -> bytes:
-    """Windows of the given words up to ``size`` bytes, the most telling last."""
-    parts, used = [], 0
-    for word in words:
-        used += len(_window(word))
-        if used > size:
-            break
-        parts.append(_window(word))
-    return b"".join(reversed(parts)) or b" " * 8
+def dictionary(words: Iterable[str]) -> bytes:
+    """Windows of the given words, the first and most telling at the end, where matches are cheapest."""
+    return b"".join(map(_window, reversed(list(words)))) or b" " * 8
 
 
 @dataclass(frozen=True)
@@ -84,14 +80,14 @@ class ToxicityModel:
             gain = sum(best) / 2
 
 
-def _with_gain(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+def _gain(text: Column, model: ToxicityModel) -> Column:
     @F.pandas_udf("double")
     def gain(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         gains = model.gains()
         next(gains)
         for batch in texts:
             yield pd.Series([gains.send(t) for t in batch], dtype="float64")
-    return rows.withColumn("gain", gain("text"))
+    return gain(text)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
@@ -114,19 +110,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
         return ToxicityModel(b" " * 8, b" " * 8)
     words = (
         fitted.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(
-            F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))).alias("word"))
+            F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))).alias("word"))
         .groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("t"),
                              F.count_if(F.col("toxic") == 0).alias("o")))
     share = (F.col("t") + F.col("o")) / (n_toxic + n_other)
     z = (F.col("t") / n_toxic - F.col("o") / n_other) / F.sqrt(
         share * (1 - share) * (1 / n_toxic + 1 / n_other) + 1e-12)
-    most = DICTIONARY_BYTES // 4
-    telling = [r[0] for r in words.withColumn("z", z).where("t >= 3 AND z > 4")
-               .orderBy(F.desc("z"), "word").select("word").limit(most).collect()]
-    common = [r[0] for r in words.orderBy(F.desc("o"), "word").select("word").limit(most).collect()]
+    # Both lists come from the sample's words, whatever the size of the tables.
+    telling = [r[0] for r in words.withColumn("z", z).where((F.col("t") >= 3) & (F.col("z") > TELLING))
+               .orderBy(F.desc("z"), "word").select("word").collect()]
+    common = [r[0] for r in words.orderBy(F.desc("o"), "word").select("word")
+              .limit(max(ORDINARY_WORDS, len(telling))).collect()]
     model = ToxicityModel(dictionary(telling), dictionary(common))
 
-    checked = _with_gain(rows.where("NOT fits"), model).select("toxic", "gain").toPandas()
+    checked = rows.where("NOT fits").select("toxic", _gain(F.col("text"), model).alias("gain")).toPandas()
     if checked["toxic"].nunique() < 2:
         return model
     thresholds = np.arange(0.1, 1.0, 0.01)
@@ -137,8 +134,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     return ToxicityModel(model.toxic, model.ordinary, float(best.mean()))
 
 
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """Toxicity of a text, from 0 to 1; null and empty texts score near 0."""
+    return 1 / (1 + F.exp(-model.steepness * (_gain(text, model) - model.threshold)))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """docs with ``score`` (0 to 1); null and empty texts score near 0."""
-    scored = _with_gain(docs, model)
-    return scored.withColumn("score", 1 / (1 + F.exp(
-        -model.steepness * (F.col("gain") - model.threshold)))).drop("gain")
+    """docs with the toxicity of ``text`` as ``score``, in place of a column of that name."""
+    return docs.withColumn("score", toxicity(F.col("text"), model))
