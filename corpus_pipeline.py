@@ -13,39 +13,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.llm.byte_bpe import encoder, read_ranks, token_count
 from feedpulse.llm.contamination import without_benchmark_text
-from feedpulse.llm.line_dedup import without_repeated_chunks
+from feedpulse.llm.line_dedup import cut_texts
 from feedpulse.llm.queries import held_out
 from feedpulse.llm.shingle_join import one_of_each_group
 from feedpulse.llm.storage import saved
-from feedpulse.llm.toxicity import fit_toxicity, score_toxicity
+from feedpulse.llm.toxicity import fit_toxicity, toxicity
 from feedpulse.sources.tables import read_table
 from pyspark.sql import functions as F
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model doesn't reject."""
+    """Documents that the toxicity model doesn't reject; null and empty texts stay."""
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "toxic"]).where(~held_out())
-    scored = score_toxicity(docs.withColumnRenamed("score", "own_score") if "score" in docs.columns
-                            else docs, fit_toxicity(docs, labels))
-    return scored.where("score < 0.5").select(*docs.columns)
+    return docs.where(toxicity(F.col("text"), fit_toxicity(docs, labels)) < 0.5)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that one with a smaller id has; those left empty go."""
-    cut = without_repeated_chunks(docs)
-    return (cut.where("removed_chars = 0 OR trim(text) != ''")
-            .withColumn("n_chars", F.when(F.col("removed_chars") > 0, F.char_length("text"))
-                        .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+    """Documents without passages that one with a smaller id has; those left empty go.
+
+    Texts that were null or empty before stay.
+    """
+    cut = cut_texts(docs).where("removed_chars = 0 OR trim(text) != ''")
+    changed = {"text": F.col("text"), "n_chars": F.when(F.col("removed_chars") > 0, F.char_length("text"))
+               .otherwise(F.col("doc").getField("n_chars")).cast(docs.schema["n_chars"].dataType)}
+    return cut.select(*[changed.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: four in five of their five-word shingles agree."""
+    """One document of each group of near copies: four in five of their five-word shingles agree.
+
+    The one with the smallest id stays, and so do null and empty texts.
+    """
     return one_of_each_group(docs, percent=80, length=5)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark passage."""
+    """Documents that repeat no benchmark passage; null and empty texts stay."""
     return without_benchmark_text(docs, read_table(spark, sf_dir, "benchmark", ["item_id", "text"]))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.storage import saved, sent_if_small
+from feedpulse.llm.storage import Scratch, saved, sent_if_small
 from feedpulse.llm.words import SEPARATORS, WORD, document_key, with_key, word_count
 
 _OTHER = WORD.replace("[", "[^", 1)
@@ -66,35 +66,42 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     words or more that a document with a smaller id has too.  Repeats inside one document
     stay, and so do those that only rows without an id or with the same id share.
     """
-    runs = saved(_with_runs(with_key(docs).where("doc_id IS NOT NULL"), min_words)
-                 .select("key", "runs"), "passage-prints").select("key", F.inline("runs"))
-    repeated = saved(
-        runs.groupBy("print").agg(F.min("key.id").alias("owner"), F.max("key.id").alias("last"))
-        .where("owner < last").drop("last"), "repeated-prints")
-    # Repeated prints grow with the documents, so they are dealt out like the runs at any size.
-    return (runs.join(repeated.hint("merge"), "print").where("key.id > owner")
+    with Scratch(docs.sparkSession) as scratch:
+        runs = scratch.saved(_with_runs(with_key(docs).where("doc_id IS NOT NULL"), min_words)
+                             .select("key", "runs"), "passage-prints").select("key", F.inline("runs"))
+        repeated = scratch.saved(
+            runs.groupBy("print").agg(F.min("key.id").alias("owner"), F.max("key.id").alias("last"))
+            .where("owner < last").drop("last"), "repeated-prints")
+        # Repeated prints grow with the documents, so they are dealt out like the runs at any size.
+        return saved(
+            runs.join(repeated.hint("merge"), "print").where("key.id > owner")
             .select("key", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("line"))
-            .groupBy("key").agg(F.collect_set("line").alias("lines_to_remove")))
+            .groupBy("key").agg(F.collect_set("line").alias("lines_to_remove")), "removed-lines")
 
 
-def without_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The rows and columns of docs with repeated passages cut out of ``text``.
+def cut_texts(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """One row for each row of docs: doc (the row as it was), text without repeated passages, removed_chars.
 
-    ``removed_chars`` counts the characters cut.  Null texts stay null; a text that is
-    one repeated passage becomes empty.
+    Null texts stay null; a text that is one repeated passage becomes empty.
     """
-    gone = saved(repeated_lines(docs, min_words), "removed-lines")
-    joined = docs.withColumn("passage_key", document_key()).join(
-        sent_if_small(gone.withColumnRenamed("key", "passage_key")), "passage_key", "left") \
-        .drop("passage_key")
+    gone = repeated_lines(docs, min_words)
+    rows = docs.select(F.struct("*").alias("doc"), document_key().alias("key")) \
+        .join(sent_if_small(gone), "key", "left")
     changed = F.col("lines_to_remove").isNotNull()
-    rows = _with_lines(joined.withColumn("whole", F.col("text"))
-                       .withColumn("text", F.when(changed, F.col("text"))))
+    rows = _with_lines(rows.withColumn("text", F.when(changed, F.col("doc.text"))))
     numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "lines_to_remove")
     kept = F.array_join(F.transform(numbers, lambda i: F.get("lines", i)), "")
-    # Stored, so that a filter on the new text doesn't cut every text again for each condition.
-    return saved(
-        rows.withColumn("text", F.when(changed, kept).otherwise(F.col("whole")))
+    # A generated row, so that a filter on the new text doesn't cut every text again for each condition.
+    return rows.select("doc", F.explode(F.array(F.when(changed, kept).otherwise(F.col("doc.text")))).alias("text")) \
         .withColumn("removed_chars", F.coalesce(
-            F.char_length("whole") - F.char_length("text"), F.lit(0)).cast("bigint"))
-        .drop("lines", "lines_to_remove", "whole"), "cut-documents")
+            F.char_length("doc.text") - F.char_length("text"), F.lit(0)).cast("bigint"))
+
+
+def without_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The rows and columns of docs with repeated passages cut out of ``text``.
+
+    ``removed_chars`` counts the characters cut; it takes the place of a column of that name.
+    """
+    others = [c for c in docs.columns if c != "removed_chars"]
+    return cut_texts(docs, min_words).select(
+        *[F.col("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in others], "removed_chars")

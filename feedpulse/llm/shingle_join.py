@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.components import components
-from feedpulse.llm.storage import saved, sent_if_small
+from feedpulse.llm.storage import Scratch, saved, sent_if_small
 
 # Words in a shingle.
 SHINGLE = 4
@@ -162,18 +162,20 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHIN
     texts link with nothing; rows without an id get none.
     """
     docs = docs.select("doc_id", "text")
-    found = saved(docs.mapInArrow(
-        _features(percent, length),
-        "doc_id bigint, n_shingles bigint, digest binary, class bigint, signatures array<bigint>"),
-        "shingle-signatures")
-    known = found.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = saved(known.groupBy("digest", "class", "n_shingles").agg(F.min("doc_id").alias("first")),
-                    "shingle-classes")
-    # Signatures are dealt out once.  They carry their set's class, half of its digest, so equal
-    # sets are one; should two digests agree in it, their sets only come into one block.
-    marks = known.select("class", F.explode("signatures").alias("signature"))
-    near = saved(marks.select("class", F.min("class").over(Window.partitionBy("signature")).alias("a"))
-                 .where("a != class").select("a", F.col("class").alias("b")).distinct(), "shingle-candidates")
+    with Scratch(docs.sparkSession) as scratch:
+        marked = scratch.saved(docs.mapInArrow(
+            _features(percent, length),
+            "doc_id bigint, n_shingles bigint, digest binary, class bigint, signatures array<bigint>"),
+            "shingle-signatures")
+        found = saved(marked.drop("signatures"), "shingle-sets")
+        # Signatures are dealt out once.  They carry their set's class, half of its digest, so equal
+        # sets are one; should two digests agree in it, their sets only come into one block.
+        marks = marked.where("n_shingles > 0 AND doc_id IS NOT NULL") \
+            .select("class", F.explode("signatures").alias("signature"))
+        near = saved(marks.select("class", F.min("class").over(Window.partitionBy("signature")).alias("a"))
+                     .where("a != class").select("a", F.col("class").alias("b")).distinct(), "shingle-candidates")
+    classes = saved(found.where("n_shingles > 0 AND doc_id IS NOT NULL")
+                    .groupBy("digest", "class", "n_shingles").agg(F.min("doc_id").alias("first")), "shingle-classes")
     blocks = components(near).withColumnsRenamed({"node": "class", "component": "block"})
     blocks = saved(blocks.join(classes, "class").select(F.col("first").alias("doc_id"), "n_shingles", "block"),
                    "shingle-blocks")
