@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.llm.storage import Scratch
+
 # Labelled documents of each class used for fitting, at most.
 SAMPLE = 10_000
 # Standard errors by which a word must be commoner in toxic documents to enter their dictionary.
@@ -100,9 +102,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     picked = marked.where("toxic = 1").orderBy(F.xxhash64("doc_id")).limit(sample).union(
         marked.where("toxic = 0").orderBy(F.xxhash64("doc_id")).limit(sample))
     # At most 2 * sample ids, whatever the size of the tables.
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id") \
-        .withColumn("fits", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) > 0)
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    with Scratch(docs.sparkSession) as scratch:
+        return _fitted(scratch.saved(_one_of_each_family(rows), "toxicity-sample"))
+
+
+def _one_of_each_family(rows: DataFrame) -> DataFrame:
+    """One row for most groups of copies and near copies, with ``family``, a number they share.
+
+    Copies carry the same rare words, which would pass for telling ones if each copy counted.
+    The number is the smallest hash of the text's runs of three words.
+    """
+    runs = F.sequence(F.lit(0), F.greatest(F.size("words") - 3, F.lit(0)))
+    return (rows.withColumn("words", F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"))
+            .withColumn("family", F.array_min(F.transform(runs, lambda i: F.xxhash64(F.slice("words", i + 1, 3)))))
+            .drop("words").dropDuplicates(["toxic", "family"]))
+
 
+def _fitted(rows: DataFrame) -> ToxicityModel:
+    rows = rows.withColumn("fits", F.pmod(F.xxhash64("family"), F.lit(4)) > 0)
     fitted = rows.where("fits")
     sizes = {r["toxic"]: r["n"] for r in fitted.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     n_toxic, n_other = sizes.get(1, 0), sizes.get(0, 0)
