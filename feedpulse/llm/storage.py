@@ -44,6 +44,8 @@ class Scratch:
         for name in self.paths:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(name)
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        # Executors keep a shuffle's files until the driver has collected its plan.
+        self.spark._jvm.System.gc()
 
 
 # Rows of a keyed table of numbers that may be sent to every task: a few dozen MB.
