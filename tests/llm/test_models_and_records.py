@@ -72,6 +72,20 @@ def test_toxicity_on_held_out_documents(spark):
     assert score_toxicity(docs, untrained).where("score >= 0.5").count() == 0
 
 
+def test_words_of_copies_are_no_sign_of_toxicity(spark):
+    # Made-up words stand for insults.
+    draw = random.Random(5)
+    def text(*extra):
+        return " ".join(["".join(draw.choices("aeinorst", k=6)) for _ in range(40)] + list(extra))
+    rows = [(i, text("grumblex", "vilewort") if i % 4 == 0 else text(), int(i % 4 == 0)) for i in range(300)]
+    copied = text("grumblex", "vilewort", "zuqqaba", "kuwwiba")
+    rows += [(1000 + i, f"{copied} {i}", 1) for i in range(60)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
+    model = fit_toxicity(docs, spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id bigint, toxic int"))
+    new = spark.createDataFrame([(1, text("zuqqaba", "kuwwiba")), (2, text("vilewort", "grumblex"))], docs.schema)
+    assert [r.score >= 0.5 for r in score_toxicity(new, model).orderBy("doc_id").collect()] == [False, True]
+
+
 def test_derived_records(spark):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>caf\xc3\xa9</p><p>b</p>"
     head = (b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Target-URI: http://a/\r\n"
