@@ -39,7 +39,8 @@ def derived_records(records: DataFrame) -> DataFrame:
     records: record (binary), whole WARC records.  Only responses with a record id yield
     output; null and damaged records yield none.  Columns: record_id, type, refers_to,
     concurrent_to, target_uri, date, content_type, block, block_digest, and record, the
-    whole derived record as bytes.  Pages are read as UTF-8 unless the response names
+    whole derived record as bytes.  A response whose Content-Type is not text or XHTML, such as an
+    image, has a metadata record only.  Pages are read as UTF-8 unless the response names
     Latin-1.
     """
     def latin(content: Column) -> Column:
@@ -62,13 +63,15 @@ def derived_records(records: DataFrame) -> DataFrame:
         .withColumn("payload", rest(F.col("content"), F.col("http_head"))))
     is_latin = F.coalesce(_header(F.col("http_head"), "Content-Type"), F.lit("")) \
         .rlike("(?i)charset=[\"']?(iso-8859-1|latin-?1|windows-1252)")
+    is_text = F.coalesce(_header(F.col("http_head"), "Content-Type"), F.lit("text/html")) \
+        .rlike("(?i)^(text/|application/xhtml)")
     page = F.when(is_latin, latin(F.col("payload"))).otherwise(F.col("payload").cast("string"))
     named = parts.select(
         "refers_to", _header(F.col("head"), "WARC-Target-URI").alias("target_uri"),
         _header(F.col("head"), "WARC-Date").alias("date"), "http_head",
         _header(F.col("head"), "WARC-Block-Digest").alias("source_digest"),
         F.coalesce(_header(F.col("head"), "WARC-Payload-Digest"), _digest(F.col("payload")))
-        .alias("payload_digest"), html_to_text(page).alias("text"))
+        .alias("payload_digest"), is_text.alias("is_text"), html_to_text(page).alias("text"))
     metadata = F.concat_ws(
         "\r\n", F.concat(F.lit("source-block-digest: "), "source_digest"),
         F.concat(F.lit("source-payload-digest: "), "payload_digest"),
@@ -76,12 +79,13 @@ def derived_records(records: DataFrame) -> DataFrame:
 
     def derived(kind: str, other: str, content_type: str, block: Column) -> Column:
         return F.struct(_record_id(kind).alias("record_id"), F.lit(kind).alias("type"),
-                        _record_id(other).alias("concurrent_to"),
+                        F.when(F.col("is_text"), _record_id(other)).alias("concurrent_to"),
                         F.lit(content_type).alias("content_type"), block.cast("binary").alias("block"))
 
     out = named.select("refers_to", "target_uri", "date", "payload_digest", F.inline(F.array(
         derived("metadata", "conversion", "application/warc-fields", metadata),
-        derived("conversion", "metadata", "text/plain; charset=UTF-8", F.col("text"))))) \
+        derived("conversion", "metadata", "text/plain; charset=UTF-8", F.col("text")))), "is_text") \
+        .where("is_text OR type = 'metadata'").drop("is_text") \
         .withColumn("block_digest", _digest(F.col("block")))
     head = F.concat_ws("\r\n", F.lit("WARC/1.1"), *[F.concat(F.lit(f"{name}: "), value) for name, value in (
         ("WARC-Type", F.col("type")), ("WARC-Record-ID", F.col("record_id")),

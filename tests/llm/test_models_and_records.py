@@ -98,3 +98,13 @@ def test_derived_records(spark):
     assert all(r.refers_to == "<urn:uuid:1>" for r in got.values())
     assert got["metadata"].concurrent_to == got["conversion"].record_id
     assert b"source-header: Content-Type: text/html" in bytes(got["metadata"].block)
+
+
+def test_images_have_no_text_record(spark):
+    # A made-up image body for the test.
+    record = (b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:2>\r\n\r\n"
+              b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n\x89PNG abc")
+    rows = derived_records(spark.createDataFrame([(bytearray(record),)], "record binary")).collect()
+    assert [(r.type, r.concurrent_to) for r in rows] == [("metadata", None)]
+    assert b"WARC-Concurrent-To" not in bytes(rows[0].record)
+    assert derived_records(spark.createDataFrame([], "record binary")).count() == 0
