@@ -3,7 +3,7 @@
 Equal sets are one class from the start.  A first step finds blocks: the shingle hashes
 of a class are cut into more ranges than two linked sets can have differences, so linked
 sets agree in a whole range, and classes that share the content of a range belong to one
-block.  Within a block, the sparse matrix of documents by shingles is multiplied with its
+block if they agree in as many ranges as linked sets do.  Within a block, the sparse matrix of documents by shingles is multiplied with its
 transpose, which counts the overlaps; pairs below the bound that their sizes give are
 discarded.  Large blocks are multiplied in tiles.
 """
@@ -28,6 +28,8 @@ SHINGLE = 4
 PERCENT = 85
 # Shingles in one tile of a block.
 TILE = 1_000_000
+# Nodes with a signature up to which all their pairs are counted.
+FEW = 32
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -55,17 +57,18 @@ def size_bands(largest: int, percent: int) -> list[int]:
     return ends
 
 
-def signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Hashes of which any two different linked sets have one in common.
+def signatures(shingles: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, list[int]]:
+    """Hashes that any two different linked sets have in common, and how many of them at least.
 
     In a band, linked sets differ in at most ``d`` shingles.  With d + 1 + s ranges at least
-    1 + s are equal, and one of them is not empty unless both sets have over s empty ranges;
-    sets with so many also give the hashes of their smallest shingles, of which linked sets
-    share one.
+    1 + s are equal, so a set has that many, less its empty ranges, in common with each set it
+    is linked to.  Sets with over s empty ranges also give the hashes of their smallest
+    shingles, of which linked sets share one.  The lowest bit of a hash tells even from odd
+    bands; the numbers are those of even and odd bands.
     """
-    n = len(shingles)
+    n, least = len(shingles), [1, 1]
     if not n:
-        return shingles.astype(np.int64)
+        return shingles.astype(np.int64), least
     bands = size_bands(n * 100 // percent + 2, percent)
     own = int(np.searchsorted(bands, n))
     out = []
@@ -75,33 +78,36 @@ def signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         differences = (100 - percent) * 2 * bands[band] // (100 + percent)
         if not differences:
             continue
-        spare = int(np.ceil(np.sqrt(differences)))
+        spare = int(max(np.ceil(np.sqrt(differences)), differences // 8))
         ranges = differences + 1 + spare
         width = np.uint64(2 ** 64 // ranges + 1)
         which = shingles // width
         starts = np.flatnonzero(np.r_[True, which[1:] != which[:-1]])
         content = np.add.reduceat(_mixed(shingles), starts)
         tag = np.uint64(band * 1_000_003)
-        out.append(_mixed(content + which[starts] * _MIX + tag))
+        found = [_mixed(content + which[starts] * _MIX + tag)]
+        least[band % 2] = max(1, 1 + spare - (ranges - len(starts)))
         if ranges - len(starts) > spare:
             first = n - -(-n * percent // 100) + 1
-            out.append(_mixed(shingles[:first] + tag + np.uint64(1)))
-    return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
+            found.append(_mixed(shingles[:first] + tag + np.uint64(1)))
+        out += [f & ~np.uint64(1) | np.uint64(band % 2) for f in found]
+    return (np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)), least
 
 
 def _features(percent: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text.as_py(), length) for text in batch.column("text")]
-            marks = [signatures(s, percent) for s in sets]
+            marks, least = zip(*(signatures(s, percent) for s in sets)) if sets else ((), ())
             ends = np.cumsum([0, *map(len, marks)]).astype(np.int32)
             values = np.concatenate([*marks, np.zeros(0, np.int64)])
             digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array(digests, pa.binary()), pa.array(np.frombuffer(b"".join(digests), np.int64)[::2]),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
-                ["doc_id", "n_shingles", "digest", "class", "signatures"])
+                pa.array(digests, pa.binary()), pa.array(np.frombuffer(b"".join(digests), np.int64)[::2] & ~1),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
+                pa.array(least, pa.list_(pa.int32()))],
+                ["doc_id", "n_shingles", "digest", "class", "signatures", "least"])
     return run
 
 
@@ -153,6 +159,34 @@ def _link_tile(percent: int, length: int):
     return run
 
 
+def candidate_links(marks: DataFrame) -> DataFrame:
+    """Links (a, b) that join all nodes whose sets can be linked, and few others.
+
+    marks: signature, node, and the number of signatures, ``least``, that the node has in common
+    with each it is linked to.  Two nodes that share no signature of more than FEW nodes have to
+    share ``least`` others, so their pairs are counted.  The nodes of any other signature are
+    linked to one of them without counting, since their pairs grow with the square.
+    """
+    with Scratch(marks.sparkSession) as scratch:
+        holders = Window.partitionBy("signature")
+        # Signatures are dealt out once, and equal sets are one node, so their copies go afterwards.
+        shared = scratch.saved(marks.select(
+            "*", F.min("node").over(holders).alias("a"), F.max("node").over(holders).alias("last"))
+            .where("a != last").distinct().withColumn("n", F.count("*").over(holders))
+            .withColumn("in_common", F.count("*").over(Window.partitionBy("node")))
+            .where("in_common >= least"), "shared-signatures")
+        frequent = shared.where(F.col("n") > FEW).where("a != node").select("a", F.col("node").alias("b"))
+        holder = F.struct("node", "least")
+        pairs = shared.where(F.col("n") <= FEW).groupBy("signature") \
+            .agg(F.sort_array(F.collect_list(holder)).alias("nodes")) \
+            .select("nodes", F.posexplode("nodes").alias("i", "one")) \
+            .select("one", F.explode(F.slice("nodes", F.col("i") + 2, FEW)).alias("other")) \
+            .groupBy(F.col("one.node").alias("a"), F.col("other.node").alias("b")) \
+            .agg(F.count("*").alias("n"), F.max(F.greatest("one.least", "other.least")).alias("least")) \
+            .where("n >= least")
+        return saved(pairs.select("a", "b").union(frequent).distinct(), "shingle-candidates")
+
+
 def linked_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHINGLE) -> DataFrame:
     """Groups of documents whose shingle sets have a Jaccard similarity of percent / 100.
 
@@ -165,18 +199,20 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHIN
     with Scratch(docs.sparkSession) as scratch:
         marked = scratch.saved(docs.mapInArrow(
             _features(percent, length),
-            "doc_id bigint, n_shingles bigint, digest binary, class bigint, signatures array<bigint>"),
+            "doc_id bigint, n_shingles bigint, digest binary, class bigint, signatures array<bigint>, "
+            "least array<int>"),
             "shingle-signatures")
-        found = saved(marked.drop("signatures"), "shingle-sets")
-        # Signatures are dealt out once.  They carry their set's class, half of its digest, so equal
-        # sets are one; should two digests agree in it, their sets only come into one block.
+        found = saved(marked.drop("signatures", "least"), "shingle-sets")
+        # A node is a class in one band, so blocks don't grow from band to band.  A class is half of a
+        # digest; should two digests agree in it, their sets only come into one block.
         marks = marked.where("n_shingles > 0 AND doc_id IS NOT NULL") \
-            .select("class", F.explode("signatures").alias("signature"))
-        near = saved(marks.select("class", F.min("class").over(Window.partitionBy("signature")).alias("a"))
-                     .where("a != class").select("a", F.col("class").alias("b")).distinct(), "shingle-candidates")
+            .select("class", "least", F.explode("signatures").alias("signature")) \
+            .select("signature", F.expr("class | (signature & 1)").alias("node"),
+                    F.get("least", F.expr("int(signature & 1)")).alias("least"))
+        near = candidate_links(marks)
     classes = saved(found.where("n_shingles > 0 AND doc_id IS NOT NULL")
                     .groupBy("digest", "class", "n_shingles").agg(F.min("doc_id").alias("first")), "shingle-classes")
-    blocks = components(near).withColumnsRenamed({"node": "class", "component": "block"})
+    blocks = components(near).select(F.expr("node & ~1L").alias("class"), F.col("component").alias("block"))
     blocks = saved(blocks.join(classes, "class").select(F.col("first").alias("doc_id"), "n_shingles", "block"),
                    "shingle-blocks")
 

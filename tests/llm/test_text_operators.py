@@ -7,6 +7,8 @@ import string
 import pytest
 
 from corpus_pipeline import drop_near_copies
+from feedpulse.llm import shingle_join
+from feedpulse.llm.components import components
 from feedpulse.llm.contamination import contamination, without_benchmark_text
 from feedpulse.llm.licenses import license_rules, scan_licenses
 from feedpulse.llm.line_dedup import without_repeated_chunks
@@ -81,6 +83,20 @@ def test_shingle_groups_match_brute_force(spark):
     assert linked_documents(rows.limit(0)).count() == 0
 
 
+def test_texts_that_share_a_passage_are_no_candidates(spark, monkeypatch):
+    passage, candidates = _prose(40, 300), []
+
+    def noted(links):
+        candidates.append(links.count())
+        return components(links)
+
+    monkeypatch.setattr(shingle_join, "components", noted)
+    docs = [(i, " ".join(passage + _prose(41 + i, 500))) for i in range(12)]
+    found = linked_documents(spark.createDataFrame(docs, DOCS)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i, _ in docs}
+    assert candidates[0] == 0
+
+
 def test_corpus_drops_copies_with_a_fifth_added(spark):
     words = _prose(8, 200)
     docs = [(1, " ".join(words)), (2, " ".join(words + _prose(9, 45))), (3, " ".join(words + _prose(10, 60)))]
