@@ -209,10 +209,12 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT, length: int = SHIN
             .select("class", "least", F.explode("signatures").alias("signature")) \
             .select("signature", F.expr("class | (signature & 1)").alias("node"),
                     F.get("least", F.expr("int(signature & 1)")).alias("least"))
-        near = candidate_links(marks)
+        # Even and odd bands have no node in common, so the shuffle of one half is deleted before
+        # that of the other begins.
+        even, odd = (candidate_links(marks.where(F.expr(f"signature & 1 = {half}"))) for half in (0, 1))
     classes = saved(found.where("n_shingles > 0 AND doc_id IS NOT NULL")
                     .groupBy("digest", "class", "n_shingles").agg(F.min("doc_id").alias("first")), "shingle-classes")
-    blocks = components(near).select(F.expr("node & ~1L").alias("class"), F.col("component").alias("block"))
+    blocks = components(even.union(odd)).select(F.expr("node & ~1L").alias("class"), F.col("component").alias("block"))
     blocks = saved(blocks.join(classes, "class").select(F.col("first").alias("doc_id"), "n_shingles", "block"),
                    "shingle-blocks")
 

@@ -97,6 +97,22 @@ def test_texts_that_share_a_passage_are_no_candidates(spark, monkeypatch):
     assert candidates[0] == 0
 
 
+def test_signatures_are_compared_in_halves(spark, monkeypatch):
+    find, nodes = shingle_join.candidate_links, []
+
+    def noted(marks):
+        nodes.append([r.node for r in marks.collect()])
+        return find(marks)
+
+    monkeypatch.setattr(shingle_join, "candidate_links", noted)
+    words = _prose(60, 300)
+    docs = [(i, " ".join(words[i:] + _prose(61 + i, 5))) for i in range(1, 9)]
+    found = linked_documents(spark.createDataFrame(docs, DOCS)).collect()
+    assert {r.component_id for r in found} == {1}
+    assert max(map(len, nodes)) <= 0.6 * sum(map(len, nodes))
+    assert not set(nodes[0]) & set(nodes[1])
+
+
 def test_corpus_drops_copies_with_a_fifth_added(spark):
     words = _prose(8, 200)
     docs = [(1, " ".join(words)), (2, " ".join(words + _prose(9, 45))), (3, " ".join(words + _prose(10, 60)))]
