@@ -35,14 +35,15 @@ class VersionedFolder:
         self.partition_by = list(partition_by)
         self.partition_schema = partition_schema
 
-    def write(self, rows: DataFrame, value) -> None:
-        """Write ``rows`` as a new attempt of part ``value`` and commit it."""
+    def write(self, rows: DataFrame, value) -> str:
+        """Write ``rows`` as a new attempt of part ``value`` and commit it; returns its folder."""
         attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         where = f"{self.key}={value}/attempt={attempt}"
         rows.write.mode("errorifexists").partitionBy(*self.partition_by) \
             .parquet(f"{self.path}/data/{where}")
         self.spark.range(1, numPartitions=1).select(F.lit(time.time_ns() // 1_000_000).alias("committed_ms")) \
             .write.mode("errorifexists").parquet(f"{self.path}/commits/{where}")
+        return f"{self.path}/data/{where}"
 
     def commits(self) -> DataFrame | None:
         try:

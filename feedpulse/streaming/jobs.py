@@ -208,10 +208,12 @@ class Grain:
 def run_windowed(spark: SparkSession, stream: DataFrame, grains: Sequence[Grain], run: StreamRun,
                  name: str) -> None:
     """Feed every grain from each micro-batch of one source; drain at the end of input."""
+    # A micro-batch arrives with all its columns computed, so those that no grain reads are dropped here.
+    stream = stream.select(*sorted({c for grain in grains for c in grain.columns or stream.columns}))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if len(grains) > 1:
-            needed = {c for grain in grains for c in grain.columns or batch.columns}
-            batch = batch.select(*sorted(needed)).persist()
+            batch = batch.persist()
         try:
             for grain in grains:
                 emitted = grain.store.add_batch(grain.partials(batch), batch_id)

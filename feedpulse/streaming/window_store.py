@@ -26,7 +26,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.windows import pane_ms, spans_around, window_starts_of_pane
@@ -152,19 +152,21 @@ class WindowStore:
         """
         end = F.col("window_start_ms") + F.lit(self.size_ms).cast("bigint")
         just_closed = (end <= F.lit(mark)) & (end > F.lit(prev_mark))
+        first = prev_mark - self.size_ms + 1  # earliest pane of a window that ends after prev_mark
         if panes is None:
-            first = prev_mark - self.size_ms
             return self.finish(self._expand(self._partials(version, [(first, _FOREVER)]).drop("version"))
                                .where(just_closed))
-        late = [p for p in panes if p < prev_mark]
-        spans = spans_around(late, self.size_ms)
+        # Rows of a pane that ends after prev_mark only fall in windows that were still open.
+        late = [p for p in panes if p + self.pane <= prev_mark]
+        spans = spans_around(late, self.size_ms - self.pane)
         if mark > prev_mark:
-            spans.append((prev_mark - self.size_ms, mark))
+            spans.append((first, mark - self.pane))
         rows = self._expand(self._partials(version, spans).drop("version"))
         if not late:
             return self.finish(rows.where(just_closed))
-        own = self._expand(self._partials_dir.read(F.col("version") == version).where(F.col("_pane") < prev_mark))
-        again = own.select("window_start_ms", F.lit(True).alias("_again")).distinct()
+        late_panes = self.spark.range(1, numPartitions=1).select(
+            F.explode(F.from_json(F.lit(str(late)), "array<bigint>")).alias("_pane"))
+        again = self._expand(late_panes).select("window_start_ms", F.lit(True).alias("_again")).distinct()
         if len(late) <= BROADCAST_MAX_ROWS * self.slide_ms // self.size_ms:
             again = F.broadcast(again)
         return self.finish(rows.join(again, "window_start_ms", "left")
@@ -176,15 +178,15 @@ class WindowStore:
     def _write_results(self, results: DataFrame, version: int) -> DataFrame:
         folder = self._results_folder(results.schema.simpleString()[len("struct<"):-1]
                                       .replace(":", " "))
-        folder.write(results, version)
-        return folder.read(F.col("version") == version).drop("version")
+        return self.spark.read.schema(results.schema).parquet(folder.write(results, version))
 
     def add_batch(self, partials: DataFrame, batch_id: int) -> DataFrame:
         """Apply one micro-batch; returns the results it emitted (as written)."""
         version = batch_version(batch_id)
-        self._write_partials(self._partials_dir, partials, version)
-        stored = self._partials_dir.read(F.col("version") == version)
-        panes = stored.agg(F.collect_set("_pane")).first()[0]
+        written = Observation()
+        self._write_partials(self._partials_dir, partials.observe(written, F.collect_set("_pane").alias("panes")),
+                             version)
+        panes = written.get["panes"]
         if self._running is not None and self._running[0] < version:
             before = self._running[1]
         else:  # first batch of this process, or a retried one: look it up

@@ -10,6 +10,7 @@ from feedpulse.operators.ranking import language_counts, top_languages
 from feedpulse.operators.volume import post_volume
 from feedpulse.session import new_work_dir
 from feedpulse.sources.ownership import StoreOwnershipError
+from feedpulse.sources.versioned import VersionedFolder
 from feedpulse.streaming import jobs as streams
 from feedpulse.streaming.jobs import StreamRun
 from tests.golden import T0, language_lines_df, posts_df
@@ -135,3 +136,53 @@ def test_compacted_stream_equals_batch(spark):
     assert _rows(grains[0].store.results(), LANG_COLS) == _rows(expected, LANG_COLS)
     pcols = ["window_start_ms", "rank", "json"]
     assert _rows(grains[1].store.results(), pcols) == _rows(post_preview(posts, 20_000, 2), pcols)
+
+
+def test_stream_carries_only_columns_that_are_read(spark):
+    base, run = _run(spark, "test-stream-columns")
+    _land(posts_df(spark), f"{base}/in", ["true"])
+    grain = streams.volume_grain(spark, run, "20 seconds", "20 seconds", "batch")
+    seen, partials = [], grain.partials
+    grain.partials = lambda batch: seen.append(batch.columns) or partials(batch)
+    streams.run_windowed(spark, streams.stream_posts(spark, f"{base}/in"), [grain], run, "t6")
+    assert seen == [["ts_ms"]]
+
+
+def test_batch_reads_stored_counts_once_and_only_of_closed_windows(spark, monkeypatch):
+    _, run = _run(spark, "test-reads")
+    store = streams.volume_grain(spark, run, "1 hour", "1 hour", "hour", delay="0 seconds").store
+    hour = 3_600_000
+    reads, read = [], VersionedFolder.read
+
+    def counted(self, parts=None, where=None):
+        rows = read(self, parts, where)
+        if self.path.endswith("/partials"):
+            reads.append(sorted(r["_pane"] // hour for r in rows.collect()))
+        return rows
+    monkeypatch.setattr(VersionedFolder, "read", counted)
+
+    def batch(number, *hours):
+        rows = spark.createDataFrame([(None if h is None else h * hour, 1) for h in hours], "_pane bigint, n bigint")
+        return sorted((r["window_start_ms"] // hour, r["n_posts"]) for r in store.add_batch(rows, number).collect())
+
+    assert batch(0, 1, 2, 3) == [(1, 1), (2, 1), (3, 1)]
+    # Hour 1 is revised, hour 5 closes with the batch; rows without a time are in no window.
+    assert batch(1, 1, 1, None, 5) == [(1, 3), (5, 1)]
+    assert batch(2) == []
+    assert reads == [[1, 2, 3], [1, 1, 1, 5], []]
+    store.drain()
+    assert sorted((r["window_start_ms"] // hour, r["n_posts"]) for r in store.results().collect()) == [
+        (1, 3), (2, 1), (3, 1), (5, 1)]
+
+
+def test_open_day_is_not_read_before_it_closes(spark, monkeypatch):
+    _, run = _run(spark, "test-open-day")
+    store = streams.volume_grain(spark, run, "1 day", "1 day", "day").store  # closes 15 minutes late
+    day = 86_400_000
+    spans, partials = [], store._partials
+    monkeypatch.setattr(store, "_partials", lambda upto, wanted=None: spans.append(wanted) or partials(upto, wanted))
+    for number in range(2):
+        rows = spark.createDataFrame([(5 * day, 1)], "_pane bigint, n bigint")
+        assert store.add_batch(rows, number).isEmpty()
+    assert not any(a <= 5 * day <= b for wanted in spans for a, b in wanted)
+    assert [(r["window_start_ms"], r["n_posts"]) for r in store.drain().collect()] == [(5 * day, 2)]
