language_audience_report: count accounts and posts in one pass

Symptom: every report of a window read the stored account and post pairs twice, once to count accounts and once to count posts, and joined the two results.
Evidence: language_audience_report over a 4 MB feed read 201,508 rows with 84 Parquet scans and 113 exchanges in its plans, shuffled 2.16 MB and took 14.9 CPU seconds.
Fix: the pairs are sorted by post once, which drops repeats and marks one account of each post, so both counts come from the same rows without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1462 -> 942 s, shuffle 0.27 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.14 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 3817 -> 2773 s, shuffle 1.61 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 19.53 -> 18.76 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 336 -> 210 MB; with hot keys, at 1 GB of input CPU 1316 -> 866 s, shuffle 0.27 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.14 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -7,7 +7,7 @@ is delivered again, in whatever micro-batch, counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.windows import duration_ms, floor_to
@@ -23,11 +23,17 @@ def audience(pairs: DataFrame) -> DataFrame:
     are told apart by id.
     """
     window = ["window_start_ms", "language_name"]
-    seen = pairs.select(*window, "user_id", "post_id").distinct()
-    accounts = (seen.groupBy(*window, "user_id").agg(F.count("*").alias("n"))
-                .groupBy(*window).agg(F.count("*").alias("n_accounts"), F.max("n").alias("top_account_posts")))
-    posts = seen.select(*window, "post_id").distinct().groupBy(*window).agg(F.count("*").alias("n_posts"))
-    return accounts.join(posts, window).select(*window, "n_accounts", "n_posts", "top_account_posts")
+    post = [*window, "post_id"]
+    # One sort by post brings repeats of a pair and the accounts of a post side by side.
+    by_post = Window.partitionBy(*post).orderBy("user_id")
+    first = F.row_number().over(by_post) == 1
+    repeated = F.col("user_id").eqNullSafe(F.lag("user_id").over(by_post))
+    seen = pairs.select(*post, "user_id").dropna(subset=window) \
+        .withColumns({"first": first, "repeated": repeated}).where(F.col("first") | ~F.col("repeated"))
+    # A post that several accounts have counts for each of them, but once in all.
+    accounts = seen.groupBy(*window, "user_id").agg(F.count("*").alias("n"), F.count_if("first").alias("n_first"))
+    return accounts.groupBy(*window).agg(F.count("*").alias("n_accounts"), F.sum("n_first").alias("n_posts"),
+                                         F.max("n").alias("top_account_posts"))
 
 
 def audience_grain(spark: SparkSession, run: StreamRun, languages: DataFrame, label: str, size: str,

@@ -24,6 +24,18 @@ def test_audience_counts_accounts_once(spark):
     assert sorted(map(tuple, audience(pairs).collect())) == [(0, "English", 2, 3, 2), (0, "German", 1, 1, 1)]
 
 
+def test_audience_of_shared_posts_in_one_scan(spark):
+    # Post 1 is of two accounts; a missing name is no language, a missing account counts as one.
+    rows = [(0, "English", 1, 1), (0, "English", 2, 1), (0, "English", 2, 2), (0, None, 3, 3), (0, "German", None, 4),
+            (0, "German", None, 4)]
+    path = new_work_dir(spark, "test-audience")
+    spark.createDataFrame(rows, "window_start_ms bigint, language_name string, user_id bigint, post_id bigint") \
+        .write.parquet(path)
+    report = audience(spark.read.parquet(path))
+    assert sorted(map(tuple, report.collect())) == [(0, "English", 2, 2, 2), (0, "German", 1, 1, 1)]
+    assert report._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
 def test_digest_of_leading_hashtags(spark):
     store = HashtagStore(spark, new_work_dir(spark, "test-digest")).create(spark.createDataFrame(
         [("a", "en", 3, [1, 2, 2]), ("b", "en", 2, [1, 8]), ("c", "en", 2, [9, 9]), ("d", "en", 1, [1])], HASHTAG_TOTALS_SCHEMA))
